@@ -113,12 +113,13 @@ def take_until_known(candidates: DataFrame, stored: DataFrame, scope: list, key:
 def stop_at_empty_page(listing: DataFrame) -> DataFrame:
     """Listing pages before the first empty page of each run of consecutive pages.
 
-    Input rows are pages: ``listing, page, n_ids, failed``. A failed page does
-    not end a run. Rows are pages, not ids, so the per-listing windows are small.
+    Input rows are pages with at least ``listing, page, n_ids, failed``; other
+    columns pass through. A failed page does not end a run. Rows are pages,
+    not ids, so the per-listing windows are small.
     """
     w = Window.partitionBy("listing").orderBy("page")
     runs = listing.withColumn("_run", F.col("page") - F.row_number().over(w))
     empty = F.when((F.col("n_ids") == 0) & ~F.col("failed"), F.col("page"))
     runs = runs.withColumn("_stop", F.min(empty).over(Window.partitionBy("listing", "_run")))
     kept = runs.filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-    return kept.select("listing", "page", "n_ids", "failed")
+    return kept.drop("_run", "_stop")

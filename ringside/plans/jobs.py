@@ -36,16 +36,69 @@ def _kinds(spark, root):
 # ------------------------------------------------------------- captures
 
 
+# Each ``*_SQL`` constant states a job's result in plain SQL over the tables of
+# a crawl root, registered as views under their names; tests compare the two.
+
+LATEST_CAPTURES_SQL = """
+SELECT url, kind, page_id, fetched_at, html, n_captures
+FROM (
+    SELECT *,
+        count(*) OVER (PARTITION BY url) AS n_captures,
+        row_number() OVER (
+            PARTITION BY url
+            ORDER BY (status = 200 AND html IS NOT NULL AND html <> '') DESC, fetched_at DESC, page_id DESC
+        ) AS rn
+    FROM site_pages
+)
+WHERE rn = 1 AND status = 200 AND html IS NOT NULL AND html <> ''
+"""
+
+
 def latest_captures(spark: SparkSession, root: str) -> DataFrame:
     """The latest good capture of every URL, with its number of captures."""
     return C.latest_capture(_pages(spark, root))
 
 
+FAILED_CAPTURES_SQL = """
+SELECT url, kind, attempts, last_status, last_fetched_at
+FROM (
+    SELECT url, kind, status AS last_status, fetched_at AS last_fetched_at,
+        count(*) OVER (PARTITION BY url) AS attempts,
+        max(CASE WHEN status = 200 AND html IS NOT NULL AND html <> '' THEN 1 ELSE 0 END)
+            OVER (PARTITION BY url) AS any_good,
+        row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM site_pages
+)
+WHERE rn = 1 AND any_good = 0
+"""
+
+
 def failed_captures(spark: SparkSession, root: str) -> DataFrame:
     """URLs that must be fetched again: none of their captures succeeded."""
     return C.capture_failures(_pages(spark, root))
 
 
+FIGHT_PAGE_LOOKUP_SQL = """
+WITH requests AS (
+    SELECT DISTINCT 'http://stats.example/fight-details/' || id AS url FROM fight_store
+),
+best AS (
+    SELECT url, page_id, html FROM (
+        SELECT url, page_id, html,
+            row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM site_pages
+        WHERE status = 200 AND html IS NOT NULL AND html <> ''
+    ) WHERE rn = 1
+),
+seen AS (SELECT DISTINCT url FROM site_pages)
+SELECT r.url, b.page_id, b.html,
+    CASE WHEN b.url IS NOT NULL THEN NULL WHEN s.url IS NOT NULL THEN 'unavailable' ELSE 'absent' END AS error
+FROM requests r
+LEFT JOIN best b ON b.url = r.url
+LEFT JOIN seen s ON s.url = r.url
+"""
+
+
 def fight_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The page of every stored fight; a missing page is an error, not a gap."""
     ids = read_table(spark, root, "fight_store").select("id").distinct()
@@ -53,21 +106,94 @@ def fight_page_lookup(spark: SparkSession, root: str) -> DataFrame:
     return C.page_lookup(urls, _pages(spark, root), [E.FIGHT])
 
 
+PAGE_IDS_SQL = """
+SELECT url,
+    CASE WHEN url IS NULL OR url = '' THEN NULL ELSE regexp_extract(rtrim(url, '/'), '[^/]*$') END AS id,
+    CASE WHEN url IS NULL OR url = '' THEN 'no url' END AS error
+FROM (SELECT DISTINCT url FROM site_pages)
+"""
+
+
 def page_ids(spark: SparkSession, root: str) -> DataFrame:
     """The id at the end of each captured URL."""
     return C.url_ids(_pages(spark, root))
 
 
+EVENT_LISTING_FRONTIER_SQL = """
+WITH numbered AS (
+    SELECT CAST(substr(url, length('http://stats.example/statistics/events/completed?page=') + 1) AS BIGINT) AS n
+    FROM site_pages
+    WHERE starts_with(url, 'http://stats.example/statistics/events/completed?page=')
+      AND regexp_matches(substr(url, length('http://stats.example/statistics/events/completed?page=') + 1), '^[0-9]+$')
+),
+frontier AS (
+    SELECT unnest(generate_series(1, (SELECT max(n) FROM numbered))) AS page
+),
+good AS (
+    SELECT DISTINCT url FROM site_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+)
+SELECT f.page, 'http://stats.example/statistics/events/completed?page=' || f.page AS url,
+    g.url IS NOT NULL AS captured
+FROM frontier f
+LEFT JOIN good g ON g.url = 'http://stats.example/statistics/events/completed?page=' || f.page
+"""
+
+
 def event_listing_frontier(spark: SparkSession, root: str) -> DataFrame:
     """Event-listing URLs 1..highest captured page, flagged when captured well."""
     return FR.event_page_frontier(_pages(spark, root), _kinds(spark, root))
 
 
+FIGHTER_LISTING_FRONTIER_SQL = """
+WITH letters AS (
+    SELECT chr(CAST(97 + i AS INTEGER)) AS letter,
+        'http://stats.example/statistics/fighters?char=' || chr(CAST(97 + i AS INTEGER)) || '&page=' AS prefix
+    FROM range(26) t(i)
+),
+numbered AS (
+    SELECT l.letter, CAST(substr(p.url, length(l.prefix) + 1) AS BIGINT) AS n
+    FROM site_pages p JOIN letters l ON starts_with(p.url, l.prefix)
+    WHERE regexp_matches(substr(p.url, length(l.prefix) + 1), '^[0-9]+$')
+),
+tops AS (
+    SELECT l.letter, l.prefix, coalesce(max(n.n), 1) AS m
+    FROM letters l LEFT JOIN numbered n ON n.letter = l.letter
+    GROUP BY l.letter, l.prefix
+),
+frontier AS (
+    SELECT letter, prefix, unnest(generate_series(1, m)) AS page FROM tops
+),
+good AS (
+    SELECT DISTINCT url FROM site_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+)
+SELECT f.letter, f.page, f.prefix || f.page AS url, g.url IS NOT NULL AS captured
+FROM frontier f LEFT JOIN good g ON g.url = f.prefix || f.page
+"""
+
+
 def fighter_listing_frontier(spark: SparkSession, root: str) -> DataFrame:
     """Fighter-listing URLs of every letter a-z, pages 1..its highest captured page."""
     return FR.fighter_page_frontier(_pages(spark, root), _kinds(spark, root))
 
 
+STORED_ENTITY_URLS_SQL = """
+WITH ids AS (
+    SELECT DISTINCT 'event' AS kind, id FROM card_store
+    UNION SELECT DISTINCT 'fight', id FROM fight_store
+    UNION SELECT DISTINCT 'fighter', id FROM fighter_store
+),
+urls AS (
+    SELECT i.kind, i.id, k.base_url || replace(k.path, '{id}', i.id) AS url
+    FROM ids i JOIN page_kinds k ON k.kind = i.kind
+),
+good AS (
+    SELECT DISTINCT url FROM site_pages WHERE status = 200 AND html IS NOT NULL AND html <> ''
+)
+SELECT u.kind, u.id, u.url, g.url IS NOT NULL AS captured
+FROM urls u LEFT JOIN good g ON g.url = u.url
+"""
+
+
 def stored_entity_urls(spark: SparkSession, root: str) -> DataFrame:
     """The page URL of every stored event, fight and fighter, and whether it was captured well."""
     ids = (
@@ -233,33 +359,87 @@ def card_fight_details(spark, root) -> DataFrame:
     return joined.select("event", "pos", "id", "title", "method", "red_id", "blue_id", "round", "time")
 
 
+STORED_CORNERS_SQL = """
+SELECT fight,
+    arg_min(fighter, line_no) AS red_id,
+    CASE WHEN count(*) > 1 THEN arg_max(fighter, line_no) END AS blue_id,
+    count(*) AS n
+FROM bout_store
+GROUP BY fight
+"""
+
+
 def stored_corners(spark, root) -> DataFrame:
     """Corners from the stored edges of each fight, in insertion order."""
     return R.corner_pivot(read_table(spark, root, "bout_store"))
 
 
+OPPONENTS_FIRST_SEEN_SQL = """
+SELECT fighter, opponent, first_line_no,
+    row_number() OVER (PARTITION BY fighter ORDER BY first_line_no, opponent) - 1 AS rank
+FROM (SELECT fighter, opponent, min(line_no) AS first_line_no FROM bout_store GROUP BY fighter, opponent)
+"""
+
+
 def opponents_first_seen(spark, root) -> DataFrame:
     """Each fighter's distinct opponents in order of first appearance."""
     return R.distinct_first_seen(read_table(spark, root, "bout_store"))
 
 
+FIRST_EDGES_SQL = """
+SELECT fighter, rank, fight, opponent, result, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY fighter ORDER BY line_no) - 1 AS rank FROM bout_store)
+WHERE rank < 3
+"""
+
+
 def first_edges(spark, root, n: int = 3) -> DataFrame:
     """The first ``n`` stored edges of each fighter in insertion order."""
     ranked = R.first_n_per_group(read_table(spark, root, "bout_store"), n)
     return ranked.select("fighter", "rank", "fight", "opponent", "result", "line_no")
 
 
+FIRST_STORED_FIGHTS_SQL = """
+SELECT id, event, title, method, red_id, blue_id, round, time, weight, line_no, copies
+FROM (
+    SELECT *,
+        count(*) OVER (PARTITION BY id) AS copies,
+        row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn
+    FROM fight_store
+)
+WHERE rn = 1
+"""
+
+
 def first_stored_fights(spark, root) -> DataFrame:
     """The first stored row of each fight id, with its number of copies."""
     return T.first_per_key(read_table(spark, root, "fight_store"), "id", "line_no", count="copies")
 
 
+RECODED_METHODS_SQL = """
+SELECT line_no, method AS method_in, CASE WHEN method = 'Other' THEN 'DRAW' ELSE method END AS method_out
+FROM fight_store
+"""
+
+
 def recoded_methods(spark, root) -> DataFrame:
     """Stored methods with the site's 'Other' recoded to 'DRAW'."""
     fights = read_table(spark, root, "fight_store")
     return fights.select("line_no", F.col("method").alias("method_in"), recode_method("method").alias("method_out"))
 
 
+# The character class lists the white space of Python's str.split in RE2 syntax.
+CLEANED_NAMES_SQL = r"""
+SELECT line_no,
+    trim(trim(replace(replace(
+        trim(regexp_replace(coalesce(name, ''),
+            '[\t-\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+            ' ', 'g'), ' '),
+        '(', ''), ')', ''), '"'), '''') AS cleaned
+FROM fighter_store
+"""
+
+
 def cleaned_names(spark, root) -> DataFrame:
     """Stored fighter names normalised as extracted text is."""
     return R.clean_column(read_table(spark, root, "fighter_store"), "name")
@@ -267,6 +447,25 @@ def cleaned_names(spark, root) -> DataFrame:
 
 PIVOT_LABELS = ("name", "height", "weight", "reach", "stance", "dob", "slpm", "str_acc", "td_def", "win", "loss")
 
+PATCH_PIVOT_SQL = """
+WITH items AS (
+    SELECT fighter_id, seq, patch_id, unnest(map_entries(changes)) AS item FROM profile_patches
+),
+last AS (
+    SELECT fighter_id, item.key AS label, item.value AS value FROM (
+        SELECT *, row_number() OVER (PARTITION BY fighter_id, item.key ORDER BY seq DESC, patch_id DESC) AS rn
+        FROM items
+    ) WHERE rn = 1
+),
+counts AS (SELECT fighter_id, count(*) AS n_items FROM items GROUP BY fighter_id),
+fighters AS (SELECT DISTINCT fighter_id FROM profile_patches)
+SELECT f.fighter_id, {columns}, coalesce(c.n_items, 0) AS n_items
+FROM fighters f
+LEFT JOIN last l ON l.fighter_id = f.fighter_id
+LEFT JOIN counts c ON c.fighter_id = f.fighter_id
+GROUP BY f.fighter_id, c.n_items
+""".format(columns=", ".join(f"max(CASE WHEN l.label = '{c}' THEN l.value END) AS {c}" for c in PIVOT_LABELS))
+
 
 def patch_pivot(spark, root) -> DataFrame:
     """Queued profile changes as one column per label, the last change winning."""
@@ -298,6 +497,10 @@ def merged_profiles(spark, root) -> DataFrame:
 DEFAULT_SELECTION = ("line_no", "id", "name", "str_acc")
 DEFAULT_DROPPED = ("td_avg", "td_acc", "td_def", "sub_avg")
 
+SELECTED_FIGHTER_COLUMNS_SQL = "SELECT line_no, id, name, str_acc FROM fighter_store"
+
+FIGHTERS_WITHOUT_COLUMNS_SQL = "SELECT * EXCLUDE (td_avg, td_acc, td_def, sub_avg) FROM fighter_store"
+
 
 def selected_fighter_columns(spark, root, names=DEFAULT_SELECTION) -> DataFrame:
     """Stored fighters projected onto the named columns."""
@@ -309,6 +512,15 @@ def fighters_without_columns(spark, root, names=DEFAULT_DROPPED) -> DataFrame:
     return T.drop_columns(read_table(spark, root, "fighter_store"), names)
 
 
+UPDATED_FIGHTER_SQL = """
+WITH target AS (SELECT arg_min(id, line_no) AS id FROM fighter_store)
+SELECT line_no, f.id, name,
+    CASE WHEN f.id = t.id THEN 'Switch' ELSE stance END AS stance,
+    CASE WHEN f.id = t.id THEN '--' ELSE reach END AS reach
+FROM fighter_store f CROSS JOIN target t
+"""
+
+
 def updated_fighter(spark, root, fighter_id=None, changes=None) -> DataFrame:
     """Stored fighters after setting columns on every row of one id.
 
@@ -322,6 +534,39 @@ def updated_fighter(spark, root, fighter_id=None, changes=None) -> DataFrame:
     return updated.select("line_no", "id", "name", "stance", "reach")
 
 
+_PATCHABLE = [c for c in FIGHTER_STORE_COLUMNS if c != "id"] + ["line_no"]
+
+PATCHED_FIGHTERS_SQL = """
+WITH items AS (
+    SELECT patch_id, fighter_id, seq, unnest(map_entries(changes)) AS item FROM profile_patches
+),
+refused AS (
+    SELECT patch_id FROM items WHERE item.key NOT IN ({allowed})
+    UNION SELECT patch_id FROM profile_patches WHERE fighter_id NOT IN (SELECT id FROM fighter_store)
+),
+last AS (
+    SELECT fighter_id, item.key AS col, item.value AS value FROM (
+        SELECT *, row_number() OVER (PARTITION BY fighter_id, item.key ORDER BY seq DESC, patch_id DESC) AS rn
+        FROM items WHERE patch_id NOT IN (SELECT patch_id FROM refused)
+    ) WHERE rn = 1
+),
+wide AS (
+    SELECT fighter_id, {wide} FROM last GROUP BY fighter_id
+)
+SELECT f.id, {patched}, f.line_no
+FROM fighter_store f LEFT JOIN wide w ON w.fighter_id = f.id
+""".format(
+    allowed=", ".join(f"'{c}'" for c in _PATCHABLE),
+    wide=", ".join(
+        f"bool_or(col = '{c}') AS has_{c}, max(CASE WHEN col = '{c}' THEN value END) AS new_{c}"
+        for c in FIGHTER_STORE_COLUMNS if c != "id"
+    ),
+    patched=", ".join(
+        f"CASE WHEN w.has_{c} THEN w.new_{c} ELSE f.{c} END AS {c}" for c in FIGHTER_STORE_COLUMNS if c != "id"
+    ),
+)
+
+
 def patched_fighters(spark, root) -> DataFrame:
     """Stored fighters after the valid queued patches; refused patches are quarantined.
 
