@@ -195,15 +195,15 @@ def card_entries(parsed: DataFrame) -> DataFrame:
     return parsed.select(id_from_url("url").alias("event"), *_named(card_columns(), card_error="error"))
 
 
-def event_records_from(parsed: DataFrame) -> DataFrame:
+def event_records_from(parsed: DataFrame, keep=()) -> DataFrame:
     """Details and card of each parsed event page in one pass.
 
-    ``url, id, title, date, location, card, detail_error, card_error`` and
-    ``error``, the first of the two errors.
+    ``url``, the ``keep`` columns, ``id, title, date, location, card,
+    detail_error, card_error`` and ``error``, the first of the two errors.
     """
     details, card = detail_columns(), card_columns()
     return parsed.select(
-        "url", *_named(details), *_named(card),
+        "url", *keep, *_named(details), *_named(card),
         F.coalesce(details["detail_error"], card["card_error"]).alias("error"),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
 from ringside.operators.ordering import number_rows
+from ringside.operators.tables import replace_by_key
 from ringside.plans import ingest as I
 from ringside.sources.csv import write_csv
 from ringside.sources.tables import fresh_folder, read_pages, read_table
@@ -72,6 +73,7 @@ def ingest_events(spark: SparkSession, root: str, known: str = "skip") -> DataFr
     """
     stored = read_table(spark, root, "card_store")
     result = I.new_events(read_pages(spark, root), stored, _kinds(spark, root), known)
+    result = result.saved(lambda df: save(df, spark, "checked-events"))
     new = save(result.rows, spark, "new-events")
     save(result.rejects, spark, "rejected-events")
     save(appended(stored, new, E.EVENT_COLUMNS, NEW_ROW_ORDER["events"]), spark, "events")
@@ -89,6 +91,7 @@ def ingest_fights(spark: SparkSession, root: str, known: str = "skip") -> DataFr
     stored = read_table(spark, root, "fight_store")
     records = save(I.event_records(E.pages_of(pages, E.EVENT)), spark, "event-records")
     result = I.new_fights(pages, stored, _kinds(spark, root), records, known)
+    result = result.saved(lambda df: save(df, spark, "checked-fights"))
     new = save(result.rows, spark, "new-fights")
     save(result.rejects, spark, "rejected-fights")
     save(appended(stored, new, E.FIGHT_COLUMNS, NEW_ROW_ORDER["fights"]), spark, "fights")
@@ -100,6 +103,7 @@ def ingest_fighters(spark: SparkSession, root: str, known: str = "skip") -> Data
     pages = read_pages(spark, root)
     fighters, edges = read_table(spark, root, "fighter_store"), read_table(spark, root, "bout_store")
     result = I.new_fighters(pages, fighters, _kinds(spark, root), known)
+    result = result.saved(lambda df: save(df, spark, "checked-fighters"))
     new = save(result.rows, spark, "new-fighters")
     new_edges = save(result.edges, spark, "new-fighter-fights")
     save(result.rejects, spark, "rejected-fighters")
@@ -143,14 +147,17 @@ def run_ingest(
         records = stage("event_records", I.event_records(E.pages_of(pages, E.EVENT)))
     if "events" in stages:
         result = I.new_events(pages, stores["events"], kinds, known, event_recs=records)
+        result = result.saved(lambda df: stage("events_checked", df))
         staged["events"] = stage("events", result.rows)
         rejected["events"] = stage("events_rejected", result.rejects)
     if "fights" in stages:
         result = I.new_fights(pages, stores["fights"], kinds, records, known)
+        result = result.saved(lambda df: stage("fights_checked", df))
         staged["fights"] = stage("fights", result.rows)
         rejected["fights"] = stage("fights_rejected", result.rejects)
     if "fighters" in stages:
         result = I.new_fighters(pages, stores["fighters"], kinds, known)
+        result = result.saved(lambda df: stage("fighters_checked", df))
         staged["fighters"] = stage("fighters", result.rows)
         staged["fighter_fights"] = stage("fighter_fights", result.edges)
         rejected["fighters"] = stage("fighters_rejected", result.rejects)
@@ -193,9 +200,9 @@ def refresh_fighters(spark: SparkSession, root: str) -> DataFrame:
     pages = read_pages(spark, root)
     fighters, edges = read_table(spark, root, "fighter_store"), read_table(spark, root, "bout_store")
     result = I.new_fighters(pages, fighters, _kinds(spark, root), known="replace")
+    result = result.saved(lambda df: save(df, spark, "checked-fresh-fighters"))
     fresh = save(result.rows, spark, "fresh-fighters")
     fresh_edges = result.edges
-    from ringside.operators.tables import replace_by_key
 
     table = save(replace_by_key(fighters.select(*E.FIGHTER_COLUMNS, "line_no"), fresh), spark, "refreshed-fighters")
     kept_edges = edges.join(fresh.select(F.col("id").alias("fighter")), "fighter", "left_anti").select(*E.EDGE_COLUMNS)
@@ -210,25 +217,20 @@ def listing_page_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per visited event-listing page: ids listed, ids new, and new ids that load."""
     pages = read_pages(spark, root)
     stored = read_table(spark, root, "card_store")
-    kept = I.visited(I.event_listing_rows(pages))
+    kept = save(I.visited(I.event_listing_rows(pages)).select("page", "url", "ids"), spark, "visited-event-pages")
     listed = I.listed_ids(kept, "page")
     keys = stored.select(F.col("id").alias("_sid")).distinct()
     flagged = listed.join(keys, listed["id"] == keys["_sid"], "left").withColumn("new", F.col("_sid").isNull())
-    new_ids = flagged.filter("new").select("id").distinct()
-    fetched = I.fetch(new_ids, pages, _kinds(spark, root), E.EVENT)
-    records = I.event_records(fetched.filter(F.col("html").isNotNull()))
-    loaded = I._checked(fetched, records).filter(F.col("reason").isNull()).select(
-        "id", F.lit(True).alias("loads")
-    )
+    checked = I.new_events(pages, stored, _kinds(spark, root), "skip").checked
+    loaded = checked.filter(F.col("reason").isNull()).select("id", F.lit(True).alias("loads"))
     marked = flagged.join(loaded, "id", "left")
     per_page = marked.groupBy("page").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.count(F.when(F.col("new"), 1)).alias("n_new"),
         F.count_distinct(F.when(F.col("new") & F.col("loads"), F.col("id"))).alias("n_loaded"),
     )
-    pages_kept = kept.select("page")
     zero = F.lit(0).cast("bigint")
-    return pages_kept.join(per_page, "page", "left").select(
+    return kept.select("page").join(per_page, "page", "left").select(
         "page",
         F.coalesce("n_ids", zero).alias("n_ids"),
         F.coalesce("n_new", zero).alias("n_new"),

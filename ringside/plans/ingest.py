@@ -21,18 +21,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
-from ringside.operators.captures import page_lookup
+from ringside.operators.captures import capture_summary
 from ringside.operators.extract import parse_pages
 from ringside.operators.frontier import LETTERS, skip_known, stop_at_empty_page, take_until_known
 
 
 @dataclass
 class StageResult:
-    """New rows of one stage, its rejects (``id, reason``) and, for fighters, their edges."""
+    """The checked candidates of one stage and what is read from them.
 
-    rows: DataFrame
-    rejects: DataFrame
-    edges: DataFrame | None = None
+    ``checked`` holds one row per candidate id with its extracted fields and
+    ``reason``, NULL when the candidate loads. ``rows``, ``rejects`` and, for
+    fighters, ``edges`` are all read from it, so save it once with ``saved``
+    before writing more than one of them: the pages are then parsed once.
+    ``slots`` are the card places of fight candidates (``id, event, weight``).
+    """
+
+    checked: DataFrame
+    kind: str
+    slots: DataFrame | None = None
+
+    def saved(self, save) -> "StageResult":
+        return StageResult(save(self.checked), self.kind, self.slots)
+
+    @property
+    def good(self) -> DataFrame:
+        return self.checked.filter(F.col("reason").isNull())
+
+    @property
+    def rows(self) -> DataFrame:
+        if self.kind == E.EVENT:
+            return self.good.select(*E.EVENT_COLUMNS)
+        if self.kind == E.FIGHT:
+            details = self.good.select(*[c for c in E.FIGHT_COLUMNS if c not in ("event", "weight")])
+            return self.slots.join(details, "id").select(*E.FIGHT_COLUMNS)
+        return self.good.select(*E.FIGHTER_COLUMNS)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.checked.filter(F.col("reason").isNotNull()).select("id", "reason")
+
+    @property
+    def edges(self) -> DataFrame | None:
+        if self.kind != E.FIGHTER:
+            return None
+        return E.fighter_history_from(self.good).select(*E.EDGE_COLUMNS)
 
 
 def entity_urls(ids: DataFrame, page_kinds: DataFrame, kind: str, id_col: str = "id") -> DataFrame:
@@ -100,28 +133,38 @@ def candidates(listed: DataFrame, stored: DataFrame, known: str, scope: list) ->
 
 
 def fetch(ids: DataFrame, pages: DataFrame, page_kinds: DataFrame, kind: str) -> DataFrame:
-    """``id, url, html, lookup_error`` for each distinct requested id of one page kind."""
+    """``id, url, html, lookup_error`` for each distinct requested id of one page kind.
+
+    ``lookup_error`` is 'unavailable' when the page was captured but never
+    well, 'absent' when it was never captured.
+    """
     urls = entity_urls(ids.select("id").distinct(), page_kinds, kind)
-    found = page_lookup(urls, pages, [kind])
-    return urls.join(found, "url", "left").select("id", "url", "html", F.col("error").alias("lookup_error"))
+    found = urls.join(capture_summary(pages, [kind]), "url", "left")
+    error = (
+        F.when(F.col("best").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("n_captures").isNotNull(), F.lit("unavailable"))
+        .otherwise(F.lit("absent"))
+    )
+    return found.select("id", "url", F.col("best.html").alias("html"), error.alias("lookup_error"))
 
 
-def _checked(fetched: DataFrame, records: DataFrame) -> DataFrame:
-    """Fetched ids joined to their records, with ``reason`` the first failure."""
-    joined = fetched.select("id", "url", "lookup_error").join(records.drop("id"), "url", "left")
-    return joined.withColumn("reason", F.coalesce("lookup_error", "error"))
+def _with_reason(records: DataFrame) -> DataFrame:
+    return records.withColumn("reason", F.coalesce("lookup_error", "error"))
 
 
-def _rejects(checked: DataFrame, id_col: str = "id") -> DataFrame:
-    return checked.filter(F.col("reason").isNotNull()).select(F.col(id_col).alias("id"), "reason")
+def _checked(fetched: DataFrame, records: DataFrame) -> DataFrame:
+    """Fetched ids joined to records parsed earlier, with ``reason`` the first failure."""
+    joined = fetched.select("id", "url", "lookup_error").join(records.drop("id"), "url", "left")
+    return _with_reason(joined)
 
 
 # ------------------------------------------------------------------ events
 
 
-def event_records(pages_with_html: DataFrame) -> DataFrame:
+def event_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
     """Details and card of event pages (rows with ``url`` and ``html``), each parsed once."""
-    return E.event_records_from(parse_pages(pages_with_html, E.EVENT_PICKS, keep=("url",)))
+    parsed = parse_pages(pages_with_html, E.EVENT_PICKS, keep=("url", *keep))
+    return E.event_records_from(parsed, keep=keep)
 
 
 def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None) -> StageResult:
@@ -135,12 +178,10 @@ def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: D
     wanted = candidates(listed, card_store, known, ["url"])
     fetched = fetch(wanted, pages, page_kinds, E.EVENT)
     if event_recs is None:
-        records = event_records(fetched.filter(F.col("html").isNotNull()))
+        checked = _with_reason(event_records(fetched, keep=("lookup_error",)))
     else:
-        records = event_recs
-    checked = _checked(fetched, records)
-    rows = checked.filter(F.col("reason").isNull()).select(*E.EVENT_COLUMNS)
-    return StageResult(rows, _rejects(checked))
+        checked = _checked(fetched, event_recs)
+    return StageResult(checked, E.EVENT)
 
 
 # ------------------------------------------------------------------ fights
@@ -154,36 +195,34 @@ def card_table(records: DataFrame) -> DataFrame:
     )
 
 
-def fight_records(pages_with_html: DataFrame) -> DataFrame:
+def fight_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
     """``url, id, title, method, red_id, blue_id, round, time, error`` of fight pages."""
-    return E.fight_details_from(parse_pages(pages_with_html, E.FIGHT_PICKS, keep=("url",)), keep=("url",))
+    parsed = parse_pages(pages_with_html, E.FIGHT_PICKS, keep=("url", *keep))
+    return E.fight_details_from(parsed, keep=("url", *keep))
 
 
 def new_fights(pages, fight_store, page_kinds, event_recs: DataFrame, known: str = "skip") -> StageResult:
     """Fights on the cards of all passing event pages that are not stored yet.
 
     Cards of stored events are read too, so a fight missed earlier is picked
-    up. Each row carries its event and the weight class at its card position;
-    a fight on two cards gives one row per card.
+    up. Each row carries its event and the weight class at its first place on
+    that card; a fight on two cards gives one row per card.
     """
-    cards = card_table(event_recs)
-    entries = cards.withColumnRenamed("fight", "id")
+    entries = card_table(event_recs).withColumnRenamed("fight", "id")
     wanted = candidates(entries, fight_store, known, ["event"])
     fetched = fetch(wanted, pages, page_kinds, E.FIGHT)
-    records = fight_records(fetched.filter(F.col("html").isNotNull()))
-    checked = _checked(fetched, records)
-    first_slot = wanted.groupBy("id", "event").agg(F.min_by("weight", "pos").alias("weight"))
-    good = checked.filter(F.col("reason").isNull()).drop("reason", "lookup_error", "error", "url")
-    rows = first_slot.join(good, "id").select(*E.FIGHT_COLUMNS)
-    return StageResult(rows, _rejects(checked))
+    checked = _with_reason(fight_records(fetched, keep=("lookup_error",)))
+    slots = wanted.groupBy("id", "event").agg(F.min_by("weight", "pos").alias("weight"))
+    return StageResult(checked, E.FIGHT, slots)
 
 
 # ---------------------------------------------------------------- fighters
 
 
-def fighter_records(pages_with_html: DataFrame) -> DataFrame:
+def fighter_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
     """Profile columns, ``error`` and ``history`` of fighter pages, each parsed once."""
-    return E.fighter_records_from(parse_pages(pages_with_html, E.FIGHTER_PICKS, keep=("url",)), keep=("url",))
+    parsed = parse_pages(pages_with_html, E.FIGHTER_PICKS, keep=("url", *keep))
+    return E.fighter_records_from(parsed, keep=("url", *keep))
 
 
 def listed_fighters(pages: DataFrame) -> DataFrame:
@@ -198,12 +237,7 @@ def new_fighters(pages, fighter_store, page_kinds, known: str = "skip") -> Stage
     """
     wanted = candidates(listed_fighters(pages), fighter_store, known, ["url"])
     fetched = fetch(wanted, pages, page_kinds, E.FIGHTER)
-    records = fighter_records(fetched.filter(F.col("html").isNotNull()))
-    checked = _checked(fetched, records)
-    good = checked.filter(F.col("reason").isNull())
-    rows = good.select(*E.FIGHTER_COLUMNS)
-    edges = E.fighter_history_from(good).select(*E.EDGE_COLUMNS)
-    return StageResult(rows, _rejects(checked), edges)
+    return StageResult(_with_reason(fighter_records(fetched, keep=("lookup_error",))), E.FIGHTER)
 
 
 def all_fighter_records(pages: DataFrame) -> DataFrame:

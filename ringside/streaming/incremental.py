@@ -6,7 +6,8 @@ Pages arrive as files in a folder. Each micro-batch:
 2. runs the three ingest stages over every page seen so far (batches up to
    and including this one), against the tables stored before the stream, so
    a fight page that came before its event page is found once the event
-   page arrives;
+   page arrives; the parsed event pages are saved per batch and read by
+   both the event and the fight stage;
 3. removes entities that earlier batches already added and writes the rest
    to ``<out>/added/batch=<id>``.
 
@@ -45,9 +46,13 @@ def _write_once(df: DataFrame, spark: SparkSession, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def entities_to_add(pages: DataFrame, stores: dict, page_kinds: DataFrame) -> DataFrame:
-    """``kind, id, event`` of every entity the three stages would add over ``pages``."""
-    records = I.event_records(E.pages_of(pages, E.EVENT))
+def entities_to_add(pages: DataFrame, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> DataFrame:
+    """``kind, id, event`` of every entity the three stages would add over ``pages``.
+
+    ``event_recs``, the parsed latest event pages, can be passed in saved, so
+    the event and fight stages read one copy.
+    """
+    records = I.event_records(E.pages_of(pages, E.EVENT)) if event_recs is None else event_recs
     events = I.new_events(pages, stores["card_store"], page_kinds, event_recs=records).rows
     fights = I.new_fights(pages, stores["fight_store"], page_kinds, records).rows
     fighters = I.new_fighters(pages, stores["fighter_store"], page_kinds).rows
@@ -63,7 +68,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     """Handle one micro-batch of arriving pages (see the module docstring)."""
     _write_once(batch, spark, f"{out}/pages/batch={batch_id}")
     seen = spark.read.parquet(f"{out}/pages").filter(F.col("batch") <= batch_id).drop("batch")
-    candidates = entities_to_add(seen, stores, page_kinds)
+    records_path = f"{out}/event-records/batch={batch_id}"
+    _write_once(I.event_records(E.pages_of(seen, E.EVENT)), spark, records_path)
+    candidates = entities_to_add(seen, stores, page_kinds, spark.read.parquet(records_path))
     earlier = _added_in(spark, out, batch_id).select("kind", "id", "event")
     same = (
         (F.col("c.kind") == F.col("e.kind"))
