@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.operators.captures import is_good
+from ringside.operators.ordering import rank_within
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -114,12 +115,14 @@ def stop_at_empty_page(listing: DataFrame) -> DataFrame:
     """Listing pages before the first empty page of each run of consecutive pages.
 
     Input rows are pages with at least ``listing, page, n_ids, failed``; other
-    columns pass through. A failed page does not end a run. Rows are pages,
-    not ids, so the per-listing windows are small.
+    columns pass through. A failed page does not end a run. A run is found as
+    ``page - rank`` (constant along consecutive pages); the rank comes from a
+    range-partitioned sort, so one long listing is not numbered in one task,
+    and the first empty page of each run is a map-side combined minimum.
     """
-    w = Window.partitionBy("listing").orderBy("page")
-    runs = listing.withColumn("_run", F.col("page") - F.row_number().over(w))
+    ranked = rank_within(listing, ["listing"], [F.col("page")], "_rank")
+    runs = ranked.withColumn("_run", F.col("page") - F.col("_rank"))
     empty = F.when((F.col("n_ids") == 0) & ~F.col("failed"), F.col("page"))
-    runs = runs.withColumn("_stop", F.min(empty).over(Window.partitionBy("listing", "_run")))
-    kept = runs.filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-    return kept.drop("_run", "_stop")
+    stops = runs.groupBy("listing", "_run").agg(F.min(empty).alias("_stop"))
+    kept = runs.join(stops, ["listing", "_run"]).filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
+    return kept.drop("_rank", "_run", "_stop")
