@@ -51,7 +51,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for staged and checkpointed data: ``spark.checkpoint.dir``.
 
     Only a local session without that setting gets a private temporary folder,
-    which is then also set as its checkpoint folder.
+    which is then also set as its checkpoint folder (the setting itself is
+    fixed once the session runs).
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -65,7 +66,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="ringside-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
