@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ringside.functions.markup import Pick
 from ringside.functions.text import clean_text, id_from_url, label_to_key, recode_method, split_record, strip_label
 from ringside.operators.captures import latest_capture
-from ringside.operators.extract import nonempty_text, parse_pages
+from ringside.operators.extract import nonempty_text
+from ringside.operators.pages import as_source
 
 EVENT_LISTING = "event_listing"
 FIGHTER_LISTING = "fighter_listing"
@@ -62,6 +63,15 @@ FIGHTER_PICKS = (
     ),
 )
 
+# What is pulled from each page kind.
+PICKS_OF = {
+    EVENT_LISTING: EVENT_LINKS,
+    FIGHTER_LISTING: FIGHTER_LINKS,
+    EVENT: EVENT_PICKS,
+    FIGHT: FIGHT_PICKS,
+    FIGHTER: FIGHTER_PICKS,
+}
+
 # Profile keys (label_to_key of the page's labels) and the columns they fill.
 PROFILE_KEYS = (
     ("height", "height"), ("weight", "weight"), ("reach", "reach"), ("stance", "stance"), ("dob", "dob"),
@@ -94,8 +104,7 @@ def _only_if_ok(error: Column, value: Column) -> Column:
 # ---------------------------------------------------------------- listings
 
 
-def _listing_pages(latest: DataFrame, picks) -> DataFrame:
-    parsed = parse_pages(latest, picks, keep=("url",))
+def _listing_pages(parsed: DataFrame) -> DataFrame:
     ids = F.transform("links", lambda link: id_from_url(link[ "attr_href"]))
     bad = F.exists("links", lambda link: id_from_url(link["attr_href"]).isNull())
     return parsed.select(
@@ -107,14 +116,17 @@ def _listing_pages(latest: DataFrame, picks) -> DataFrame:
     ).withColumn("page", F.expr("try_cast(page_text as bigint)")).drop("page_text")
 
 
-def event_listing_pages(pages: DataFrame) -> DataFrame:
-    """Per event-listing page: ``url, page, ids`` (in order, repeats kept) and ``error``."""
-    return _listing_pages(pages_of(pages, EVENT_LISTING), EVENT_LINKS).drop("letter")
+def event_listing_pages(pages) -> DataFrame:
+    """Per event-listing page: ``url, page, ids`` (in order, repeats kept) and ``error``.
+
+    ``pages`` is the page table or a page source (``ringside.operators.pages``).
+    """
+    return _listing_pages(as_source(pages).latest(EVENT_LISTING, EVENT_LINKS)).drop("letter")
 
 
-def fighter_listing_pages(pages: DataFrame) -> DataFrame:
+def fighter_listing_pages(pages) -> DataFrame:
     """Per fighter-listing page: ``url, letter, page, ids`` (distinct, first seen first) and ``error``."""
-    listed = _listing_pages(pages_of(pages, FIGHTER_LISTING), FIGHTER_LINKS)
+    listed = _listing_pages(as_source(pages).latest(FIGHTER_LISTING, FIGHTER_LINKS))
     return listed.withColumn("ids", F.array_distinct("ids"))
 
 
@@ -140,9 +152,9 @@ def fighter_listing(pages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ events
 
 
-def parse_event_pages(pages: DataFrame) -> DataFrame:
+def parse_event_pages(pages) -> DataFrame:
     """Event pages parsed once: ``url, title, date, location, rows``."""
-    return parse_pages(pages_of(pages, EVENT), EVENT_PICKS, keep=("url",))
+    return as_source(pages).latest(EVENT, EVENT_PICKS)
 
 
 def detail_columns() -> dict:
@@ -226,9 +238,9 @@ def event_card(pages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ fights
 
 
-def parse_fight_pages(pages: DataFrame) -> DataFrame:
+def parse_fight_pages(pages) -> DataFrame:
     """Fight pages parsed once: ``url, persons, title, method, items``."""
-    return parse_pages(pages_of(pages, FIGHT), FIGHT_PICKS, keep=("url",))
+    return as_source(pages).latest(FIGHT, FIGHT_PICKS)
 
 
 def info_values(items: Column) -> Column:
@@ -289,9 +301,9 @@ def fight_details(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fighters
 
 
-def parse_fighter_pages(pages: DataFrame) -> DataFrame:
+def parse_fighter_pages(pages) -> DataFrame:
     """Fighter pages parsed once: ``url, name, record, items, rows``."""
-    return parse_pages(pages_of(pages, FIGHTER), FIGHTER_PICKS, keep=("url",))
+    return as_source(pages).latest(FIGHTER, FIGHTER_PICKS)
 
 
 def profile_items(items: Column) -> Column:

@@ -89,7 +89,7 @@ def ingest_fights(spark: SparkSession, root: str, known: str = "skip") -> DataFr
     """New fights from the cards of all event pages, each with its event and weight class."""
     pages = read_pages(spark, root)
     stored = read_table(spark, root, "fight_store")
-    records = save(I.event_records(E.pages_of(pages, E.EVENT)), spark, "event-records")
+    records = save(I.event_records(pages), spark, "event-records")
     result = I.new_fights(pages, stored, _kinds(spark, root), records, known)
     result = result.saved(lambda df: save(df, spark, "checked-fights"))
     new = save(result.rows, spark, "new-fights")
@@ -144,7 +144,7 @@ def run_ingest(
         return spark.read.parquet(path)
 
     if "events" in stages or "fights" in stages:
-        records = stage("event_records", I.event_records(E.pages_of(pages, E.EVENT)))
+        records = stage("event_records", I.event_records(pages))
     if "events" in stages:
         result = I.new_events(pages, stores["events"], kinds, known, event_recs=records)
         result = result.saved(lambda df: stage("events_checked", df))

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
-from ringside.operators.captures import capture_summary
-from ringside.operators.extract import parse_pages
+from ringside.operators.pages import as_source, lookup, lookup_errors
 from ringside.operators.frontier import LETTERS, skip_known, stop_at_empty_page, take_until_known
 
 
@@ -132,20 +131,21 @@ def candidates(listed: DataFrame, stored: DataFrame, known: str, scope: list) ->
 # ------------------------------------------------------------ page fetching
 
 
-def fetch(ids: DataFrame, pages: DataFrame, page_kinds: DataFrame, kind: str) -> DataFrame:
-    """``id, url, html, lookup_error`` for each distinct requested id of one page kind.
+def fetch(ids: DataFrame, pages, page_kinds: DataFrame, kind: str) -> DataFrame:
+    """``id, url, lookup_error`` and the parsed picks of each distinct requested id of one kind.
 
-    ``lookup_error`` is 'unavailable' when the page was captured but never
-    well, 'absent' when it was never captured.
+    ``pages`` is the page table or a page source. ``lookup_error`` is
+    'unavailable' when the page was captured but never well, 'absent' when
+    it was never captured. Only the requested pages are parsed.
     """
     urls = entity_urls(ids.select("id").distinct(), page_kinds, kind)
-    found = urls.join(capture_summary(pages, [kind]), "url", "left")
-    error = (
-        F.when(F.col("best").isNotNull(), F.lit(None).cast("string"))
-        .when(F.col("n_captures").isNotNull(), F.lit("unavailable"))
-        .otherwise(F.lit("absent"))
-    )
-    return found.select("id", "url", F.col("best.html").alias("html"), error.alias("lookup_error"))
+    return lookup(urls, pages, kind, E.PICKS_OF[kind])
+
+
+def fetch_status(ids: DataFrame, pages, page_kinds: DataFrame, kind: str) -> DataFrame:
+    """``id, url, lookup_error`` without parsing, for records parsed earlier."""
+    urls = entity_urls(ids.select("id").distinct(), page_kinds, kind)
+    return lookup_errors(urls, pages, kind)
 
 
 def _with_reason(records: DataFrame) -> DataFrame:
@@ -161,10 +161,9 @@ def _checked(fetched: DataFrame, records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ events
 
 
-def event_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Details and card of event pages (rows with ``url`` and ``html``), each parsed once."""
-    parsed = parse_pages(pages_with_html, E.EVENT_PICKS, keep=("url", *keep))
-    return E.event_records_from(parsed, keep=keep)
+def event_records(pages) -> DataFrame:
+    """Details and card of the latest good capture of every event page, each parsed once."""
+    return E.event_records_from(E.parse_event_pages(pages))
 
 
 def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None) -> StageResult:
@@ -174,13 +173,14 @@ def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: D
     not empty. A repeated listing entry gives one row. ``event_recs``, records
     of already parsed event pages, saves parsing the candidates again.
     """
+    pages = as_source(pages)
     listed = listed_ids(visited(event_listing_rows(pages)), "url")
     wanted = candidates(listed, card_store, known, ["url"])
-    fetched = fetch(wanted, pages, page_kinds, E.EVENT)
     if event_recs is None:
-        checked = _with_reason(event_records(fetched, keep=("lookup_error",)))
+        fetched = fetch(wanted, pages, page_kinds, E.EVENT)
+        checked = _with_reason(E.event_records_from(fetched, keep=("lookup_error",)))
     else:
-        checked = _checked(fetched, event_recs)
+        checked = _checked(fetch_status(wanted, pages, page_kinds, E.EVENT), event_recs)
     return StageResult(checked, E.EVENT)
 
 
@@ -195,10 +195,9 @@ def card_table(records: DataFrame) -> DataFrame:
     )
 
 
-def fight_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
-    """``url, id, title, method, red_id, blue_id, round, time, error`` of fight pages."""
-    parsed = parse_pages(pages_with_html, E.FIGHT_PICKS, keep=("url", *keep))
-    return E.fight_details_from(parsed, keep=("url", *keep))
+def fight_records(pages) -> DataFrame:
+    """``url, id, title, method, red_id, blue_id, round, time, error`` of every latest fight page."""
+    return E.fight_details_from(E.parse_fight_pages(pages), keep=("url",))
 
 
 def new_fights(pages, fight_store, page_kinds, event_recs: DataFrame, known: str = "skip") -> StageResult:
@@ -211,7 +210,7 @@ def new_fights(pages, fight_store, page_kinds, event_recs: DataFrame, known: str
     entries = card_table(event_recs).withColumnRenamed("fight", "id")
     wanted = candidates(entries, fight_store, known, ["event"])
     fetched = fetch(wanted, pages, page_kinds, E.FIGHT)
-    checked = _with_reason(fight_records(fetched, keep=("lookup_error",)))
+    checked = _with_reason(E.fight_details_from(fetched, keep=("url", "lookup_error")))
     slots = wanted.groupBy("id", "event").agg(F.min_by("weight", "pos").alias("weight"))
     return StageResult(checked, E.FIGHT, slots)
 
@@ -219,10 +218,9 @@ def new_fights(pages, fight_store, page_kinds, event_recs: DataFrame, known: str
 # ---------------------------------------------------------------- fighters
 
 
-def fighter_records(pages_with_html: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Profile columns, ``error`` and ``history`` of fighter pages, each parsed once."""
-    parsed = parse_pages(pages_with_html, E.FIGHTER_PICKS, keep=("url", *keep))
-    return E.fighter_records_from(parsed, keep=("url", *keep))
+def fighter_records(pages) -> DataFrame:
+    """Profile columns, ``error`` and ``history`` of every latest fighter page, each parsed once."""
+    return E.fighter_records_from(E.parse_fighter_pages(pages), keep=("url",))
 
 
 def listed_fighters(pages: DataFrame) -> DataFrame:
@@ -235,14 +233,15 @@ def new_fighters(pages, fighter_store, page_kinds, known: str = "skip") -> Stage
 
     A fighter whose history one bad row voided is still loaded, with no edges.
     """
+    pages = as_source(pages)
     wanted = candidates(listed_fighters(pages), fighter_store, known, ["url"])
     fetched = fetch(wanted, pages, page_kinds, E.FIGHTER)
-    return StageResult(_with_reason(fighter_records(fetched, keep=("lookup_error",))), E.FIGHTER)
+    return StageResult(_with_reason(E.fighter_records_from(fetched, keep=("url", "lookup_error"))), E.FIGHTER)
 
 
-def all_fighter_records(pages: DataFrame) -> DataFrame:
+def all_fighter_records(pages) -> DataFrame:
     """Records of every latest good fighter capture."""
-    return fighter_records(E.pages_of(pages, E.FIGHTER))
+    return fighter_records(pages)
 
 
 def stance_summary(records: DataFrame) -> DataFrame:

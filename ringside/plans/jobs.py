@@ -340,8 +340,8 @@ def profile_item_keys(spark, root) -> DataFrame:
 
 def _card_and_fights(spark, root):
     pages = _pages(spark, root)
-    records = I.event_records(E.pages_of(pages, E.EVENT))
-    fights = I.fight_records(E.pages_of(pages, E.FIGHT)).filter(F.col("error").isNull()).drop("url", "error")
+    records = I.event_records(pages)
+    fights = I.fight_records(pages).filter(F.col("error").isNull()).drop("url", "error")
     return I.card_table(records), fights
 
 

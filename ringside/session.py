@@ -18,6 +18,10 @@ def build_session(master: str | None = None, app: str = "ringside", **conf) -> S
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Merged partitions feed the Python page parser, whose cost is CPU per
+        # byte: keep at least one partition per core on small inputs too.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -2,18 +2,20 @@
 
 Pages arrive as files in a folder. Each micro-batch:
 
-1. writes its pages to ``<out>/pages/batch=<id>``, a folder of its own;
-2. runs the three ingest stages over every page seen so far (batches up to
-   and including this one), against the tables stored before the stream, so
-   a fight page that came before its event page is found once the event
-   page arrives; the parsed event pages are saved per batch and read by
-   both the event and the fight stage;
+1. writes, in folders of its own, the slim rows of its captures (no body)
+   and, per page kind, the latest good capture of each URL in the batch,
+   parsed; so every capture is parsed at most once over the whole stream;
+2. runs the three ingest stages over everything seen so far (batches up to
+   and including this one), reading the saved parses instead of page bodies,
+   against the tables stored before the stream, so a fight page that came
+   before its event page is found once the event page arrives;
 3. removes entities that earlier batches already added and writes the rest
    to ``<out>/added/batch=<id>``.
 
 A replayed batch finds its folders already committed and leaves them as
 they are, and no batch counts its own output as earlier, so nothing is added
-twice; the checkpoint records which files each batch read. Known ids never expire: nothing is bounded by a watermark.
+twice; the checkpoint records which files each batch read. Known ids never
+expire: nothing is bounded by a watermark.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
+from ringside.operators.pages import CapturedPages, ParsedCaptures, slim_captures
 from ringside.plans import ingest as I
 from ringside.sources.tables import path_exists
 
@@ -46,13 +49,14 @@ def _write_once(df: DataFrame, spark: SparkSession, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def entities_to_add(pages: DataFrame, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> DataFrame:
+def entities_to_add(pages, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> DataFrame:
     """``kind, id, event`` of every entity the three stages would add over ``pages``.
 
-    ``event_recs``, the parsed latest event pages, can be passed in saved, so
-    the event and fight stages read one copy.
+    ``pages`` is the page table or a page source. ``event_recs``, the parsed
+    latest event pages, can be passed in saved, so the event and fight
+    stages read one copy.
     """
-    records = I.event_records(E.pages_of(pages, E.EVENT)) if event_recs is None else event_recs
+    records = I.event_records(pages) if event_recs is None else event_recs
     events = I.new_events(pages, stores["card_store"], page_kinds, event_recs=records).rows
     fights = I.new_fights(pages, stores["fight_store"], page_kinds, records).rows
     fighters = I.new_fighters(pages, stores["fighter_store"], page_kinds).rows
@@ -64,12 +68,22 @@ def entities_to_add(pages: DataFrame, stores: dict, page_kinds: DataFrame, event
     )
 
 
+def _seen(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(path).filter(F.col("batch") <= batch_id).drop("batch")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stores: dict, page_kinds: DataFrame) -> None:
     """Handle one micro-batch of arriving pages (see the module docstring)."""
-    _write_once(batch, spark, f"{out}/pages/batch={batch_id}")
-    seen = spark.read.parquet(f"{out}/pages").filter(F.col("batch") <= batch_id).drop("batch")
+    arrived = CapturedPages(batch)
+    _write_once(slim_captures(batch), spark, f"{out}/captures/batch={batch_id}")
+    for kind, picks in E.PICKS_OF.items():
+        _write_once(arrived.parsed_captures(kind, picks), spark, f"{out}/parsed/{kind}/batch={batch_id}")
+    seen = ParsedCaptures(
+        _seen(spark, f"{out}/captures", batch_id),
+        {kind: _seen(spark, f"{out}/parsed/{kind}", batch_id) for kind in E.PICKS_OF},
+    )
     records_path = f"{out}/event-records/batch={batch_id}"
-    _write_once(I.event_records(E.pages_of(seen, E.EVENT)), spark, records_path)
+    _write_once(I.event_records(seen), spark, records_path)
     candidates = entities_to_add(seen, stores, page_kinds, spark.read.parquet(records_path))
     earlier = _added_in(spark, out, batch_id).select("kind", "id", "event")
     same = (

@@ -34,7 +34,7 @@ def test_second_event_run_adds_nothing(spark, root):
 
 def test_second_fight_and_fighter_runs_add_nothing(spark, root):
     pages, kinds = _inputs(spark, root)
-    records = I.event_records(E.pages_of(pages, E.EVENT)).cache()
+    records = I.event_records(pages).cache()
     fights = read_table(spark, root, "fight_store")
     first = I.new_fights(pages, fights, kinds, records)
     grown = fights.select(*E.FIGHT_COLUMNS).unionByName(first.rows.select(*E.FIGHT_COLUMNS))
