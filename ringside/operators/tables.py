@@ -134,18 +134,30 @@ def validate_patches(patches: DataFrame, stored: DataFrame, key: str = "id") ->
     return joined.withColumn("reason", reason).drop("_stored_id")
 
 
+def net_changes(patches: DataFrame) -> DataFrame:
+    """What a batch of patches leaves per fighter and column: ``fighter_id, column, value, changes``.
+
+    ``value`` comes from the last patch naming the column in ``(seq,
+    patch_id)`` order, NULL included; ``changes`` counts the patches that
+    named it. The reduction runs partially before the shuffle, so a fighter
+    with very many patches never moves whole.
+    """
+    entries = patches.select(
+        "fighter_id", "seq", "patch_id", F.explode("changes").alias("column", "value")
+    )
+    return entries.groupBy("fighter_id", "column").agg(
+        F.max_by("value", F.struct("seq", "patch_id")).alias("value"),
+        F.count(F.lit(1)).alias("changes"),
+    )
+
+
 def apply_patches(stored: DataFrame, accepted: DataFrame, key: str = "id") -> DataFrame:
     """Apply accepted patches in ``(seq, patch_id)`` order; the last one per column wins.
 
     A NULL in a patch sets the column to NULL. Every stored row with a patched
     id changes; columns no patch names keep their value.
     """
-    entries = accepted.select(
-        "fighter_id", "seq", "patch_id", F.explode("changes").alias("column", "value")
-    )
-    last = entries.groupBy("fighter_id", "column").agg(
-        F.max_by("value", F.struct("seq", "patch_id")).alias("value")
-    )
+    last = net_changes(accepted).select("fighter_id", "column", "value")
     per_fighter = last.groupBy("fighter_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("_set")
     )

@@ -14,7 +14,7 @@ from ringside.operators import entities as E
 from ringside.operators.ordering import number_rows
 from ringside.operators.tables import replace_by_key
 from ringside.plans import ingest as I
-from ringside.sources.csv import write_csv
+from ringside.sources.csv import read_csv, write_csv
 from ringside.sources.tables import fresh_folder, read_pages, read_table
 
 # Column names of the published CSV tables, in order, as the crawl has always written them.
@@ -186,6 +186,36 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return run_ingest(spark, root)
 
 
+# ------------------------------------------------------------------ export
+
+EXPORTED_EDGES_SQL = """
+SELECT nullif(fight, '') AS fight, nullif(fighter, '') AS fighter,
+       nullif(opponent, '') AS opponent, nullif(result, '') AS result
+FROM bout_store
+"""
+
+
+def export_table(stored: DataFrame, name: str, path: str) -> None:
+    """Write a stored table as the crawl publishes it: header CSV in saved (``line_no``) order.
+
+    The header is the crawl's own; ``line_no`` itself is not written. The
+    sort is range-partitioned, so the part files follow each other in order.
+    """
+    ordered = stored.orderBy("line_no").select(*TABLE_COLUMNS[name])
+    write_csv(ordered, path, CSV_HEADERS[name])
+
+
+def exported_edges(spark: SparkSession, root: str) -> DataFrame:
+    """The stored edge table exported as header CSV to a new folder, read back as text.
+
+    Reading back checks the exchange format: every row returns, values
+    unchanged, empty text as NULL.
+    """
+    path = fresh_folder(spark, "fighter_fights-csv")
+    export_table(read_table(spark, root, "bout_store"), "fighter_fights", path)
+    return read_csv(spark, path)
+
+
 # ------------------------------------------------------------------ upserts
 
 

@@ -585,6 +585,31 @@ def patched_fighters(spark, root) -> DataFrame:
     return spark.read.parquet(out)
 
 
+PATCH_NET_CHANGES_SQL = """
+WITH entries AS (
+    SELECT fighter_id, seq, patch_id, e.key AS "column", e.value AS value
+    FROM (SELECT fighter_id, seq, patch_id, unnest(map_entries(changes)) AS e FROM profile_patches)
+)
+SELECT fighter_id, "column", value, changes
+FROM (
+    SELECT *,
+        row_number() OVER (PARTITION BY fighter_id, "column" ORDER BY seq DESC, patch_id DESC) AS rn,
+        count(*) OVER (PARTITION BY fighter_id, "column") AS changes
+    FROM entries
+)
+WHERE rn = 1
+"""
+
+
+def patch_net_changes(spark, root) -> DataFrame:
+    """Per fighter and column, the value the whole queue of patches leaves and how many named it.
+
+    This is the batch update itself, before any check against the stored
+    table: reviewers see what a batch would set before it is applied.
+    """
+    return T.net_changes(read_table(spark, root, "profile_patches"))
+
+
 def refreshed_events(spark, root, mode: str = "replace") -> DataFrame:
     """Stored events reloaded from fresh pages: replaced by key, or appended as copies."""
     stored = read_table(spark, root, "card_store")

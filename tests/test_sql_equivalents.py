@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from ringside.plans import crawl as CR
 from ringside.plans import jobs as J
 
 CASES = [
@@ -29,6 +30,8 @@ CASES = [
     (J.fighters_without_columns, J.FIGHTERS_WITHOUT_COLUMNS_SQL),
     (J.updated_fighter, J.UPDATED_FIGHTER_SQL),
     (J.patched_fighters, J.PATCHED_FIGHTERS_SQL),
+    (J.patch_net_changes, J.PATCH_NET_CHANGES_SQL),
+    (CR.exported_edges, CR.EXPORTED_EDGES_SQL),
 ]
 
 

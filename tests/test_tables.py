@@ -118,3 +118,36 @@ def test_scan_or_empty(spark, tmp_path):
     (bad / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception):
         scan_or_empty(spark, str(bad), schema).collect()
+
+
+def test_net_changes_keep_the_last_value_per_column(spark):
+    patches = spark.createDataFrame(
+        [
+            (1, "a", 1, {"reach": "72", "stance": "Southpaw"}),
+            (2, "a", 2, {"stance": None}),
+            (3, "a", 2, {"reach": "73"}),
+            (4, "b", 5, {"reach": "70"}),
+            (5, "b", 5, {"reach": "71"}),
+        ],
+        "patch_id bigint, fighter_id string, seq bigint, changes map<string,string>",
+    )
+    got = sorted(tuple(r) for r in T.net_changes(patches).collect())
+    # Equal seq falls back to patch_id; a NULL value is a change too.
+    assert got == [("a", "reach", "73", 2), ("a", "stance", None, 2), ("b", "reach", "71", 2)]
+
+
+def test_export_writes_saved_order_with_the_crawl_header(spark, tmp_path):
+    import glob
+
+    from ringside.plans.crawl import export_table
+
+    # Made-up edges; line numbers out of order and text that needs quoting.
+    rows = [(f"f{i}", "a", f"o,{i}", "win" if i % 2 else "", (i * 7) % 40) for i in range(40)]
+    edges = spark.createDataFrame(rows, "fight string, fighter string, opponent string, result string, line_no bigint")
+    path = str(tmp_path / "edges")
+    export_table(edges.repartition(4), "fighter_fights", path)
+    parts = sorted(glob.glob(f"{path}/part-*.csv"))
+    back = [r for part in parts for r in read_csv(spark, part).collect()]
+    expected = [(f, fr, o, r or None) for f, fr, o, r, _ in sorted(rows, key=lambda r: r[4])]
+    assert [tuple(r) for r in back] == expected
+    assert list(back[0].asDict()) == ["fight", "fighter", "opponent", "result"]
