@@ -262,3 +262,31 @@ def stance_summary(records: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("bouts"),
         F.sum("w").cast("bigint").alias("wins"),
     )
+
+
+# Results of a history row, as the fighter page writes them, and the record count each one adds to.
+RECORD_RESULTS = (("win", "win"), ("loss", "loss"), ("draw", "draw"), ("nc", "no_contest"))
+
+
+def record_check(records: DataFrame) -> DataFrame:
+    """Whether each fighter page's record agrees with the results in its own history.
+
+    Over pages whose profile passed and whose history was not voided: the
+    four record counts as written, the same counts taken from the history
+    rows (``history_win`` ...), and ``agrees``, true only when all four are
+    equal. A count that is not a number never agrees. Counting runs over each
+    page's own history array, so no join or shuffle is needed.
+    """
+    ok = records.filter(F.col("error").isNull() & F.col("history").isNotNull())
+    def count_of(result: str):
+        return F.size(F.filter("history", lambda e: e["result"] == result)).cast("bigint")
+
+    counted = [count_of(result).alias(f"history_{column}") for result, column in RECORD_RESULTS]
+    equal = [
+        F.coalesce(F.expr(f"try_cast({column} AS bigint)") == F.col(f"history_{column}"), F.lit(False))
+        for _, column in RECORD_RESULTS
+    ]
+    agrees = equal[0]
+    for e in equal[1:]:
+        agrees = agrees & e
+    return ok.select("id", *[c for _, c in RECORD_RESULTS], *counted).withColumn("agrees", agrees)

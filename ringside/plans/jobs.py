@@ -282,6 +282,11 @@ def stance_bout_summary(spark, root) -> DataFrame:
     return I.stance_summary(I.all_fighter_records(_pages(spark, root)))
 
 
+def record_consistency(spark, root) -> DataFrame:
+    """Per passing fighter page, its record counts against the results of its fight history."""
+    return I.record_check(I.all_fighter_records(_pages(spark, root)))
+
+
 # ------------------------------------------------------------- frontiers
 
 

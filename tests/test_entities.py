@@ -115,3 +115,21 @@ def test_listings(spark):
     ]
     fighters = rows_of(E.fighter_listing(pages), ["pos"])
     assert [(r[0], r[1], r[3], r[4]) for r in fighters] == [("a", 1, 0, "x1"), ("a", 1, 1, "x2")]
+
+
+def test_record_agrees_with_history(spark):
+    from ringside.plans import ingest as I
+
+    history = [("f1", "win", "o1"), ("f2", "loss", "o2"), ("f3", "nc", "o1")]
+    pages = P.pages_frame(spark, [
+        (P.fighter_url("a1"), "fighter", 200, P.fighter_page("Ana", "Record: 1-1-0 (1 NC)", [("Height:", "6'")], history)),
+        (P.fighter_url("a2"), "fighter", 200, P.fighter_page("Bo", "Record: 2-1-0", [("Height:", "6'")], history)),
+        (P.fighter_url("a3"), "fighter", 200, P.fighter_page("Cy", "Record: x-1-0 (1 NC)", [("Height:", "6'")], history)),
+        (P.fighter_url("a4"), "fighter", 200, P.fighter_page("Di", "Record: 0-0-0", [("Height:", "6'")], [])),
+        (P.fighter_url("a5"), "fighter", 200, P.fighter_page("Ed", "Record: 1-0-0", [("Height:", "6'")], [("f9", "win", None)])),
+    ])
+    got = {r["id"]: r for r in I.record_check(I.all_fighter_records(pages)).collect()}
+    assert set(got) == {"a1", "a2", "a3", "a4"}  # a5's history was voided by its bad row
+    assert got["a1"]["agrees"] and got["a4"]["agrees"]
+    assert not got["a2"]["agrees"] and not got["a3"]["agrees"]
+    assert tuple(got["a2"])[5:9] == (1, 1, 0, 1)
