@@ -112,6 +112,17 @@ def ingest_fighters(spark: SparkSession, root: str, known: str = "skip") -> Data
     return new
 
 
+def fights_per_event(spark: SparkSession, root: str) -> DataFrame:
+    """Per event with a passing card: card places, places already stored, and of the
+    rest how many fights loaded or were rejected, rejects counted per reason."""
+    pages = read_pages(spark, root)
+    stored = read_table(spark, root, "fight_store")
+    records = save(I.event_records(pages), spark, "event-records")
+    result = I.new_fights(pages, stored, _kinds(spark, root), records)
+    result = result.saved(lambda df: save(df, spark, "checked-fights"))
+    return I.fight_stage_report(records, result, stored)
+
+
 # -------------------------------------------------------------- whole run
 
 

@@ -290,3 +290,38 @@ def record_check(records: DataFrame) -> DataFrame:
     for e in equal[1:]:
         agrees = agrees & e
     return ok.select("id", *[c for _, c in RECORD_RESULTS], *counted).withColumn("agrees", agrees)
+
+
+def fight_stage_report(event_recs: DataFrame, result: StageResult, fight_store: DataFrame) -> DataFrame:
+    """Per event whose card passes: what the fight stage did with its card.
+
+    ``event, card_entries, stored, candidates, loaded, rejected, reasons``:
+    card places, places whose fight was already stored, places left to load,
+    and of those how many loaded or were rejected, with ``reasons`` counting
+    rejects per reason. ``result`` is the fight stage run over the same
+    records (saved, so pages are not parsed again). Cards are bounded, so
+    every grouping here is per event or per (event, reason).
+    """
+    entries = card_table(event_recs).select("event", F.col("fight").alias("id"))
+    keys = fight_store.select(F.col("id").alias("_stored")).distinct()
+    outcome = result.checked.select("id", "reason").distinct()
+    marked = (
+        entries.join(keys, entries["id"] == keys["_stored"], "left")
+        .join(outcome, "id", "left")
+        .withColumn("is_stored", F.col("_stored").isNotNull())
+    )
+    pending = ~F.col("is_stored")
+    totals = marked.groupBy("event").agg(
+        F.count(F.lit(1)).alias("card_entries"),
+        F.count(F.when(F.col("is_stored"), 1)).alias("stored"),
+        F.count(F.when(pending, 1)).alias("candidates"),
+        F.count(F.when(pending & F.col("reason").isNull(), 1)).alias("loaded"),
+        F.count(F.when(pending & F.col("reason").isNotNull(), 1)).alias("rejected"),
+    )
+    per_reason = (
+        marked.filter(pending & F.col("reason").isNotNull())
+        .groupBy("event", "reason").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("event").agg(F.map_from_entries(F.collect_list(F.struct("reason", "n"))).alias("reasons"))
+    )
+    empty = F.create_map().cast("map<string,bigint>")
+    return totals.join(per_reason, "event", "left").withColumn("reasons", F.coalesce("reasons", empty))

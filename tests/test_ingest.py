@@ -98,3 +98,19 @@ def test_fail_mode_publishes_nothing(spark, root, tmp_path):
     with pytest.raises(RuntimeError, match="rejected"):
         CR.run_ingest(spark, root, out=out, stages=("fighters",), on_error="fail")
     assert not os.path.exists(out)
+
+
+def test_fight_report_adds_up(spark, root):
+    pages, kinds = _inputs(spark, root)
+    records = I.event_records(pages).cache()
+    stored = read_table(spark, root, "fight_store")
+    result = I.new_fights(pages, stored, kinds, records)
+    report = I.fight_stage_report(records, result, stored).collect()
+    assert report and all(r["card_entries"] == r["stored"] + r["candidates"] for r in report)
+    assert all(r["candidates"] == r["loaded"] + r["rejected"] for r in report)
+    assert all(sum(r["reasons"].values()) == r["rejected"] for r in report)
+    # Every event with a loaded place has its fights among the stage's new rows.
+    loaded_events = {r["event"] for r in report if r["loaded"]}
+    assert loaded_events == {r["event"] for r in result.rows.select("event").distinct().collect()}
+    passing = records.filter(F.col("card_error").isNull()).select("id").distinct().count()
+    assert len(report) == passing
