@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.operators.captures import is_good
-from ringside.operators.ordering import rank_within
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -111,18 +110,44 @@ def take_until_known(candidates: DataFrame, stored: DataFrame, scope: list, key:
     return kept.filter(F.col("_stop").isNull() | (F.col("pos") < F.col("_stop"))).drop("_stop", "known")
 
 
+# Page numbers are ranked within blocks of this many consecutive numbers.
+PAGE_BLOCK = 4096
+
+
+def page_rank(listing: DataFrame) -> DataFrame:
+    """Add ``_rank``, the 0-based position of each page among its listing's pages, and ``_block``.
+
+    Pages are grouped into blocks of ``PAGE_BLOCK`` consecutive page numbers:
+    a window numbers the pages of one block (at most ``PAGE_BLOCK`` rows), and
+    each block is offset by the page count of the listing's earlier blocks
+    (one small row per block). The blocks follow the page numbers, not how
+    the rows happen to be split, so every evaluation gives the same ranks and
+    nothing needs to be saved first.
+    """
+    blocked = listing.withColumn("_block", F.floor(F.col("page") / F.lit(PAGE_BLOCK)).cast("bigint"))
+    counts = blocked.groupBy("listing", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("listing").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("listing", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("listing", "_block").orderBy("page")) - 1
+    ranked = blocked.withColumn("_local", local).join(offsets, ["listing", "_block"])
+    return ranked.withColumn("_rank", (F.col("_off") + F.col("_local")).cast("bigint")).drop("_local", "_off")
+
+
 def stop_at_empty_page(listing: DataFrame) -> DataFrame:
     """Listing pages before the first empty page of each run of consecutive pages.
 
     Input rows are pages with at least ``listing, page, n_ids, failed``; other
     columns pass through. A failed page does not end a run. A run is found as
-    ``page - rank`` (constant along consecutive pages); the rank comes from a
-    range-partitioned sort, so one long listing is not numbered in one task,
-    and the first empty page of each run is a map-side combined minimum.
+    ``page - rank`` (constant along consecutive pages, see ``page_rank``) and
+    its first empty page is a map-side combined minimum. The stop is joined
+    back per (run, block), so no join key carries more than one block of a
+    long run.
     """
-    ranked = rank_within(listing, ["listing"], [F.col("page")], "_rank")
-    runs = ranked.withColumn("_run", F.col("page") - F.col("_rank"))
+    runs = page_rank(listing).withColumn("_run", F.col("page") - F.col("_rank"))
     empty = F.when((F.col("n_ids") == 0) & ~F.col("failed"), F.col("page"))
     stops = runs.groupBy("listing", "_run").agg(F.min(empty).alias("_stop"))
-    kept = runs.join(stops, ["listing", "_run"]).filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-    return kept.drop("_rank", "_run", "_stop")
+    per_block = runs.select("listing", "_run", "_block").distinct().join(stops, ["listing", "_run"])
+    kept = runs.join(per_block, ["listing", "_run", "_block"]).filter(
+        F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))
+    )
+    return kept.drop("_rank", "_run", "_stop", "_block")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
 from ringside.operators.pages import as_source, lookup, lookup_errors
+from ringside.sources.tables import fresh_folder
 from ringside.operators.frontier import LETTERS, skip_known, stop_at_empty_page, take_until_known
 
 
@@ -106,8 +107,16 @@ def fighter_listing_rows(pages: DataFrame) -> DataFrame:
 
 
 def visited(listing_rows: DataFrame) -> DataFrame:
-    """Listing pages the crawl visits: before the first empty page of each run."""
-    return stop_at_empty_page(listing_rows)
+    """Listing pages the crawl visits: before the first empty page of each run.
+
+    The parsed listing pages are read several times to find the runs, so they
+    are written once to a new folder under the work root and read back; the
+    pages are then parsed once.
+    """
+    spark = listing_rows.sparkSession
+    path = fresh_folder(spark, "listing-pages")
+    listing_rows.write.parquet(path)
+    return stop_at_empty_page(spark.read.parquet(path))
 
 
 def listed_ids(kept: DataFrame, *scope) -> DataFrame:

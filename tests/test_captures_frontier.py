@@ -60,6 +60,42 @@ def test_stop_at_empty_page_per_run(spark):
     assert kept == [("b", 3), ("events", 1), ("events", 2), ("events", 3), ("events", 20)]
 
 
+def _visited_by_loop(rows):
+    """The crawl's own loop: walk each run of consecutive pages until an empty, not failed, page."""
+    by_listing = {}
+    for name, page, n_ids, failed in rows:
+        by_listing.setdefault(name, {})[page] = (n_ids, failed)
+    kept = []
+    for name, pages in by_listing.items():
+        stopped_run = None
+        for page in sorted(pages):
+            run_start = page if page - 1 not in pages else run_start
+            if stopped_run == run_start:
+                continue
+            n_ids, failed = pages[page]
+            if n_ids == 0 and not failed:
+                stopped_run = run_start
+                continue
+            kept.append((name, page))
+    return sorted(kept)
+
+
+def test_stop_at_empty_page_equals_the_loop_across_blocks(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    # Runs that cross the block edges of the ranking, gaps, failed and empty pages.
+    for name, start, length in (("events", 1, 9000), ("events", 12000, 300), ("a", 4090, 20), ("b", 8190, 5)):
+        for page in range(start, start + length):
+            if rnd.random() < 0.02:
+                continue
+            empty = rnd.random() < (0.001 if name == "events" else 0.1)
+            rows.append((name, page, 0 if empty else 25, rnd.random() < 0.01))
+    got = sorted((r[0], r[1]) for r in FR.stop_at_empty_page(listing(spark, rows)).collect())
+    assert got == _visited_by_loop(rows)
+
+
 def ids(spark, rows):
     return spark.createDataFrame(rows, "url string, pos bigint, id string")
 

@@ -49,9 +49,9 @@ def test_patches_run_without_python(spark, root):
 def test_each_page_kind_is_parsed_once(spark, root):
     pages = read_pages(spark, root)
     result = I.new_fighters(pages, read_table(spark, root, "fighter_store"), read_table(spark, root, "page_kinds"))
-    # The fighter listings are parsed when the frontier saves its sorted pages,
-    # so the plan reads them back and holds one Python stage: the fighter pages.
+    # The fighter listings are parsed once into a saved copy that the run logic
+    # reads; the plan itself holds one Python stage: the fighter pages.
     for plan in (plan_of(result.rows), plan_of(result.checked)):
         assert plan.count("MapInArrow") == 1
-        assert "Scan ExistingRDD" in plan
+        assert "listing-pages" in plan
     assert plan_of(I.stance_summary(I.all_fighter_records(pages))).count("MapInArrow") == 1
