@@ -10,9 +10,9 @@ A stage asks two things of its pages, per page kind:
 ``CapturedPages`` answers from the raw page table and parses on demand. The
 parse runs on the partitions of the latest-capture aggregation, whose size
 follows the HTML it holds, not on the partitions of the (often tiny) request
-list. ``ParsedCaptures`` answers from slim capture rows and records parsed
-once when their captures arrived (the streaming job), so no page body is read
-again.
+list. ``ParsedCaptures`` answers from a state of one status row and one
+parsed record per URL, kept by the streaming job as captures arrive, so no
+page body is read again.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from ringside.operators.captures import capture_summary, is_good
 from ringside.operators.extract import parse_pages
 
-# Columns of a slim capture row: what is known about a capture without its body.
-CAPTURE_COLUMNS = ("url", "kind", "page_id", "fetched_at", "status", "good")
-
-
 def slim_captures(pages: DataFrame) -> DataFrame:
     """``url, kind, page_id, fetched_at, status, good`` of raw captures."""
     return pages.select("url", "kind", "page_id", "fetched_at", "status", is_good().alias("good"))
@@ -66,27 +62,26 @@ class CapturedPages:
 
 
 class ParsedCaptures:
-    """Slim capture rows plus, per kind, records parsed once per arrival.
+    """Capture state kept by the streaming job: per URL a status and a parsed record.
 
-    ``captures`` has the ``CAPTURE_COLUMNS``; ``parsed`` maps a kind to rows
-    of ``url, page_id, fetched_at``, the picks and ``parse_error``, at least
-    the latest good capture of each URL among them.
+    ``status`` has ``kind, url, n_captures, good``, one row per URL;
+    ``latest`` maps a kind to one row per URL with a good capture: ``url,
+    page_id, fetched_at``, the picks and ``parse_error`` of its latest good
+    capture. Nothing here reads a page body.
     """
 
-    def __init__(self, captures: DataFrame, parsed: dict):
-        self.captures = captures
-        self.parsed = parsed
+    def __init__(self, status: DataFrame, latest: dict):
+        self.status = status
+        self.parsed = latest
 
     def statuses(self, kind: str, urls: DataFrame | None = None) -> DataFrame:
-        captures = _only(self.captures.filter(F.col("kind") == kind), urls)
-        return captures.groupBy("url").agg(F.count(F.lit(1)).alias("n_captures"), F.max("good").alias("good"))
+        rows = _only(self.status.filter(F.col("kind") == kind), urls)
+        return rows.select("url", "n_captures", "good")
 
     def latest(self, kind: str, picks: tuple, urls: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
         rows = _only(self.parsed[kind], urls)
         values = [c for c in rows.columns if c not in ("url", "page_id", "fetched_at")]
-        record = F.struct(*keep, *values)
-        best = rows.groupBy("url").agg(F.max_by(record, F.struct("fetched_at", "page_id")).alias("r"))
-        return best.select("url", *[F.col(f"r.{c}").alias(c) for c in (*keep, *values)])
+        return rows.select("url", *keep, *values)
 
 
 def as_source(pages) -> CapturedPages | ParsedCaptures:

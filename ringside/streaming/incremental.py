@@ -2,24 +2,29 @@
 
 Pages arrive as files in a folder. Each micro-batch:
 
-1. writes, in folders of its own, the slim rows of its captures (no body)
-   and, per page kind, the latest good capture of each URL in the batch,
-   parsed; so every capture is parsed at most once over the whole stream;
-2. runs the three ingest stages over everything seen so far (batches up to
-   and including this one), reading the saved parses instead of page bodies,
-   against the tables stored before the stream, so a fight page that came
-   before its event page is found once the event page arrives;
-3. removes entities that earlier batches already added and writes the rest
+1. parses, per page kind, the latest good capture of each URL in the batch,
+   so every capture is parsed at most once over the whole stream;
+2. merges the batch into the state of the previous batch and commits it as
+   this batch's state: per URL the capture count, whether one was good, and
+   the parsed record of the latest good capture. The state grows with the
+   distinct URLs, not with the captures, however often a page is polled;
+3. runs the three ingest stages over that state (no page body is read
+   again), against the tables stored before the stream, so a fight page that
+   came before its event page is found once the event page arrives;
+4. removes entities that earlier batches already added and writes the rest
    to ``<out>/added/batch=<id>``.
 
-A replayed batch finds its folders already committed and leaves them as
-they are, and no batch counts its own output as earlier, so nothing is added
-twice; the checkpoint records which files each batch read. Known ids never
+Every folder of a batch is committed once: an attempt is written to a new
+folder under ``<out>/_attempts`` and renamed into place, and a replayed
+batch finds its folders committed and leaves them as they are. No batch
+counts its own output as earlier, so nothing is added twice. Known ids never
 expire: nothing is bounded by a watermark.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,15 +43,61 @@ def _added_in(spark: SparkSession, out: str, before: int) -> DataFrame:
     return spark.read.parquet(path).filter(F.col("batch") < before)
 
 
-def _write_once(df: DataFrame, spark: SparkSession, path: str) -> None:
-    """Write a batch's folder unless a committed copy exists (a replay after a restart).
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
 
-    A folder without its commit marker is the remains of a failed attempt of
-    this same batch and is written again.
+def _write_once(df: DataFrame, spark: SparkSession, path: str, out: str) -> None:
+    """Commit ``df`` as the folder ``path`` unless a committed copy exists (a replay).
+
+    The attempt is written to a new folder under ``<out>/_attempts`` (hidden
+    from readers of ``out``) and renamed into place. Nothing is deleted: a
+    failed attempt stays where it was written, and a folder left at ``path``
+    without its commit marker stops the batch with an error.
     """
     if path_exists(spark, f"{path}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(path)
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        raise RuntimeError(f"{path} exists without a commit marker; it is left as it is")
+    attempt = f"{out}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    fs.mkdirs(target.getParent())
+    # A rename onto an existing folder would move the attempt inside it, so check again first.
+    if fs.exists(target) or not fs.rename(_fs(spark, attempt)[1], target):
+        raise RuntimeError(f"{path} appeared while writing; the written attempt is kept at {attempt}")
+
+
+def _state_before(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """Path of the latest committed ``batch=<n>`` under ``folder`` with ``n < batch_id``."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        n = int(name.split("=", 1)[1])
+        if n < batch_id and fs.exists(_fs(spark, f"{folder}/{name}/_SUCCESS")[1]) and (best is None or n > best):
+            best = n
+    return None if best is None else f"{folder}/batch={best}"
+
+
+def merged_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """``kind, url, n_captures, good`` over the previous state and a batch of raw captures."""
+    slim = slim_captures(batch).select("kind", "url", F.lit(1).cast("bigint").alias("n_captures"), "good")
+    rows = slim if previous is None else previous.unionByName(slim)
+    return rows.groupBy("kind", "url").agg(F.sum("n_captures").alias("n_captures"), F.max("good").alias("good"))
+
+
+def merged_latest(previous: DataFrame | None, parsed: DataFrame) -> DataFrame:
+    """Per URL, the parsed record with the greatest ``(fetched_at, page_id)`` of both sides."""
+    rows = parsed if previous is None else previous.unionByName(parsed)
+    values = [c for c in rows.columns if c != "url"]
+    best = rows.groupBy("url").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "page_id")).alias("r"))
+    return best.select("url", *[F.col(f"r.{c}").alias(c) for c in values])
 
 
 def entities_to_add(pages, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> DataFrame:
@@ -68,22 +119,26 @@ def entities_to_add(pages, stores: dict, page_kinds: DataFrame, event_recs: Data
     )
 
 
-def _seen(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("batch") <= batch_id).drop("batch")
-
-
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stores: dict, page_kinds: DataFrame) -> None:
     """Handle one micro-batch of arriving pages (see the module docstring)."""
     arrived = CapturedPages(batch)
-    _write_once(slim_captures(batch), spark, f"{out}/captures/batch={batch_id}")
-    for kind, picks in E.PICKS_OF.items():
-        _write_once(arrived.parsed_captures(kind, picks), spark, f"{out}/parsed/{kind}/batch={batch_id}")
-    seen = ParsedCaptures(
-        _seen(spark, f"{out}/captures", batch_id),
-        {kind: _seen(spark, f"{out}/parsed/{kind}", batch_id) for kind in E.PICKS_OF},
-    )
+
+    def state(name: str, merge, fresh: DataFrame) -> DataFrame:
+        folder = f"{out}/{name}"
+        before = _state_before(spark, folder, batch_id)
+        previous = None if before is None else spark.read.parquet(before)
+        path = f"{folder}/batch={batch_id}"
+        _write_once(merge(previous, fresh), spark, path, out)
+        return spark.read.parquet(path)
+
+    status = state("status", merged_status, batch)
+    latest = {
+        kind: state(f"latest/{kind}", merged_latest, arrived.parsed_captures(kind, picks))
+        for kind, picks in E.PICKS_OF.items()
+    }
+    seen = ParsedCaptures(status, latest)
     records_path = f"{out}/event-records/batch={batch_id}"
-    _write_once(I.event_records(seen), spark, records_path)
+    _write_once(I.event_records(seen), spark, records_path, out)
     candidates = entities_to_add(seen, stores, page_kinds, spark.read.parquet(records_path))
     earlier = _added_in(spark, out, batch_id).select("kind", "id", "event")
     same = (
@@ -92,7 +147,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         & F.col("c.event").eqNullSafe(F.col("e.event"))
     )
     fresh = candidates.alias("c").join(earlier.alias("e"), same, "left_anti")
-    _write_once(fresh, spark, f"{out}/added/batch={batch_id}")
+    _write_once(fresh, spark, f"{out}/added/batch={batch_id}", out)
 
 
 def run_incremental(

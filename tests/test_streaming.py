@@ -50,3 +50,34 @@ def test_replayed_batch_keeps_its_committed_output(spark, data_dir, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/added").collect()) == first
     S.process_batch(spark, pages, 1, out, stores, kinds)
     assert spark.read.parquet(f"{out}/added").filter("batch = 1").count() == 0
+
+
+def test_state_holds_one_row_per_url_whatever_the_order(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    pages = read_pages(spark, root)
+    stores = {name: read_table(spark, root, name) for name in STORES}
+    kinds = read_table(spark, root, "page_kinds")
+    out = str(tmp_path / "out")
+    # Newest landings first: fight pages before their events, later captures before earlier ones.
+    halves = pages.withColumn("_late", F.col("landed_at") >= pages.agg(F.expr("percentile_approx(landed_at, 0.5)")).first()[0])
+    S.process_batch(spark, halves.filter("_late").drop("_late"), 0, out, stores, kinds)
+    S.process_batch(spark, halves.filter("not _late").drop("_late"), 1, out, stores, kinds)
+    status = spark.read.parquet(f"{out}/status/batch=1")
+    assert status.count() == pages.select("url").distinct().count()
+    assert status.agg(F.sum("n_captures")).first()[0] == pages.count()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/added").drop("batch").collect())
+    assert got == sorted(tuple(r) for r in S.entities_to_add(pages, stores, kinds).collect())
+
+
+def test_a_left_over_folder_is_kept_and_stops_the_batch(spark, tmp_path):
+    out = str(tmp_path / "out")
+    left = tmp_path / "out" / "added" / "batch=0"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_text("half written")  # made up: the remains of a crashed attempt
+    df = spark.createDataFrame([("event", "e1", None)], S.ADDED_SCHEMA)
+    try:
+        S._write_once(df, spark, str(left), out)
+        raised = False
+    except RuntimeError:
+        raised = True
+    assert raised and (left / "part-0.parquet").read_text() == "half written"
