@@ -188,3 +188,47 @@ def append_copies(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return stored.select(*columns).withColumn("source", F.lit("stored")).unionByName(
         fresh.withColumn("source", F.lit("fresh"))
     )
+
+
+# The result a fighter's opponent must have recorded for the same fight.
+MIRRORED_RESULT = (("win", "loss"), ("loss", "win"), ("draw", "draw"), ("nc", "nc"))
+
+
+def edge_integrity(edges: DataFrame, fighters: DataFrame) -> DataFrame:
+    """Each distinct edge ``fight, fighter, opponent, result`` with three checks.
+
+    ``opponent_stored``: the opponent is a stored fighter. ``mirrored``: the
+    opponent's own edge for the same fight is stored. ``mirror_agrees``: every
+    stored result of that mirrored edge is the mirror of this one (win and
+    loss, draw and draw, nc and nc); NULL when there is no mirrored edge.
+    Every join carries the fight in its key, so a fighter with very many
+    fights adds no hot key there; the opponent lookup is many-to-one.
+    """
+    distinct = edges.select("fight", "fighter", "opponent", "result").distinct()
+    mirror_of = F.create_map(*[F.lit(x) for pair in MIRRORED_RESULT for x in pair])
+    # The mirrored edge of (fight, a, b) is (fight, b, a): the same rows keyed the other way round.
+    mirrors = distinct.select(
+        F.col("fight").alias("_fight"),
+        F.col("opponent").alias("_fighter"),
+        F.col("fighter").alias("_opponent"),
+        F.col("result").alias("_result"),
+    )
+    joined = distinct.join(
+        mirrors,
+        (F.col("fight") == F.col("_fight"))
+        & (F.col("fighter") == F.col("_fighter"))
+        & (F.col("opponent") == F.col("_opponent")),
+        "left",
+    )
+    agrees = F.coalesce(mirror_of[F.col("result")] == F.col("_result"), F.lit(False))
+    checked = joined.groupBy("fight", "fighter", "opponent", "result").agg(
+        F.count("_result").alias("_n"), F.bool_and(agrees).alias("_agrees")
+    )
+    ids = fighters.select(F.col("id").alias("_id")).distinct()
+    flagged = checked.join(ids, checked["opponent"] == ids["_id"], "left")
+    return flagged.select(
+        "fight", "fighter", "opponent", "result",
+        F.col("_id").isNotNull().alias("opponent_stored"),
+        (F.col("_n") > 0).alias("mirrored"),
+        F.when(F.col("_n") > 0, F.col("_agrees")).alias("mirror_agrees"),
+    )

@@ -615,6 +615,31 @@ def patch_net_changes(spark, root) -> DataFrame:
     return T.net_changes(read_table(spark, root, "profile_patches"))
 
 
+EDGE_INTEGRITY_SQL = """
+WITH edges AS (SELECT DISTINCT fight, fighter, opponent, result FROM bout_store),
+mirrored AS (
+    SELECT e.fight, e.fighter, e.opponent, e.result,
+        count(m.result) AS n,
+        bool_and(coalesce(
+            CASE e.result WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' WHEN 'draw' THEN 'draw' WHEN 'nc' THEN 'nc' END
+            = m.result, false)) AS agrees
+    FROM edges e
+    LEFT JOIN edges m ON m.fight = e.fight AND m.fighter = e.opponent AND m.opponent = e.fighter
+    GROUP BY ALL
+)
+SELECT fight, fighter, opponent, result,
+    opponent IN (SELECT id FROM fighter_store) AS opponent_stored,
+    n > 0 AS mirrored,
+    CASE WHEN n > 0 THEN agrees END AS mirror_agrees
+FROM mirrored
+"""
+
+
+def edge_integrity(spark, root) -> DataFrame:
+    """Stored edges checked against the fighters table and against their mirrored edges."""
+    return T.edge_integrity(read_table(spark, root, "bout_store"), read_table(spark, root, "fighter_store"))
+
+
 def refreshed_events(spark, root, mode: str = "replace") -> DataFrame:
     """Stored events reloaded from fresh pages: replaced by key, or appended as copies."""
     stored = read_table(spark, root, "card_store")

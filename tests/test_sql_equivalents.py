@@ -31,6 +31,7 @@ CASES = [
     (J.updated_fighter, J.UPDATED_FIGHTER_SQL),
     (J.patched_fighters, J.PATCHED_FIGHTERS_SQL),
     (J.patch_net_changes, J.PATCH_NET_CHANGES_SQL),
+    (J.edge_integrity, J.EDGE_INTEGRITY_SQL),
     (CR.exported_edges, CR.EXPORTED_EDGES_SQL),
 ]
 

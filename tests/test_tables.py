@@ -151,3 +151,29 @@ def test_export_writes_saved_order_with_the_crawl_header(spark, tmp_path):
     expected = [(f, fr, o, r or None) for f, fr, o, r, _ in sorted(rows, key=lambda r: r[4])]
     assert [tuple(r) for r in back] == expected
     assert list(back[0].asDict()) == ["fight", "fighter", "opponent", "result"]
+
+
+def test_edge_integrity_flags_dangling_and_disagreeing_edges(spark):
+    # Made-up edges: a mirrored pair that agrees, one that disagrees, a dangling
+    # opponent, a repeated row, an unknown result and an edge with two mirrors.
+    edges = spark.createDataFrame(
+        [
+            ("f1", "a", "b", "win", 0), ("f1", "b", "a", "loss", 1), ("f1", "b", "a", "loss", 2),
+            ("f2", "a", "c", "draw", 3), ("f2", "c", "a", "win", 4),
+            ("f3", "a", "zz", "nc", 5),
+            ("f4", "b", "c", "odd", 6), ("f4", "c", "b", "odd", 7),
+            ("f5", "a", "b", "win", 8), ("f5", "b", "a", "loss", 9), ("f5", "b", "a", "win", 10),
+        ],
+        "fight string, fighter string, opponent string, result string, line_no bigint",
+    )
+    fighters = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    got = {(r["fight"], r["fighter"], r["result"]): (r["opponent_stored"], r["mirrored"], r["mirror_agrees"])
+           for r in T.edge_integrity(edges, fighters).collect()}
+    assert got[("f1", "a", "win")] == (True, True, True)
+    assert got[("f1", "b", "loss")] == (True, True, True)
+    assert got[("f2", "a", "draw")] == (True, True, False)
+    assert got[("f3", "a", "nc")] == (False, False, None)
+    assert got[("f4", "b", "odd")] == (True, True, False)
+    assert got[("f5", "a", "win")] == (True, True, False)
+    assert got[("f5", "b", "loss")] == (True, True, True)
+    assert len(got) == 10
