@@ -96,3 +96,38 @@ def merge_attributes(left, right, protected=("id",)) -> Column:
         lambda k, v: F.array_contains(keep, k) | ~F.map_contains_key(right_part, k),
     )
     return F.map_concat(left_part, right_part)
+
+
+
+# ----------------------------------------------------------- typed values
+# Stored profile values are text as the site shows them; '--' marks a missing
+# value. Each reader returns NULL for '--' and for anything it cannot read.
+
+
+def whole_number(text) -> Column:
+    """A count such as '12' as a bigint."""
+    return F.trim(_col(text)).try_cast("bigint")
+
+
+def decimal_number(text) -> Column:
+    """A rate such as '3.45' (or '3.0') as a double."""
+    return F.trim(_col(text)).try_cast("double")
+
+
+def leading_number(text, pattern: str) -> Column:
+    """The first group of ``pattern`` matched against the trimmed text, as a bigint."""
+    return F.regexp_extract(F.trim(_col(text)), pattern, 1).try_cast("bigint")
+
+
+def height_inches(text) -> Column:
+    """A height such as "5' 11" (the inch mark is lost when cleaned) in inches."""
+    trimmed = F.trim(_col(text))
+    feet = F.regexp_extract(trimmed, r"^(\d+)' *(\d+)\"?$", 1).try_cast("bigint")
+    inches = F.regexp_extract(trimmed, r"^(\d+)' *(\d+)\"?$", 2).try_cast("bigint")
+    return feet * 12 + inches
+
+
+def month_day_year(text) -> Column:
+    """A date written 'Jan 08, 1990' or 'January 08, 1990'."""
+    trimmed = F.trim(_col(text))
+    return F.coalesce(F.try_to_date(trimmed, "MMM dd, yyyy"), F.try_to_date(trimmed, "MMMM dd, yyyy"))

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.functions.text import clean_text, label_to_key, recode_method
+from ringside.functions.text import (
+    clean_text, decimal_number, height_inches, label_to_key, leading_number, month_day_year, recode_method,
+    whole_number,
+)
 from ringside.operators import captures as C
 from ringside.operators import entities as E
 from ringside.operators import extract as X
@@ -640,6 +643,57 @@ def edge_integrity(spark, root) -> DataFrame:
     return T.edge_integrity(read_table(spark, root, "bout_store"), read_table(spark, root, "fighter_store"))
 
 
+TYPED_FIGHTERS_SQL = r"""
+SELECT line_no, id, name,
+    TRY_CAST(trim(win) AS BIGINT) AS win,
+    TRY_CAST(trim(loss) AS BIGINT) AS loss,
+    TRY_CAST(trim(draw) AS BIGINT) AS draw,
+    TRY_CAST(trim(no_contest) AS BIGINT) AS no_contest,
+    TRY_CAST(regexp_extract(trim(height), '^(\d+)'' *(\d+)"?$', 1) AS BIGINT) * 12
+        + TRY_CAST(regexp_extract(trim(height), '^(\d+)'' *(\d+)"?$', 2) AS BIGINT) AS height_in,
+    TRY_CAST(regexp_extract(trim(weight), '^(\d+) *lbs\.?$', 1) AS BIGINT) AS weight_lbs,
+    TRY_CAST(trim(reach) AS DOUBLE) AS reach_in,
+    stance,
+    coalesce(TRY_CAST(try_strptime(trim(dob), '%b %d, %Y') AS DATE),
+             TRY_CAST(try_strptime(trim(dob), '%B %d, %Y') AS DATE)) AS dob,
+    TRY_CAST(trim(slpm) AS DOUBLE) AS slpm,
+    TRY_CAST(regexp_extract(trim(str_acc), '^(\d+)%$', 1) AS BIGINT) AS str_acc_pct,
+    TRY_CAST(trim(sapm) AS DOUBLE) AS sapm,
+    TRY_CAST(regexp_extract(trim(str_def), '^(\d+)%$', 1) AS BIGINT) AS str_def_pct,
+    TRY_CAST(trim(td_avg) AS DOUBLE) AS td_avg,
+    TRY_CAST(regexp_extract(trim(td_acc), '^(\d+)%$', 1) AS BIGINT) AS td_acc_pct,
+    TRY_CAST(regexp_extract(trim(td_def), '^(\d+)%$', 1) AS BIGINT) AS td_def_pct,
+    TRY_CAST(trim(sub_avg) AS DOUBLE) AS sub_avg
+FROM fighter_store
+"""
+
+
+def typed_fighters(spark, root) -> DataFrame:
+    """Stored fighters with typed values: counts, inches, pounds, rates, percentages and a birth date.
+
+    Each stored row keeps its ``line_no``; '--' and unreadable text become NULL.
+    """
+    f = read_table(spark, root, "fighter_store")
+    percent = r"^(\d+)%$"
+    return f.select(
+        "line_no", "id", "name",
+        *[whole_number(c).alias(c) for c in ("win", "loss", "draw", "no_contest")],
+        height_inches("height").alias("height_in"),
+        leading_number("weight", r"^(\d+) *lbs\.?$").alias("weight_lbs"),
+        decimal_number("reach").alias("reach_in"),
+        "stance",
+        month_day_year("dob").alias("dob"),
+        decimal_number("slpm").alias("slpm"),
+        leading_number("str_acc", percent).alias("str_acc_pct"),
+        decimal_number("sapm").alias("sapm"),
+        leading_number("str_def", percent).alias("str_def_pct"),
+        decimal_number("td_avg").alias("td_avg"),
+        leading_number("td_acc", percent).alias("td_acc_pct"),
+        leading_number("td_def", percent).alias("td_def_pct"),
+        decimal_number("sub_avg").alias("sub_avg"),
+    )
+
+
 def refreshed_events(spark, root, mode: str = "replace") -> DataFrame:
     """Stored events reloaded from fresh pages: replaced by key, or appended as copies."""
     stored = read_table(spark, root, "card_store")

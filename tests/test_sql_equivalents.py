@@ -32,6 +32,7 @@ CASES = [
     (J.patched_fighters, J.PATCHED_FIGHTERS_SQL),
     (J.patch_net_changes, J.PATCH_NET_CHANGES_SQL),
     (J.edge_integrity, J.EDGE_INTEGRITY_SQL),
+    (J.typed_fighters, J.TYPED_FIGHTERS_SQL),
     (CR.exported_edges, CR.EXPORTED_EDGES_SQL),
 ]
 

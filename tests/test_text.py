@@ -84,3 +84,25 @@ def test_strip_label_is_literal_then_cleaned(spark):
     assert got == ["Oslo", "Location x: here", "no label", "a.b"]
     dotted = spark.createDataFrame([("a.b x",)], "t string").select(strip_label("t", "a.b")).first()[0]
     assert dotted == "x"
+
+
+def test_typed_values(spark):
+    from ringside.functions.text import decimal_number, height_inches, leading_number, month_day_year, whole_number
+
+    rows = [("6", "5' 11", "155 lbs.", "3.0", "47%", "Jan 08, 1990"),
+            ("--", '6\' 0"', "--", "3.45", "--", "September 01, 1985"),
+            (" 12 ", "5'11", "205 lbs", "x", "100%", "Sep 31, 1985"),
+            (None, "tall", None, None, "4.5%", None)]
+    df = spark.createDataFrame(rows, "n string, h string, w string, r string, p string, d string")
+    got = df.select(
+        whole_number("n"), height_inches("h"), leading_number("w", r"^(\d+) *lbs\.?$"),
+        decimal_number("r"), leading_number("p", r"^(\d+)%$"), month_day_year("d"),
+    ).collect()
+    import datetime as dt
+
+    assert [tuple(r) for r in got] == [
+        (6, 71, 155, 3.0, 47, dt.date(1990, 1, 8)),
+        (None, 72, None, 3.45, None, dt.date(1985, 9, 1)),
+        (12, 71, 205, None, 100, None),
+        (None, None, None, None, None, None),
+    ]
