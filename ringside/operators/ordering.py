@@ -7,8 +7,8 @@ group would pull a very large group into one task. Instead rows are sorted
 with range partitioning, which splits even a single hot group across tasks;
 each task numbers its rows locally and adds the count of rows in earlier
 partitions. That offset table has one row per partition, so broadcasting it
-is always safe. The numbered rows are checkpointed, so the counts and the
-rows come from one and the same sort.
+is always safe. The numbered rows are saved once, so the counts and the rows
+come from one and the same sort.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringside.sources.tables import work_root
+from ringside.sources.tables import fresh_folder
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -26,15 +26,18 @@ def _sorted_with_ids(df: DataFrame, order: list) -> DataFrame:
 
     The ids depend on how the sort split the rows, and a second evaluation may
     split them differently (range bounds are sampled, adaptive execution may
-    merge partitions). So the numbered rows are checkpointed once, and every
-    later use reads that same copy.
+    merge partitions). So the numbered rows are written once to a new folder
+    under the work root (computed once, where an eager checkpoint computes
+    them twice) and every later use reads that same copy.
     """
-    work_root(df.sparkSession)
+    spark = df.sparkSession
     ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
-    return ids.checkpoint(eager=True)
+    path = fresh_folder(spark, "numbered")
+    ids.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _partition_offsets(ids: DataFrame) -> DataFrame:
