@@ -40,17 +40,19 @@ class CapturedPages:
     def __init__(self, pages: DataFrame):
         self.pages = pages
 
+    def _summary(self, kind: str, urls: DataFrame | None) -> DataFrame:
+        # Statuses and records are read from this same aggregation, so Spark
+        # reuses its exchange instead of scanning the pages twice.
+        return capture_summary(_only(self.pages.filter(F.col("kind") == kind), urls))
+
     def statuses(self, kind: str, urls: DataFrame | None = None) -> DataFrame:
         """``url, n_captures, good`` of each captured URL of ``kind``."""
-        captures = _only(self.pages.filter(F.col("kind") == kind), urls)
-        return captures.groupBy("url").agg(
-            F.count(F.lit(1)).alias("n_captures"), F.max(is_good()).alias("good")
-        )
+        return self._summary(kind, urls).select("url", "n_captures", F.col("best").isNotNull().alias("good"))
 
     def latest(self, kind: str, picks: tuple, urls: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
         """``url``, ``keep`` (of ``page_id, fetched_at``), the picks and ``parse_error``
         of the latest good capture of each URL of ``kind`` (of ``urls`` if given)."""
-        summary = capture_summary(_only(self.pages.filter(F.col("kind") == kind), urls))
+        summary = self._summary(kind, urls)
         best = summary.filter(F.col("best").isNotNull()).select(
             "url", *[F.col(f"best.{c}").alias(c) for c in keep], F.col("best.html").alias("html")
         )
