@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
 
-# Pieces that a worker remembers; beyond that it starts afresh.
-REMEMBERED_PIECES = 400_000
+# Pieces after which a worker forgets those that it met in none of the last so many.
+REMEMBERED_PIECES = 500_000
 END_ID = 2
 _ENCODERS: dict[int, "TextEncoder"] = {}
 _ODD_SPACES = re.compile(r" \s")
-_NEXT_WORD = re.compile(r"(?= \S)")
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 class TextEncoder:
@@ -32,28 +33,44 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         # Byte-level pieces keep the space before them; otherwise white space only separates.
         self.keeps_space = self.tokenizer.normalizer is None
+        # Ids of pieces as they stand after a space.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
+        """Parts of the text, each but the first without the space that it follows."""
         if not self.keeps_space:
             return text.replace("\n", " ").split(" ")
         if _ODD_SPACES.search(text) or text.endswith(" "):
-            return _NEXT_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+            return _SPACE_BEFORE_WORD.split(text)
+        return text.split(" ")
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> list[np.ndarray]:
         """Ids of each text, then ``end_id``; a missing text is an empty one."""
-        split = [self.pieces(text or "") for text in texts]
         if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+            self.known, self.older = {}, self.known
+        split = [self.pieces(text or "") for text in texts]
+        firsts = self._ids([own[0] for own in split])
+        flat = list(chain.from_iterable(split))
+        ids = list(map(self.known.get, flat))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        met = {flat[i] for i in missing}
+        self.known.update((piece, self.older[piece]) for piece in met.intersection(self.older))
+        new = list(met.difference(self.known))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        end = np.array([end_id], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)) + end, "<u4") for own in split]
+            self.known.update(zip(part, self._ids([" " + piece for piece in part]), strict=True))
+        for i in missing:
+            ids[i] = self.known[flat[i]]
+        end, result, start = np.array([end_id], "<u4").tobytes(), [], 0
+        for first, own in zip(firsts, split, strict=True):
+            ids[start] = first
+            result.append(np.frombuffer(b"".join(ids[start : start + len(own)]) + end, "<u4"))
+            start += len(own)
+        return result
 
 
 def encoder(spec: str) -> TextEncoder:

@@ -34,9 +34,9 @@ MANIFEST = "file string, records long, bytes long, sha256 string"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, revisit: bool, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool, date: str) -> bytes:
     """One record as it stands in an archive; a revisit keeps the HTTP headers and leaves out the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     lines = [
         "WARC/1.1",
@@ -64,18 +64,18 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
     id come first and yield to any page with one.
     """
     payload = whole_text(F.col("html").cast("string"))
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"), F.octet_length(payload).cast("long").alias("size"), F.sha2(payload.cast("binary"), 256).alias("digest"))
-    firsts = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    marked = rows.join(firsts, "digest", "left")
-    # Only what is written in full travels on with its payload.
-    full = F.col("copies").isNull() | F.col("page_id").eqNullSafe(F.col("refers_to"))
-    records = marked.withColumn("payload", F.when(full, F.col("payload")).cast("binary"))
+    rows = pages.select(F.col("page_id").cast("long"), F.sha2(payload.cast("binary"), 256).alias("digest"), F.col("url").cast("string"), payload.cast("binary").alias("payload"))
+    slim = rows.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", "digest")
+    firsts = slim.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    # A note about each repeated payload sorts right before its pages, so payloads are moved only once.
+    notes = slim.join(firsts, "digest").select("page_id", "digest", "refers_to").distinct()
+    records = rows.withColumn("note", F.lit(False)).unionByName(notes.withColumn("note", F.lit(True)), allowMissingColumns=True)
     names = [name for name, _ in (x.rsplit(" ", 1) for x in MANIFEST.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
-        task, made, last, files = TaskContext.get().partitionId(), 0, None, ExitStack()
+        task, made, noted, refers_to, full, files = TaskContext.get().partitionId(), 0, None, None, False, ExitStack()
         out, name, count, size, sha = None, "", 0, 0, hashlib.sha256()
 
         def closed() -> pa.RecordBatch:
@@ -85,10 +85,13 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
         with files:
             for row in (row for batch in batches for small in _slices(batch) for row in small.to_pylist()):
                 key = (row["page_id"], row["digest"])
-                revisit = row["payload"] is None or row["copies"] is not None and key == last
-                last = key
-                raw = record(row["page_id"], row["url"], row["payload"] or b"", row["size"], row["digest"], row["refers_to"], revisit, date)
-                member = gzip.compress(raw, mtime=0)
+                if row["note"]:
+                    noted, refers_to, full = key, row["refers_to"], row["page_id"] == row["refers_to"]
+                    continue
+                revisit = key == noted and not full
+                full = False
+                raw = record(row["page_id"], row["url"], row["payload"], row["digest"], refers_to, revisit, date)
+                member = gzip.compress(raw, 6, mtime=0)
                 if out and size + len(member) > file_bytes:
                     yield closed()
                     out = None
@@ -101,7 +104,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
             if out:
                 yield closed()
 
-    ordered = records.repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest")
+    ordered = records.repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest", F.desc("note"))
     return saved(ordered.mapInArrow(run, MANIFEST), "archive-manifest")
 
 
