@@ -139,8 +139,8 @@ def without_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[Sec
     until = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get(cut, i - 1)["end"])
     piece = lambda x, i: F.when((i == 0) | (x["start"] > until(i)), F.concat(F.substring(text, (until(i) + 1).cast("int"), (x["start"] - until(i)).cast("int")), F.lit(MASK))).otherwise("")
     masked = F.concat(F.array_join(F.transform(cut, piece), ""), F.substring(text, (F.element_at(cut, -1)["end"] + 1).cast("int"), F.length(text)))
-    found = docs.withColumn("__blob", blob_of(text)).join(cuts.withColumnRenamed("blob", "__blob"), "__blob", "left")
-    clean = {"text": F.when(cut.isNull(), text).otherwise(masked)}
+    found = docs.withColumn("__blob", blob_of(text)).join(cuts.withColumnRenamed("blob", "__blob"), "__blob", "left").withColumn("__masked", masked)
+    clean = {"text": F.when(cut.isNull(), text).otherwise(F.col("__masked"))}
     if "n_chars" in docs.columns:
-        clean["n_chars"] = F.when(cut.isNull(), F.col("n_chars")).otherwise(F.length(masked).cast(docs.schema["n_chars"].dataType))
+        clean["n_chars"] = F.when(cut.isNull(), F.col("n_chars")).otherwise(F.length("__masked").cast(docs.schema["n_chars"].dataType))
     return found.withColumns(clean).select(*docs.columns)
