@@ -114,6 +114,10 @@ class _Builder(HTMLParser):
             doc.end_chunk[node] = end
             doc.last[node] = last
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...]>`` sections as browsers do, whatever their name."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data):
         if self.doc.tag[self.stack[-1]] not in RAW_TEXT_TAGS:
             self.doc.chunks.append(data)
@@ -318,12 +322,11 @@ def extract_batches(batches, html_column, keep, picks, schema):
     compiled = tuple(p.compiled() for p in picks)
     pick_types = [schema.field(p.name).type for p in picks]
     for batch in batches:
-        bodies = batch.column(html_column).to_pylist()
         values = {p.name: [] for p in picks}
         errors = []
-        for body in bodies:
+        for body in batch.column(html_column):
             try:
-                got = extract(body, compiled)
+                got = extract(body.as_py(), compiled)
                 error = None
             except Exception as exc:
                 got = {p.name: (None if p.first else []) for p in picks}

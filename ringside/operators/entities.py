@@ -107,12 +107,14 @@ def _only_if_ok(error: Column, value: Column) -> Column:
 def _listing_pages(parsed: DataFrame) -> DataFrame:
     ids = F.transform("links", lambda link: id_from_url(link[ "attr_href"]))
     bad = F.exists("links", lambda link: id_from_url(link["attr_href"]).isNull())
+    # A page that could not be read has failed; it is not an empty one.
+    error = F.when(F.col("parse_error").isNotNull(), "unreadable page").when(bad, "bad link")
     return parsed.select(
         "url",
         F.regexp_extract("url", r"[?&]page=(\d+)", 1).alias("page_text"),
         F.regexp_extract("url", r"[?&]char=([^&#]*)", 1).alias("letter"),
-        F.when(bad, F.array().cast("array<string>")).otherwise(ids).alias("ids"),
-        F.when(bad, F.lit("bad link")).alias("error"),
+        F.when(error.isNotNull(), F.array().cast("array<string>")).otherwise(ids).alias("ids"),
+        error.alias("error"),
     ).withColumn("page", F.expr("try_cast(page_text as bigint)")).drop("page_text")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,12 +73,17 @@ def parse_pages(pages: DataFrame, picks: tuple, keep: tuple = ("url",), html: st
 
 
 def matches(pages: DataFrame, selector: str, attrs: tuple = (), text: bool = True, keep=("url",)) -> DataFrame:
-    """Every match of ``selector`` per page, as ``(keep..., pos, element)`` rows.
+    """Every match of ``selector`` per page, as ``(keep..., parse_error, pos, element)`` rows.
 
     Pages with no match keep one row with ``pos`` and ``element`` NULL.
     """
     parsed = parse_pages(pages, (Pick("found", selector, text=text, attrs=tuple(attrs)),), keep=keep)
-    return parsed.select(*keep, F.posexplode_outer("found").alias("pos", "element"))
+    return parsed.select(*keep, "parse_error", F.posexplode_outer("found").alias("pos", "element"))
+
+
+def unreadable() -> Column:
+    """The error of a page that the reader could not handle, which says nothing about its matches."""
+    return F.when(F.col("parse_error").isNotNull(), "unreadable page")
 
 
 def extract_all(pages: DataFrame, selector: str) -> DataFrame:
@@ -88,7 +93,7 @@ def extract_all(pages: DataFrame, selector: str) -> DataFrame:
         "url",
         F.col("pos").cast("bigint").alias("pos"),
         F.col("element.text").alias("text"),
-        F.when(F.col("pos").isNull(), F.lit("no match")).alias("error"),
+        F.coalesce(unreadable(), F.when(F.col("pos").isNull(), "no match")).alias("error"),
     )
 
 
@@ -98,7 +103,7 @@ def extract_first(pages: DataFrame, selector: str) -> DataFrame:
     return parsed.select(
         "url",
         F.col("first.text").alias("text"),
-        F.when(F.col("first").isNull(), F.lit("no match")).alias("error"),
+        F.coalesce(unreadable(), F.when(F.col("first").isNull(), "no match")).alias("error"),
     )
 
 
@@ -121,7 +126,7 @@ def extract_text(pages: DataFrame, selector: str) -> DataFrame:
     """``url, text, error``: the first match's text; '' is an error, white space is not."""
     parsed = parse_pages(pages, (Pick("first", selector, first=True),))
     raw = F.col("first.text")
-    error = F.when(F.col("first").isNull(), F.lit("no match")).when(raw == "", F.lit("empty"))
+    error = F.coalesce(unreadable(), F.when(F.col("first").isNull(), "no match").when(raw == "", "empty"))
     return parsed.select("url", F.when(error.isNull(), raw).alias("text"), error.alias("error"))
 
 
@@ -129,12 +134,3 @@ def nonempty_text(element: Column) -> Column:
     """The text of a matched element, NULL when the match is missing or its text is ''."""
     text = element.getField("text")
     return F.when(text != "", text)
-
-
-def get_or_null(array: Column, index: int) -> Column:
-    """``array[index]`` (0-based), NULL when out of range."""
-    return F.get(array, F.lit(index))
-
-
-def active_session() -> SparkSession:
-    return SparkSession.active()

@@ -115,7 +115,9 @@ PAGE_BLOCK = 4096
 
 
 def page_rank(listing: DataFrame) -> DataFrame:
-    """Add ``_rank``, the 0-based position of each page among its listing's pages, and ``_block``.
+    """Add ``_rank``, the 0-based position of each page number among its listing's, and ``_block``.
+
+    Two URLs of one page number share a rank.
 
     Pages are grouped into blocks of ``PAGE_BLOCK`` consecutive page numbers:
     a window numbers the pages of one block (at most ``PAGE_BLOCK`` rows), and
@@ -125,10 +127,10 @@ def page_rank(listing: DataFrame) -> DataFrame:
     nothing needs to be saved first.
     """
     blocked = listing.withColumn("_block", F.floor(F.col("page") / F.lit(PAGE_BLOCK)).cast("bigint"))
-    counts = blocked.groupBy("listing", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    counts = blocked.groupBy("listing", "_block").agg(F.count_distinct("page").alias("_n"))
     earlier = Window.partitionBy("listing").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("listing", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("listing", "_block").orderBy("page")) - 1
+    local = F.dense_rank().over(Window.partitionBy("listing", "_block").orderBy("page")) - 1
     ranked = blocked.withColumn("_local", local).join(offsets, ["listing", "_block"])
     return ranked.withColumn("_rank", (F.col("_off") + F.col("_local")).cast("bigint")).drop("_local", "_off")
 

@@ -258,11 +258,11 @@ def listing_page_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per visited event-listing page: ids listed, ids new, and new ids that load."""
     pages = read_pages(spark, root)
     stored = read_table(spark, root, "card_store")
-    kept = save(I.visited(I.event_listing_rows(pages)).select("page", "url", "ids"), spark, "visited-event-pages")
-    listed = I.listed_ids(kept, "page")
+    kept = save(I.visited(I.event_listing_rows(pages)), spark, "visited-event-pages")
+    listed = I.listed_ids(kept.select("page", "ids"), "page")
     keys = stored.select(F.col("id").alias("_sid")).distinct()
     flagged = listed.join(keys, listed["id"] == keys["_sid"], "left").withColumn("new", F.col("_sid").isNull())
-    checked = I.new_events(pages, stored, _kinds(spark, root), "skip").checked
+    checked = I.new_events(pages, stored, _kinds(spark, root), "skip", listings=kept).checked
     loaded = checked.filter(F.col("reason").isNull()).select("id", F.lit(True).alias("loads"))
     marked = flagged.join(loaded, "id", "left")
     per_page = marked.groupBy("page").agg(
@@ -280,19 +280,16 @@ def listing_page_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checked_fight_pages(spark: SparkSession, root: str, mode: str = "reject") -> DataFrame:
-    """Fight pages split into good and rejected ones, or a failed job on the first bad page.
+    """Fight pages split into good and rejected ones, or a failed job if any page is bad.
 
     In 'reject' mode the rejected pages and their reasons are also written to
     their own folder. Only the bad page itself is rejected.
     """
-    details = E.fight_details(read_pages(spark, root))
-    if mode == "fail":
-        message = F.concat(F.lit("bad fight page "), F.col("id"), F.lit(": "), F.col("error"))
-        failing = F.when(F.col("error").isNotNull(), F.raise_error(message)).cast("string")
-        return details.select("id", F.lit("good").alias("outcome"), failing.alias("reason"))
-    if mode != "reject":
+    if mode not in ("reject", "fail"):
         raise ValueError(f"unknown error mode {mode!r}")
-    checked = save(details, spark, "fight-details")
+    checked = save(E.fight_details(read_pages(spark, root)), spark, "fight-details")
+    if mode == "fail" and (bad := checked.filter(F.col("error").isNotNull()).first()):
+        raise RuntimeError(f"bad fight page {bad['id']}: {bad['error']}")
     save(checked.filter(F.col("error").isNotNull()).select("id", F.col("error").alias("reason")), spark, "rejected-fight-pages")
     return checked.select(
         "id",

@@ -96,10 +96,8 @@ def event_listing_rows(pages: DataFrame) -> DataFrame:
 
 
 def fighter_listing_rows(pages: DataFrame) -> DataFrame:
-    """Fighter-listing pages of letters a-z as ``listing, letter, page, url, ids, error, n_ids, failed``."""
-    listed = E.fighter_listing_pages(pages).filter(
-        F.col("page").isNotNull() & F.col("letter").isin(list(LETTERS))
-    )
+    """Fighter-listing pages as ``listing, letter, page, url, ids, error, n_ids, failed``."""
+    listed = E.fighter_listing_pages(pages).filter(F.col("page").isNotNull())
     return listed.select(
         F.col("letter").alias("listing"), "letter", "page", "url", "ids", "error",
         F.size("ids").cast("bigint").alias("n_ids"), F.col("error").isNotNull().alias("failed"),
@@ -175,15 +173,16 @@ def event_records(pages) -> DataFrame:
     return E.event_records_from(E.parse_event_pages(pages))
 
 
-def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None) -> StageResult:
+def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None, listings: DataFrame | None = None) -> StageResult:
     """Events listed on visited pages that are not stored yet and whose page passes.
 
     A page passes when title, date and location are present and its card is
     not empty. A repeated listing entry gives one row. ``event_recs``, records
-    of already parsed event pages, saves parsing the candidates again.
+    of already parsed event pages, saves parsing the candidates again, and
+    ``listings``, the visited listing pages, parsing those.
     """
     pages = as_source(pages)
-    listed = listed_ids(visited(event_listing_rows(pages)), "url")
+    listed = listed_ids(visited(event_listing_rows(pages)) if listings is None else listings, "url")
     wanted = candidates(listed, card_store, known, ["url"])
     if event_recs is None:
         fetched = fetch(wanted, pages, page_kinds, E.EVENT)
@@ -234,7 +233,8 @@ def fighter_records(pages) -> DataFrame:
 
 def listed_fighters(pages: DataFrame) -> DataFrame:
     """``letter, page, url, pos, id`` on the visited fighter-listing pages, letters a-z."""
-    return listed_ids(visited(fighter_listing_rows(pages)), "letter", "page", "url")
+    listings = fighter_listing_rows(pages).filter(F.col("letter").isin(list(LETTERS)))
+    return listed_ids(visited(listings), "letter", "page", "url")
 
 
 def new_fighters(pages, fighter_store, page_kinds, known: str = "skip") -> StageResult:

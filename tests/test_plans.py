@@ -53,5 +53,5 @@ def test_each_page_kind_is_parsed_once(spark, root):
     # reads; the plan itself holds one Python stage: the fighter pages.
     for plan in (plan_of(result.rows), plan_of(result.checked)):
         assert plan.count("MapInArrow") == 1
-        assert "listing-pages" in plan
+    assert any("listing-pages" in path for path in result.checked.inputFiles())
     assert plan_of(I.stance_summary(I.all_fighter_records(pages))).count("MapInArrow") == 1
