@@ -115,7 +115,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
 
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = shards.withColumn("before", before)  # a row per shard, so one task numbers them all
-    return placed.repartition("shard").mapInArrow(run, "doc_id long, start long, ids binary")
+    return placed.repartition(max(1, shards.count())).mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def token_file_round_trip(docs: DataFrame, spec: str) -> DataFrame:

@@ -87,7 +87,7 @@ def tokenizer_spec(path: str) -> str:
         return file.read()
 
 
-def text_blocks(texts, size: int = 4 << 20):
+def text_blocks(texts, size: int = 2 << 20):
     """Slices of a column of texts with at most ``size`` characters each, or one text."""
     start = total = 0
     for i, length in enumerate(texts):

@@ -156,7 +156,7 @@ def read_archive(manifest: DataFrame, folder: str, payloads: bool = True) -> Dat
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    return manifest.select("file").repartition("file").mapInArrow(run, RECORDS)
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(run, RECORDS)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
