@@ -8,10 +8,7 @@ holds test items. Tokenizer files are looked for in the folder TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from zlib import crc32
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +40,7 @@ def tokenizer_file(name: str) -> str:
 
 def with_digests(rows: DataFrame) -> DataFrame:
     """``rows`` with the crc32 of ``ids`` (32-bit little-endian numbers) and their number, in place of ``ids``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.as_py() for x in batch["ids"]]
-            sums = [pa.array(map(crc32, ids), pa.int64()), pa.array((len(x) // 4 for x in ids), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *sums], [*kept, "ids_crc32", "n_tokens"])
-
-    kept = [name for name in rows.columns if name != "ids"]
-    schema = rows.drop("ids").schema.add("ids_crc32", "long").add("n_tokens", "long")
-    return rows.mapInArrow(run, schema)
+    return rows.withColumns({"ids_crc32": F.crc32("ids"), "n_tokens": (F.octet_length("ids") / 4).cast("long")}).drop("ids")
 
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
