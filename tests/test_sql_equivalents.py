@@ -10,6 +10,7 @@ import pytest
 
 from ringside.plans import crawl as CR
 from ringside.plans import jobs as J
+from ringside.plans import results as RS
 
 CASES = [
     (J.latest_captures, J.LATEST_CAPTURES_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (J.edge_integrity, J.EDGE_INTEGRITY_SQL),
     (J.typed_fighters, J.TYPED_FIGHTERS_SQL),
     (CR.exported_edges, CR.EXPORTED_EDGES_SQL),
+    (RS.prefight_records, RS.PREFIGHT_RECORDS_SQL),
 ]
 
 
