@@ -7,15 +7,19 @@ tables are published as header CSV only after all stages succeeded.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ringside.operators import entities as E
 from ringside.operators.ordering import number_rows
-from ringside.operators.tables import replace_by_key
+from ringside.operators.tables import first_per_key, replace_by_key
 from ringside.plans import ingest as I
 from ringside.sources.csv import read_csv, write_csv
-from ringside.sources.tables import fresh_folder, read_pages, read_table
+from ringside.sources.tables import fresh_folder, path_exists, read_pages, read_table, scan_or_empty
 
 # Column names of the published CSV tables, in order, as the crawl has always written them.
 CSV_HEADERS = {
@@ -34,6 +38,7 @@ TABLE_COLUMNS = {
     "fighter_fights": E.EDGE_COLUMNS,
 }
 STORE_OF = {"events": "card_store", "fights": "fight_store", "fighters": "fighter_store", "fighter_fights": "bout_store"}
+REPORT = "run_report"
 NEW_ROW_ORDER = {"events": ("id",), "fights": ("event", "id"), "fighters": ("id",), "fighter_fights": ("fighter", "fight", "opponent")}
 
 
@@ -126,70 +131,175 @@ def fights_per_event(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- whole run
 
 
-def run_ingest(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    stages=("events", "fights", "fighters"),
-    known: str = "skip",
-    on_error: str = "reject",
-) -> DataFrame:
-    """Run the chosen stages and publish the four tables as header CSV under ``out``.
+@dataclass
+class Run:
+    """What one run makes of the stored tables, before anything is published.
 
-    Each stage's new rows and rejects are staged as Parquet as soon as the
-    stage ends; the final tables are written once, after every stage
-    succeeded. With ``on_error='fail'`` any rejected page fails the run before
-    anything is published. Edges are saved with the fighters whatever other
-    stages run. Returns ``table_name, stored, added, rejected, total``.
+    ``tables`` are the finished tables in ``line_no`` order; ``new`` holds the
+    rows each gained and ``rejected`` the number of rejected pages per stage.
     """
-    pages = read_pages(spark, root)
-    kinds = _kinds(spark, root)
-    stores = _stores(spark, root)
+
+    stored: dict
+    tables: dict
+    new: dict
+    rejected: dict
+
+
+def published_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The rows of a published table as text, under the stored tables' column names.
+
+    A table that was never published is empty. A folder whose run broke off
+    before its report was written is an error, not a table.
+    """
+    if path_exists(spark, folder) and not path_exists(spark, f"{folder}/{REPORT}/_SUCCESS"):
+        raise RuntimeError(f"{folder} was not completely published")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_HEADERS[name]])
+    return scan_or_empty(spark, f"{folder}/{name}", schema, fmt="csv").toDF(*TABLE_COLUMNS[name])
+
+
+def published_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A published table with ``line_no``, its rows' places in the files.
+
+    Part files follow each other by name, and each is read by one task from
+    its start, so file name and reading order give the saved order.
+    """
+    rows = published_rows(spark, folder, name)
+    placed = rows.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    return number_rows(placed, ["_file", "_row"], "line_no").drop("_file", "_row")
+
+
+def prepended(stored: DataFrame, new: DataFrame, columns) -> DataFrame:
+    """The stored table with the new rows before it, the last one taken first.
+
+    ``taken`` is the order in which the new rows were taken; each was placed
+    before everything the table then held. ``is_new`` marks them.
+    """
+    taken = new.schema["taken"].dataType
+    old = stored.select(*columns, F.lit(None).cast(taken).alias("taken"), F.col("line_no").alias("_old"), F.lit(False).alias("is_new"))
+    fresh = new.select(*columns, "taken", F.lit(None).cast("bigint").alias("_old"), F.lit(True).alias("is_new"))
+    order = [F.desc("is_new"), F.desc("taken"), F.asc("_old")]
+    return number_rows(fresh.unionByName(old), order, "line_no").drop("taken", "_old")
+
+
+def _replaced(name: str, stored: DataFrame, new: dict) -> DataFrame:
+    """What stays of a stored table when the new rows replace all rows of their ids.
+
+    Edges go with their fighter, also when its fresh history has none; other
+    fighters' edges all stay. Elsewhere the first row of each id stays.
+    """
+    if name == "fighter_fights":
+        return stored.join(new["fighters"].select(F.col("id").alias("fighter")).distinct(), "fighter", "left_anti")
+    return first_per_key(stored).join(new[name].select("id").distinct(), "id", "left_anti")
+
+
+def build_run(
+    spark: SparkSession, pages: DataFrame, kinds: DataFrame, stored: dict,
+    stages=("events", "fights", "fighters"), known: str = "skip", on_error: str = "reject", place: str = "append",
+) -> Run:
+    """Run the chosen stages and build the finished tables (see ``run_ingest``)."""
+    if place not in ("append", "prepend"):
+        raise ValueError(f"unknown place {place!r}")
     stage_dir = fresh_folder(spark, "ingest-stage")
-    staged = {}
-    rejected = {}
+    new, rejected = {}, {}
 
     def stage(name, df):
         path = f"{stage_dir}/{name}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
+    def checked(name, result):
+        result = result.saved(lambda df: stage(f"{name}_checked", df))
+        rejected[name] = stage(f"{name}_rejected", result.rejects).count()
+        return result
+
+    def first_places(listed, *scope):
+        """Where each id is listed first; the URL settles pages of one number."""
+        return listed.groupBy("id").agg(F.min(F.struct(*scope, "pos", "url")).alias("taken"))
+
+    tables = dict(stored)
+
+    def finish(name, rows, places, key):
+        # Only prepending needs to know the order in which rows were taken.
+        new[name] = stage(name, rows if place == "append" else rows.join(places, key))
+        base = _replaced(name, stored[name], new) if known == "replace" else stored[name]
+        if place == "prepend":
+            tables[name] = prepended(base, new[name], TABLE_COLUMNS[name])
+        else:
+            tables[name] = appended(base, new[name], TABLE_COLUMNS[name], NEW_ROW_ORDER[name])
+
     if "events" in stages or "fights" in stages:
         records = stage("event_records", I.event_records(pages))
     if "events" in stages:
-        result = I.new_events(pages, stores["events"], kinds, known, event_recs=records)
-        result = result.saved(lambda df: stage("events_checked", df))
-        staged["events"] = stage("events", result.rows)
-        rejected["events"] = stage("events_rejected", result.rejects)
+        listings = I.visited(I.event_listing_rows(pages))
+        result = checked("events", I.new_events(pages, stored["events"], kinds, known, event_recs=records, listings=listings))
+        finish("events", result.rows, first_places(I.listed_ids(listings, "page", "url"), "page"), "id")
     if "fights" in stages:
-        result = I.new_fights(pages, stores["fights"], kinds, records, known)
-        result = result.saved(lambda df: stage("fights_checked", df))
-        staged["fights"] = stage("fights", result.rows)
-        rejected["fights"] = stage("fights_rejected", result.rejects)
+        result = checked("fights", I.new_fights(pages, stored["fights"], kinds, records, known))
+        order = tables["events"].groupBy(F.col("id").alias("event")).agg(F.min("line_no").alias("at"))
+        cards = I.card_table(records).groupBy("event", F.col("fight").alias("id")).agg(F.min("pos").alias("pos"))
+        # Cards of events that the table lacks come last, by event id.
+        taken = F.struct(F.col("at").isNull().alias("unknown"), "at", F.col("event").alias("card"), "pos")
+        places = cards.join(order, "event", "left").select("event", "id", taken.alias("taken"))
+        finish("fights", result.rows, places, ["event", "id"])
     if "fighters" in stages:
-        result = I.new_fighters(pages, stores["fighters"], kinds, known)
-        result = result.saved(lambda df: stage("fighters_checked", df))
-        staged["fighters"] = stage("fighters", result.rows)
-        staged["fighter_fights"] = stage("fighter_fights", result.edges)
-        rejected["fighters"] = stage("fighters_rejected", result.rejects)
-
-    counts = {name: df.count() for name, df in rejected.items()}
-    if on_error == "fail" and any(counts.values()):
-        bad = ", ".join(f"{n}: {c}" for n, c in counts.items() if c)
+        listed = I.listed_fighters(pages)
+        result = checked("fighters", I.new_fighters(pages, stored["fighters"], kinds, known, listed=listed))
+        finish("fighters", result.rows, first_places(listed, "letter", "page"), "id")
+        order = tables["fighters"].groupBy(F.col("id").alias("fighter")).agg(F.min("line_no").alias("at"))
+        history = E.fighter_history_from(result.good)
+        places = history.join(order, "fighter").select("fighter", "pos", F.struct("at", "pos").alias("taken"))
+        finish("fighter_fights", history, places, ["fighter", "pos"])
+
+    if on_error == "fail" and any(rejected.values()):
+        bad = ", ".join(f"{n}: {c}" for n, c in rejected.items() if c)
         raise RuntimeError(f"rejected pages ({bad}); nothing was published, staged rows are in {stage_dir}")
+    return Run(stored, tables, new, rejected)
 
-    out = out or fresh_folder(spark, "published")
-    for name, new in staged.items():
-        full = appended(stores[name], new, TABLE_COLUMNS[name], NEW_ROW_ORDER[name])
-        write_csv(full.orderBy("line_no").drop("line_no"), f"{out}/{name}", CSV_HEADERS[name])
-    spark.conf.set("ringside.last_published", out)
 
+def publish(spark: SparkSession, run: Run, out: str) -> DataFrame:
+    """Write the finished tables as header CSV under ``out``, then the report that makes them valid."""
     rows = []
-    for name in ("events", "fights", "fighters", "fighter_fights"):
-        stored = stores[name].count()
-        added = staged[name].count() if name in staged else 0
-        rows.append((name, stored, added, counts.get(name, 0), stored + added))
-    return spark.createDataFrame(rows, "table_name string, stored bigint, added bigint, rejected bigint, total bigint")
+    for name, table in run.tables.items():
+        export_table(table, name, f"{out}/{name}")
+        added = run.new[name].count() if name in run.new else 0
+        rows.append((name, run.stored[name].count(), added, run.rejected.get(name, 0), table.count()))
+    report = spark.createDataFrame(rows, "table_name string, stored bigint, added bigint, rejected bigint, total bigint")
+    report.coalesce(1).write.parquet(f"{out}/{REPORT}")
+    return report
+
+
+def run_ingest(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    stages=("events", "fights", "fighters"),
+    known: str = "skip",
+    on_error: str = "reject",
+    place: str = "append",
+    stored: str | None = None,
+    landed_before: str | None = None,
+) -> DataFrame:
+    """Run the chosen stages and publish the four tables as header CSV under ``out``, a new folder.
+
+    ``stored`` is the folder that an earlier run published, or one that does
+    not exist yet; without it the run starts from the tables under ``root``.
+    ``known='replace'`` loads stored ids again and replaces their rows.
+    ``place='prepend'`` puts each new row before everything its table holds.
+    ``landed_before`` leaves out captures that landed at that time or later.
+
+    Each stage's new rows and rejects are staged as Parquet as soon as the
+    stage ends; the final tables are written after every stage succeeded, and
+    their report last: only a folder with a report counts as published. With
+    ``on_error='fail'`` any rejected page fails the run before anything is
+    published. Edges are saved with the fighters whatever other stages run.
+    Returns ``table_name, stored, added, rejected, total``.
+    """
+    pages = read_pages(spark, root)
+    if landed_before is not None:
+        pages = pages.filter(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
+    tables = _stores(spark, root) if stored is None else {n: published_table(spark, stored, n) for n in STORE_OF}
+    run = build_run(spark, pages, _kinds(spark, root), tables, stages, known, on_error, place)
+    return publish(spark, run, out or fresh_folder(spark, "published"))
 
 
 def ingest_all(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +307,81 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return run_ingest(spark, root)
 
 
+def _entities(table: DataFrame, name: str) -> DataFrame:
+    """A table's rows under the id they belong to: their own, or an edge's fighter."""
+    return table.withColumn("_id", F.col("fighter" if name == "fighter_fights" else "id"))
+
+
+def prepend_run(spark: SparkSession, root: str) -> DataFrame:
+    """A whole run that puts new rows first: the place of every row in the four published tables."""
+    run = build_run(spark, read_pages(spark, root), _kinds(spark, root), _stores(spark, root), place="prepend")
+    publish(spark, run, fresh_folder(spark, "published"))
+    owners = {"fights": ("id", F.col("event")), "fighter_fights": ("fight", F.col("fighter"))}
+    parts = []
+    for name, table in run.tables.items():
+        key, owner = owners.get(name, ("id", F.lit(None).cast("string")))
+        parts.append(table.select(
+            F.lit(name).alias("table_name"), F.col("line_no").alias("position"), F.col(key).alias("id"),
+            owner.alias("owner"), "is_new",
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Per id of one table: ``table_name, id, n_rows`` after a run and ``change``.
+
+    'kept' if the id is not in ``refreshed``, 'added' or 'removed' if it had or
+    has no row, else 'same' or 'changed' by its distinct rows, NULL equal to ''.
+    Equal rows of both sides are counted together, so no id's rows are collected.
+    """
+    columns = TABLE_COLUMNS[name]
+
+    def side(table, old: int):
+        values = [F.coalesce(c, F.lit("")).alias(f"_{c}") for c in columns]
+        return _entities(table, name).select(F.col("_id").alias("id"), *values, F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+
+    rows = side(before, 1).unionByName(side(after, 0)).groupBy("id", *[f"_{c}" for c in columns])
+    counts = rows.agg(F.sum("old").alias("old"), F.sum("new").alias("new")).groupBy("id").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("n_rows"),
+        F.max((F.col("old") > 0) != (F.col("new") > 0)).alias("differs"),
+    )
+    keys = refreshed.select("id").distinct().withColumn("fresh", F.lit(True))
+    change = (
+        F.when(F.col("fresh").isNull(), "kept").when(F.col("old") == 0, "added").when(F.col("n_rows") == 0, "removed")
+        .when(F.col("differs"), "changed").otherwise("same")
+    )
+    return counts.join(keys, "id", "left").select(F.lit(name).alias("table_name"), "id", "n_rows", change.alias("change"))
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """A whole run that loads every listed entity again, and what it changed per table and id."""
+    run = build_run(spark, read_pages(spark, root), _kinds(spark, root), _stores(spark, root), known="replace")
+    publish(spark, run, fresh_folder(spark, "published"))
+    refreshed = run.new | {"fighter_fights": run.new["fighters"]}
+    return reduce(DataFrame.unionByName, [
+        table_changes(name, run.stored[name], table, refreshed[name]) for name, table in run.tables.items()
+    ])
+
+
+def successive_runs(spark: SparkSession, root: str, landed_before=("2026-10-15", "2026-12-01", None)) -> DataFrame:
+    """Runs that each start from the tables the one before published, the first from none.
+
+    Run ``n`` sees the captures that landed before the ``n``-th time. Returns
+    per table and id in the last tables its rows and the run that added it.
+    """
+    folder, seen = fresh_folder(spark, "not-yet-published"), []
+    for number, time in enumerate(landed_before, start=1):
+        out = fresh_folder(spark, "published")
+        run_ingest(spark, root, out, stored=folder, landed_before=time)
+        folder = out
+        for name in STORE_OF:
+            counts = _entities(published_rows(spark, folder, name), name).groupBy(F.col("_id").alias("id")).count()
+            seen.append(counts.select(F.lit(name).alias("table_name"), "id", F.lit(number).cast("bigint").alias("run"), "count"))
+    return reduce(DataFrame.unionByName, seen).groupBy("table_name", "id").agg(
+        F.min("run").alias("run"), F.max_by("count", "run").alias("n_rows")
+    )
+
+
 # ------------------------------------------------------------------ export
 
 EXPORTED_EDGES_SQL = """

@@ -237,13 +237,14 @@ def listed_fighters(pages: DataFrame) -> DataFrame:
     return listed_ids(visited(listings), "letter", "page", "url")
 
 
-def new_fighters(pages, fighter_store, page_kinds, known: str = "skip") -> StageResult:
+def new_fighters(pages, fighter_store, page_kinds, known: str = "skip", listed: DataFrame | None = None) -> StageResult:
     """Fighters listed on visited pages that are not stored yet, with their edges.
 
     A fighter whose history one bad row voided is still loaded, with no edges.
+    ``listed``, the ids on visited listing pages, saves finding them again.
     """
     pages = as_source(pages)
-    wanted = candidates(listed_fighters(pages), fighter_store, known, ["url"])
+    wanted = candidates(listed_fighters(pages) if listed is None else listed, fighter_store, known, ["url"])
     fetched = fetch(wanted, pages, page_kinds, E.FIGHTER)
     return StageResult(_with_reason(E.fighter_records_from(fetched, keep=("url", "lookup_error"))), E.FIGHTER)
 

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ringside.sources.csv import READ_OPTIONS
+
 # Names of the tables a crawl root holds, as Parquet files or folders.
 PAGE_TABLE = "site_pages"
 STORED_TABLES = ("card_store", "fight_store", "fighter_store", "bout_store")
@@ -40,11 +42,14 @@ def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     """Open a table that may not exist yet.
 
     A missing path gives an empty table with ``schema``; a path that exists
-    but cannot be read raises, as any other read error does.
+    but cannot be read raises, as any other read error does. CSV is read as
+    the exchange format of ``ringside.sources.csv``; its header must name the
+    columns of ``schema``.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(path)
+    options = READ_OPTIONS | {"enforceSchema": "false"} if fmt == "csv" else {}
+    return spark.read.format(fmt).options(**options).schema(schema).load(path)
 
 
 def work_root(spark: SparkSession) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringside.operators import reshape as R
 from ringside.operators import tables as T
@@ -120,6 +121,12 @@ def test_scan_or_empty(spark, tmp_path):
         scan_or_empty(spark, str(bad), schema).collect()
 
 
+def test_a_csv_table_opens_without_its_header_as_a_row(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_csv(spark.createDataFrame([("0012", "two\nlines")], "id string, title string"), path)
+    assert [tuple(r) for r in scan_or_empty(spark, path, StructType.fromDDL("id string, title string"), fmt="csv").collect()] == [("0012", "two\nlines")]
+
+
 def test_net_changes_keep_the_last_value_per_column(spark):
     patches = spark.createDataFrame(
         [
