@@ -11,8 +11,12 @@ Pages arrive as files in a folder. Each micro-batch:
 3. runs the three ingest stages over that state (no page body is read
    again), against the tables stored before the stream, so a fight page that
    came before its event page is found once the event page arrives;
-4. removes entities that earlier batches already added and writes the rest
-   to ``<out>/added/batch=<id>``.
+4. saves what the stages found, rejected pages with their reason included,
+   as ``<out>/checked/<table>/batch=<id>``; ``current_tables`` reads the four
+   tables from it;
+5. compares the entities found with those of earlier batches: new ones go to
+   ``<out>/added/batch=<id>``, and those that no longer hold (a later capture
+   is broken, a listing now ends earlier) to ``<out>/withdrawn/batch=<id>``.
 
 Every folder of a batch is committed once: an attempt is written to a new
 folder under ``<out>/_attempts`` and renamed into place, and a replayed
@@ -24,6 +28,7 @@ expire: nothing is bounded by a watermark.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +41,17 @@ from ringside.sources.tables import path_exists
 ADDED_SCHEMA = "kind string, id string, event string"
 
 
-def _added_in(spark: SparkSession, out: str, before: int) -> DataFrame:
-    path = f"{out}/added"
+def _logged(spark: SparkSession, path: str, before: int, n: int) -> DataFrame:
     if not path_exists(spark, path):
-        return spark.createDataFrame([], ADDED_SCHEMA + ", batch bigint")
-    return spark.read.parquet(path).filter(F.col("batch") < before)
+        return spark.createDataFrame([], ADDED_SCHEMA + ", n int")
+    rows = spark.read.parquet(path).filter(F.col("batch") < before)
+    return rows.select("kind", "id", "event", F.lit(n).alias("n"))
+
+
+def _standing(spark: SparkSession, out: str, before: int) -> DataFrame:
+    """``kind, id, event`` of entities that batches before ``before`` added and did not withdraw."""
+    log = _logged(spark, f"{out}/added", before, 1).unionByName(_logged(spark, f"{out}/withdrawn", before, -1))
+    return log.groupBy("kind", "id", "event").agg(F.sum("n").alias("n")).filter("n > 0").drop("n")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -100,23 +111,63 @@ def merged_latest(previous: DataFrame | None, parsed: DataFrame) -> DataFrame:
     return best.select("url", *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def entities_to_add(pages, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> DataFrame:
-    """``kind, id, event`` of every entity the three stages would add over ``pages``.
+def stage_results(pages, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> dict:
+    """What the three stages find over ``pages``, the page table or a page source.
 
-    ``pages`` is the page table or a page source. ``event_recs``, the parsed
-    latest event pages, can be passed in saved, so the event and fight
-    stages read one copy.
+    ``event_recs``, the parsed latest event pages, can be passed in saved, so
+    the event and fight stages read one copy.
     """
     records = I.event_records(pages) if event_recs is None else event_recs
-    events = I.new_events(pages, stores["card_store"], page_kinds, event_recs=records).rows
-    fights = I.new_fights(pages, stores["fight_store"], page_kinds, records).rows
-    fighters = I.new_fighters(pages, stores["fighter_store"], page_kinds).rows
-    return (
-        events.select(F.lit("event").alias("kind"), "id", F.lit(None).cast("string").alias("event"))
-        .unionByName(fights.select(F.lit("fight").alias("kind"), "id", "event"))
-        .unionByName(fighters.select(F.lit("fighter").alias("kind"), "id", F.lit(None).cast("string").alias("event")))
-        .distinct()
-    )
+    return {
+        "events": I.new_events(pages, stores["card_store"], page_kinds, event_recs=records),
+        "fights": I.new_fights(pages, stores["fight_store"], page_kinds, records),
+        "fighters": I.new_fighters(pages, stores["fighter_store"], page_kinds),
+    }
+
+
+def _entities(results: dict) -> DataFrame:
+    """``kind, id, event`` of the new rows; only fights have an event."""
+    none = F.lit(None).cast("string").alias("event")
+    parts = [
+        result.rows.select(F.lit(result.kind).alias("kind"), "id", F.col("event") if name == "fights" else none)
+        for name, result in results.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def entities_to_add(pages, stores: dict, page_kinds: DataFrame) -> DataFrame:
+    """``kind, id, event`` of every entity the three stages would add over ``pages``."""
+    return _entities(stage_results(pages, stores, page_kinds))
+
+
+def _results_of(spark: SparkSession, out: str, batch_id: int) -> dict:
+    """The stage results that a batch saved."""
+    def saved(name):
+        return spark.read.parquet(f"{out}/{name}/batch={batch_id}")
+
+    kinds = {"events": E.EVENT, "fights": E.FIGHT, "fighters": E.FIGHTER}
+    return {
+        name: I.StageResult(saved(f"checked/{name}"), kind, saved("card-places") if name == "fights" else None)
+        for name, kind in kinds.items()
+    }
+
+
+def current_tables(spark: SparkSession, out: str, stores: dict) -> dict:
+    """The four tables as of the last batch, plus ``rejected``: ``id, reason`` of failed pages.
+
+    Each table holds the rows stored before the stream, then those that the
+    pages seen so far add to it.
+    """
+    last = _state_before(spark, f"{out}/withdrawn", 1 << 62)
+    if last is None:
+        raise ValueError(f"no batch was finished under {out}")
+    results = _results_of(spark, out, int(last.rsplit("=", 1)[1]))
+    new = {
+        "card_store": results["events"].rows, "fight_store": results["fights"].rows,
+        "fighter_store": results["fighters"].rows, "bout_store": results["fighters"].edges,
+    }
+    tables = {name: stores[name].select(*rows.columns).unionByName(rows) for name, rows in new.items()}
+    return tables | {"rejected": reduce(DataFrame.unionByName, [r.rejects for r in results.values()])}
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, stores: dict, page_kinds: DataFrame) -> None:
@@ -139,15 +190,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     seen = ParsedCaptures(status, latest)
     records_path = f"{out}/event-records/batch={batch_id}"
     _write_once(I.event_records(seen), spark, records_path, out)
-    candidates = entities_to_add(seen, stores, page_kinds, spark.read.parquet(records_path))
-    earlier = _added_in(spark, out, batch_id).select("kind", "id", "event")
-    same = (
-        (F.col("c.kind") == F.col("e.kind"))
-        & (F.col("c.id") == F.col("e.id"))
-        & F.col("c.event").eqNullSafe(F.col("e.event"))
-    )
-    fresh = candidates.alias("c").join(earlier.alias("e"), same, "left_anti")
-    _write_once(fresh, spark, f"{out}/added/batch={batch_id}", out)
+    for name, result in stage_results(seen, stores, page_kinds, spark.read.parquet(records_path)).items():
+        _write_once(result.checked, spark, f"{out}/checked/{name}/batch={batch_id}", out)
+        if result.slots is not None:
+            _write_once(result.slots, spark, f"{out}/card-places/batch={batch_id}", out)
+
+    found = _entities(_results_of(spark, out, batch_id)).withColumn("side", F.lit(1))
+    earlier = _standing(spark, out, batch_id).withColumn("side", F.lit(-1))
+    # An entity on both sides adds up to 0: it stands as before.
+    changes = found.unionByName(earlier).groupBy("kind", "id", "event").agg(F.sum("side").alias("side"))
+    for name, side in (("added", 1), ("withdrawn", -1)):
+        _write_once(changes.filter(F.col("side") == side).drop("side"), spark, f"{out}/{name}/batch={batch_id}", out)
 
 
 def run_incremental(
@@ -161,7 +214,7 @@ def run_incremental(
 ) -> DataFrame:
     """Stream the page files under ``drops`` through ``process_batch`` until none are left.
 
-    Returns ``kind, id, event`` of every entity added over the whole stream.
+    Returns ``kind, id, event`` of every entity that the stream added and that still holds.
     """
     schema = spark.read.parquet(drops).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(drops)
@@ -172,4 +225,4 @@ def run_incremental(
         .start()
     )
     query.awaitTermination()
-    return _added_in(spark, out, 1 << 62).select("kind", "id", "event")
+    return _standing(spark, out, 1 << 62)

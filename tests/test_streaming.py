@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from sitepages import fighter_listing_page, fighter_listing_url, fighter_page, fighter_url, pages_frame
 
+from ringside.operators import entities as E
 from ringside.sources.tables import read_pages, read_table
 from ringside.streaming import incremental as S
 
@@ -69,6 +71,34 @@ def test_state_holds_one_row_per_url_whatever_the_order(spark, data_dir, tmp_pat
     assert got == sorted(tuple(r) for r in S.entities_to_add(pages, stores, kinds).collect())
 
 
+def test_later_pages_withdraw_what_no_longer_holds(spark, tmp_path):
+    def profile(name):
+        return fighter_page(name, "Record: 1-0-0", [("Height:", "6' 0\"")], [("f1", "win", "zz")])
+
+    first = [(fighter_listing_url("a", n), "fighter_listing", 200, fighter_listing_page([f"a{n}"])) for n in (1, 2, 3)]
+    first += [(fighter_url(f"a{n}"), "fighter", 200, profile(f"Ann {n}")) for n in (1, 2, 3)]
+    later = [
+        (fighter_url("a1"), "fighter", 200, "<p>broken</p>", 50),
+        (fighter_listing_url("a", 3), "fighter_listing", 200, fighter_listing_page([]), 51),
+    ]
+    kinds = [(k, f"{k}-details/{{id}}", "http://stats.example/") for k in ("event", "fight", "fighter")]
+    kinds = spark.createDataFrame(kinds, "kind string, path string, base_url string")
+    columns = dict(zip(STORES, (E.EVENT_COLUMNS, E.FIGHT_COLUMNS, E.FIGHTER_COLUMNS, E.EDGE_COLUMNS)))
+    stores = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in cs)) for name, cs in columns.items()}
+    out = str(tmp_path / "out")
+    for number, captures in enumerate((first, later)):
+        S.process_batch(spark, pages_frame(spark, captures), number, out, stores, kinds)
+    assert {r["id"] for r in spark.read.parquet(f"{out}/added").collect()} == {"a1", "a2", "a3"}
+    assert [r["id"] for r in S._standing(spark, out, 2).collect()] == ["a2"]
+    whole = S.entities_to_add(pages_frame(spark, first + later), stores, kinds)
+    assert [r["id"] for r in whole.collect()] == ["a2"]
+
+    tables = S.current_tables(spark, out, stores)
+    assert [r["name"] for r in tables["fighter_store"].collect()] == ["Ann 2"]
+    assert [tuple(r) for r in tables["bout_store"].collect()] == [("f1", "a2", "zz", "win")]
+    assert [tuple(r) for r in tables["rejected"].collect()] == [("a1", "no name")]
+
+
 def test_a_left_over_folder_is_kept_and_stops_the_batch(spark, tmp_path):
     out = str(tmp_path / "out")
     left = tmp_path / "out" / "added" / "batch=0"
