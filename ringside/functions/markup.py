@@ -311,6 +311,10 @@ def extract(html: str, picks: tuple) -> dict:
     return {pick.name: _pull(doc, pick, 0) for pick in picks}
 
 
+# Pages whose parsed values a task holds at once.
+BATCH_PAGES = 256
+
+
 def extract_batches(batches, html_column, keep, picks, schema):
     """``mapInArrow`` body: parse each page of each Arrow batch once.
 
@@ -320,8 +324,9 @@ def extract_batches(batches, html_column, keep, picks, schema):
     import pyarrow as pa
 
     compiled = tuple(p.compiled() for p in picks)
+    small = (batch.slice(start, BATCH_PAGES) for batch in batches for start in range(0, batch.num_rows, BATCH_PAGES))
     pick_types = [schema.field(p.name).type for p in picks]
-    for batch in batches:
+    for batch in small:
         values = {p.name: [] for p in picks}
         errors = []
         for body in batch.column(html_column):

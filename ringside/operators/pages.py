@@ -7,12 +7,14 @@ A stage asks two things of its pages, per page kind:
 * ``latest``: the parsed picks of the latest good capture of each URL,
   optionally only for the URLs a stage asks for.
 
-``CapturedPages`` answers from the raw page table and parses on demand. The
-parse runs on the partitions of the latest-capture aggregation, whose size
-follows the HTML it holds, not on the partitions of the (often tiny) request
-list. ``ParsedCaptures`` answers from a state of one status row and one
-parsed record per URL, kept by the streaming job as captures arrive, so no
-page body is read again.
+``CapturedPages`` answers from the raw page table and parses on demand. How
+depends on the kind of page. Listing pages are polled all along, so their
+captures are reduced to the latest of each URL before one is parsed; that
+combines on the map side. All other pages are captured once or a few times:
+they are parsed where they are scanned, and only the small parsed records are
+reduced and joined, so no page body is sorted or shuffled. ``ParsedCaptures``
+answers from a state of one status row and one parsed record per URL, kept by
+the streaming job as captures arrive, so no page body is read again.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 from ringside.operators.captures import capture_summary, is_good
 from ringside.operators.extract import parse_pages
 
+# Kinds whose pages are captured over and over.
+POLLED_KINDS = ("event_listing", "fighter_listing")
+
+
 def slim_captures(pages: DataFrame) -> DataFrame:
     """``url, kind, page_id, fetched_at, status, good`` of raw captures."""
     return pages.select("url", "kind", "page_id", "fetched_at", "status", is_good().alias("good"))
@@ -34,29 +40,34 @@ def _only(df: DataFrame, urls: DataFrame | None) -> DataFrame:
     return df.join(urls.select("url").distinct(), "url", "left_semi")
 
 
+def latest_records(parsed: DataFrame) -> DataFrame:
+    """Per URL, the parsed record with the greatest ``(fetched_at, page_id)``."""
+    values = [c for c in parsed.columns if c != "url"]
+    best = parsed.groupBy("url").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "page_id")).alias("r"))
+    return best.select("url", *[F.col(f"r.{c}").alias(c) for c in values])
+
+
 class CapturedPages:
     """Raw captures (``site_pages`` rows); pages are parsed when records are asked for."""
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
 
-    def _summary(self, kind: str, urls: DataFrame | None) -> DataFrame:
-        # Statuses and records are read from this same aggregation, so Spark
-        # reuses its exchange instead of scanning the pages twice.
-        return capture_summary(_only(self.pages.filter(F.col("kind") == kind), urls))
-
     def statuses(self, kind: str, urls: DataFrame | None = None) -> DataFrame:
         """``url, n_captures, good`` of each captured URL of ``kind``."""
-        return self._summary(kind, urls).select("url", "n_captures", F.col("best").isNotNull().alias("good"))
+        captures = slim_captures(self.pages.filter(F.col("kind") == kind))
+        return _only(captures.groupBy("url").agg(F.count(F.lit(1)).alias("n_captures"), F.max("good").alias("good")), urls)
 
     def latest(self, kind: str, picks: tuple, urls: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
         """``url``, ``keep`` (of ``page_id, fetched_at``), the picks and ``parse_error``
         of the latest good capture of each URL of ``kind`` (of ``urls`` if given)."""
-        summary = self._summary(kind, urls)
-        best = summary.filter(F.col("best").isNotNull()).select(
-            "url", *[F.col(f"best.{c}").alias(c) for c in keep], F.col("best.html").alias("html")
-        )
-        return parse_pages(best, picks, keep=("url", *keep))
+        captures = self.pages.filter(F.col("kind") == kind)
+        if kind in POLLED_KINDS:
+            best = capture_summary(captures).filter(F.col("best").isNotNull())
+            bodies = best.select("url", *[F.col(f"best.{c}").alias(c) for c in keep], F.col("best.html").alias("html"))
+            return parse_pages(_only(bodies, urls), picks, keep=("url", *keep))
+        records = latest_records(parse_pages(captures.filter(is_good()), picks, keep=("url", "page_id", "fetched_at")))
+        return _only(records, urls).drop(*{"page_id", "fetched_at"}.difference(keep))
 
     def parsed_captures(self, kind: str, picks: tuple) -> DataFrame:
         """The latest good capture per URL among these pages, parsed, with ``page_id, fetched_at``."""
@@ -108,8 +119,7 @@ def lookup_errors(urls: DataFrame, source, kind: str) -> DataFrame:
 def lookup(urls: DataFrame, source, kind: str, picks: tuple) -> DataFrame:
     """``urls`` plus ``lookup_error`` and the parsed picks of each requested page.
 
-    Only the requested pages are parsed, and the join back carries parsed
-    values, not page bodies; the picks are NULL where ``lookup_error`` is set.
+    The joins carry parsed values, not page bodies; the picks are NULL where ``lookup_error`` is set.
     """
     source = as_source(source)
     records = source.latest(kind, picks, urls.select("url").distinct())

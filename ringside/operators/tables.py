@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.operators.ordering import number_rows
+from ringside.sources.tables import fresh_folder
 
 
 def _quoted(name: str) -> Column:
@@ -56,6 +57,23 @@ def append_rows(table: DataFrame, batch: DataFrame, order, batch_no: int = 1) ->
     return table.unionByName(positioned(batch, order, batch_no))
 
 
+def staged_append(table: DataFrame, batches, order, final: str) -> DataFrame:
+    """Append ``batches`` one by one and publish the result as ``final``, a new folder, once all have succeeded.
+
+    ``table`` carries ``seq_batch`` and ``seq_pos``; the batches get the numbers
+    from 1 on. Progress is saved after each batch by adding its rows to a staged
+    table, so earlier rows are not written again. If a batch fails, ``final`` is
+    as it was before.
+    """
+    spark = table.sparkSession
+    staged = fresh_folder(spark, "staged-table")
+    table.write.parquet(staged)
+    for number, batch in enumerate(batches, 1):
+        positioned(batch, order, number).select(*table.columns).write.mode("append").parquet(staged)
+    spark.read.schema(table.schema).parquet(staged).write.parquet(final)
+    return spark.read.schema(table.schema).parquet(final)
+
+
 def table_order(seq_batch="seq_batch", seq_pos="seq_pos", prepended="prepended") -> Column:
     """Sort key of the saved row order for rows tagged by batch and direction."""
     b, p, pre = F.col(seq_batch), F.col(seq_pos), F.col(prepended)

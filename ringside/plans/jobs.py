@@ -356,8 +356,7 @@ def _card_and_fights(spark, root):
 def card_fight_pairs(spark, root) -> DataFrame:
     """The n-th passing fight of each event with the n-th weight class of its card."""
     cards, fights = _card_and_fights(spark, root)
-    passing = cards.join(fights.select(F.col("id").alias("fight")), "fight", "left_semi")
-    return R.positional_join(passing, cards, "event", "pos", "fight", "weight")
+    return R.positional_join(cards, fights.select(F.col("id").alias("fight")).distinct(), "event", "pos", "fight", "weight")
 
 
 def card_fight_details(spark, root) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
-from ringside.operators.pages import CapturedPages, ParsedCaptures, slim_captures
+from ringside.operators.pages import CapturedPages, ParsedCaptures, latest_records, slim_captures
 from ringside.plans import ingest as I
 from ringside.sources.tables import path_exists
 
@@ -105,10 +105,7 @@ def merged_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def merged_latest(previous: DataFrame | None, parsed: DataFrame) -> DataFrame:
     """Per URL, the parsed record with the greatest ``(fetched_at, page_id)`` of both sides."""
-    rows = parsed if previous is None else previous.unionByName(parsed)
-    values = [c for c in rows.columns if c != "url"]
-    best = rows.groupBy("url").agg(F.max_by(F.struct(*values), F.struct("fetched_at", "page_id")).alias("r"))
-    return best.select("url", *[F.col(f"r.{c}").alias(c) for c in values])
+    return latest_records(parsed if previous is None else previous.unionByName(parsed))
 
 
 def stage_results(pages, stores: dict, page_kinds: DataFrame, event_recs: DataFrame | None = None) -> dict:

@@ -11,6 +11,7 @@ from ringside.operators import tables as T
 from ringside.plans import ingest as I
 from ringside.plans import jobs as J
 from ringside.sources.tables import read_pages, read_table
+from ringside.streaming.incremental import stage_results
 
 PYTHON_NODES = ("MapInArrow", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -19,6 +20,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def nodes(plan) -> list:
+    """All nodes of a physical plan, that under adaptive execution included."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return nodes(plan.initialPlan())
+    children = plan.children()
+    return [plan] + [node for i in range(children.size()) for node in nodes(children.apply(i))]
+
+
 @pytest.fixture(scope="module")
 def root(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -55,3 +64,19 @@ def test_each_page_kind_is_parsed_once(spark, root):
         assert plan.count("MapInArrow") == 1
     assert any("listing-pages" in path for path in result.checked.inputFiles())
     assert plan_of(I.stance_summary(I.all_fighter_records(pages))).count("MapInArrow") == 1
+
+
+def test_no_page_body_is_shuffled_to_look_pages_up(spark, root):
+    pages, kinds = read_pages(spark, root), read_table(spark, root, "page_kinds")
+    stores = {name: read_table(spark, root, name) for name in ("card_store", "fight_store", "fighter_store")}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = stage_results(pages, stores, kinds)
+        for result in results.values():
+            found = result.checked._jdf.queryExecution().executedPlan()
+            exchanges = [node for node in nodes(found) if node.nodeName() == "Exchange"]
+            assert exchanges
+            assert not any('"html"' in node.schema().json() for node in exchanges)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

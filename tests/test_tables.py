@@ -90,11 +90,30 @@ def test_union_widening(spark):
     assert T.union_widening(empty, right).columns == ["location", "id"]
 
 
-def test_positional_join_stops_at_shorter(spark):
-    left = spark.createDataFrame([("e", 0, "f1"), ("e", 1, "f2"), ("e", 2, "f3")], "event string, pos bigint, fight string")
-    right = spark.createDataFrame([("e", 5, "W1"), ("e", 7, "W2")], "event string, pos bigint, weight string")
-    out = R.positional_join(left, right, "event", "pos", "fight", "weight")
-    assert sorted(tuple(r) for r in out.collect()) == [("e", 0, "f1", "W1"), ("e", 1, "f2", "W2")]
+def test_positional_join_pairs_by_place_and_stops_at_shorter(spark):
+    entries = spark.createDataFrame(
+        [("e", 5, "f2", "W1"), ("e", 7, "f1", "W2"), ("e", 9, "f3", None), ("e", 12, "f1", "W4"), ("none", 0, "f4", "W5")],
+        "event string, pos bigint, fight string, weight string",
+    )
+    chosen = spark.createDataFrame([("f1",), ("f3",), ("f9",)], "fight string")
+    out = R.positional_join(entries, chosen, "event", "pos", "fight", "weight")
+    assert sorted(tuple(r) for r in out.collect()) == [("e", 0, "f1", "W1"), ("e", 1, "f3", "W2"), ("e", 2, "f1", None)]
+
+
+def test_staged_append_keeps_order_and_publishes_only_at_the_end(spark, tmp_path):
+    stored = T.positioned(spark.createDataFrame([("a", 1)], "id string, line_no bigint"), ["line_no"], 0)
+    batches = [spark.createDataFrame(rows, "id string, line_no bigint") for rows in ([("c", 3), ("b", 2)], [("b", 2)])]
+    final = str(tmp_path / "final")
+    out = T.staged_append(stored, batches, ["line_no"], final)
+    want = [("a", 1, 0, 0), ("b", 2, 1, 0), ("b", 2, 2, 0), ("c", 3, 1, 1)]
+    assert sorted(tuple(r) for r in out.select("id", "line_no", "seq_batch", "seq_pos").collect()) == want
+
+    broken = batches[1].withColumn("id", F.raise_error(F.lit("made up for this test")).cast("string"))
+    for target in (final, str(tmp_path / "other")):
+        with pytest.raises(Exception, match="made up for this test"):
+            T.staged_append(stored, [batches[0], broken], ["line_no"], target)
+    assert not (tmp_path / "other").exists()
+    assert spark.read.parquet(final).count() == 4
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
