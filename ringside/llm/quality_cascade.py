@@ -39,15 +39,19 @@ def repeated_words(words: Column) -> Column:
     return F.coalesce(bound(hashes, lambda found: F.when(F.size(F.array_distinct(found)) < F.size(found), covered(found))), F.lit(0))
 
 
+def worded_lines(text: Column) -> Column:
+    """The lines of ``text`` that hold a word; blank ones only set passages apart."""
+    return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the MEASURES of each whole text; a missing text has none of anything."""
     text = whole_text("text")
-    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return docs.withColumns({
         "n_words": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")),
         "word_chars": F.length(text) - F.regexp_count(text, F.lit(SPACE)),
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-        "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_dup_lines": bound(worded_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": bound(words_of(text), repeated_words),
     }).withColumns({name: F.col(name).cast("long") for name in MEASURES})
 
@@ -68,7 +72,7 @@ def text_rules() -> dict[str, Column]:
         "capitals": 100 * count(r"[A-Z]") > 40 * F.length(text),
         "word length": ~(F.length(text) / F.greatest(words, F.lit(1))).between(3, 15),
         "stuttering": bound(words_of(text), lambda all_words: 5 * F.size(F.filter(all_words, lambda word, i: word == F.get(all_words, i - 1))) > F.size(all_words)),
-        "repeated lines": bound(F.split(text, "\n", -1), lambda lines: 2 * F.size(F.array_distinct(lines)) < F.size(lines)),
+        "repeated lines": bound(worded_lines(text), lambda lines: 2 * F.size(F.array_distinct(lines)) < F.size(lines)),
     }
 
 

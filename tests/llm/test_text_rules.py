@@ -47,6 +47,16 @@ def test_the_order_of_rules_never_changes_the_verdict(docs, no_docs):
     assert 50 <= kept.count() < docs.count() and good_documents(no_docs).columns == no_docs.columns and judged_documents(no_docs).count() == 0
 
 
+def test_blank_lines_are_no_repeated_lines(spark, prose_of):
+    lines = [" ".join(prose_of(i, 30).split()) for i in range(6)]
+    good = {1: lines[0] + "\n" * 4, 2: "\n\n\n".join(lines), 3: "\n \t\n\n".join(lines)}
+    bad = {4: "\n".join([*lines[:2], *["again and again"] * 5]), 5: "\n\n".join([*lines[:2], *["again and again"] * 5])}
+    rows = spark.createDataFrame(list((good | bad).items()), "doc_id long, text string")
+    repeated = rows.where(text_rules()["repeated lines"]).collect()
+    assert {r.doc_id for r in repeated} == set(bad)
+    assert {r.doc_id for r in good_documents(rows).collect()} == set(good) == {r.doc_id for r in judged_documents(rows).where("kept").collect()}
+
+
 PLAIN = {
     "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
