@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from ringside.llm.tokens import text_blocks
 from ringside.llm.words import folded_words, whole_text
 
-# Word positions that a seed looks at. In any 13 words of which two were
-# replaced, one of these masks fits somewhere beside the replaced words.
+# Word positions that a seed looks at in items of 13 words or more. In any 13 words of
+# which two were replaced, one of these masks fits somewhere beside the replaced words.
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
 SPAN = 1 + max(mask[-1] for mask in MASKS)
 # A passage counts if 13 words in a row, or a whole shorter item, agree in at least four fifths.
@@ -25,15 +28,31 @@ SIMILARITY = 0.8
 BLOCK_CHARS = 16 << 20
 
 
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Word positions in an item of ``length`` words, fewer than 13, that seeds look at.
+
+    The item is cut into two parts more than words may be replaced, and each mask
+    is two of the parts. So one mask holds no replaced word, wherever they are.
+    """
+    parts = length - math.ceil(SIMILARITY * length) + 2
+    return [tuple(i for i in range(length) if i * parts // length in kept) for kept in combinations(range(parts), 2)]
+
+
 @dataclass
 class Seeds:
-    """A block of benchmark texts: their words as numbers from 1, and the sorted hashes of every mask at every place."""
+    """A block of benchmark texts: their words as numbers from 1, and sorted hashes of masked words.
+
+    Long items have a hash of every mask at every place. Short ones have one of
+    each of their own masks; ``short`` holds these by the mask's shape, each with
+    its item and the mask's first position in it.
+    """
 
     numbers: dict[bytes, int]
     words: np.ndarray
     starts: np.ndarray
     hashes: list[np.ndarray]
     places: list[np.ndarray]
+    short: dict[tuple[int, ...], tuple[np.ndarray, np.ndarray, np.ndarray]]
     items: list[list[int | None]]
 
     @classmethod
@@ -41,27 +60,75 @@ class Seeds:
         split = [folded_words(text) for text, _ in texts]
         numbers = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
         gap = [0] * SPAN
-        words = np.array([n for own in split for n in [*map(numbers.get, own), *gap]] or gap, np.int64)
-        starts = np.cumsum([0, *(len(own) + SPAN for own in split)])
-        hashes, places = zip(*(_hashes(words, mask) for mask in MASKS), strict=True)
+        words = np.array([n for own in split for n in [*map(numbers.get, own), *gap]], np.int64)
+        lengths = np.array([len(own) for own in split], np.int64)
+        starts = np.cumsum([0, *(lengths + SPAN)])
+        long = np.where(np.repeat(lengths, lengths + SPAN) >= PASSAGE_WORDS, words, 0)
+        hashes, places = zip(*(_hashes(long, mask) for mask in MASKS), strict=True)
         order = [np.argsort(h, kind="stable") for h in hashes]
-        return cls(numbers, words, starts, [h[o] for h, o in zip(hashes, order, strict=True)], [p[o] for p, o in zip(places, order, strict=True)], [i for _, i in texts])
+        found = defaultdict(list)
+        for length in range(1, PASSAGE_WORDS):
+            own = np.flatnonzero(lengths == length)
+            for mask in short_masks(length) if len(own) else []:
+                shape = tuple(i - mask[0] for i in mask)
+                found[shape].append((_hash(words, starts[own] + mask[0], shape), own, np.full(len(own), mask[0])))
+        short = {}
+        for shape, parts in found.items():
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            by_hash = np.argsort(columns[0], kind="stable")
+            short[shape] = tuple(column[by_hash] for column in columns)
+        return cls(numbers, words, starts, [h[o] for h, o in zip(hashes, order, strict=True)], [p[o] for p, o in zip(places, order, strict=True)], short, [i for _, i in texts])
 
     def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct pairs (place in ``words``, place in the benchmark) where passages may begin to align."""
+        """Distinct pairs (place in ``words``, item) where long items may begin to align."""
         found = [np.empty((0, 2), np.int64)]
         for mask, known, places in zip(MASKS, self.hashes, self.places, strict=True):
             hashes, at = _hashes(words, mask)
-            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
-            hit = np.flatnonzero(high > low)
-            n = (high - low)[hit]
-            own = np.repeat(at[hit], n)
-            theirs = places[np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            hit, same = _equal(hashes, known)
+            own, theirs = at[hit], places[same]
             item = np.searchsorted(self.starts, theirs, side="right") - 1
             # All hits on one diagonal of one item are one alignment.
             found.append(np.stack([own - (theirs - self.starts[item]), item], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def short_passages(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Passages of whole short items in the texts that begin at ``starts`` in ``words``."""
+        found = [np.empty(0, np.int64)]
+        for shape, (known, items, shifts) in self.short.items():
+            hashes, at = _hashes(words, shape)
+            hit, same = _equal(hashes, known)
+            place = at[hit] - shifts[same]
+            found.append((place * len(self.items) + items[same])[place >= 0])
+        place, item = np.divmod(np.unique(np.concatenate(found)), len(self.items))
+        row = np.searchsorted(starts, place, side="right") - 1
+        length = self.starts[item + 1] - self.starts[item] - SPAN
+        inside = place + length <= starts[row + 1] - SPAN
+        place, item, row, length = place[inside], item[inside], row[inside], length[inside]
+        equal = np.zeros(len(place), np.int64)
+        for i in range(PASSAGE_WORDS - 1):
+            own = np.flatnonzero(length > i)
+            equal[own] += words[place[own] + i] == self.words[self.starts[item[own]] + i]
+        good = equal >= SIMILARITY * length
+        yield from zip(*(x[good].tolist() for x in (row, item, place - starts[row], length, equal)), strict=True)
+
+
+def _equal(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in ``hashes`` and in the sorted ``known`` of all pairs of equal hashes."""
+    low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
+    hit = np.flatnonzero(high > low)
+    n = (high - low)[hit]
+    return np.repeat(hit, n), np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _hash(words: np.ndarray, at: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """Hashes of ``words`` at the mask's positions from each place in ``at``."""
+    result = np.zeros(len(at), np.uint64)
+    with np.errstate(over="ignore"):
+        for i in mask:
+            result = (result ^ words[at + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            result ^= result >> np.uint64(29)
+    return result
+
 
 def _hashes(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``words`` at the mask's positions, and where; places with a word of number 0 have none."""
@@ -69,12 +136,7 @@ def _hashes(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nd
     at = np.flatnonzero(words[:n])
     for i in mask[1:]:
         at = at[words[at + i] > 0]
-    result = np.zeros(len(at), np.uint64)
-    with np.errstate(over="ignore"):
-        for i in mask:
-            result = (result ^ words[at + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            result ^= result >> np.uint64(29)
-    return result, at
+    return _hash(words, at, mask), at
 
 
 def passages(texts: pa.Array, seeds: Seeds) -> Iterator[tuple[int, int, int, int, int]]:
@@ -83,6 +145,7 @@ def passages(texts: pa.Array, seeds: Seeds) -> Iterator[tuple[int, int, int, int
     starts = np.cumsum([0, *(len(words) + SPAN for words in split)])
     gap = [0] * SPAN
     words = np.array([n for own in split for n in [*(seeds.numbers.get(w, 0) for w in own), *gap]], np.int64)
+    yield from seeds.short_passages(words, starts)
     hits = seeds.hits(words)
     # An alignment may begin before its document's first word, but covers a seed inside it.
     for at, item in hits.tolist():
@@ -93,27 +156,26 @@ def passages(texts: pa.Array, seeds: Seeds) -> Iterator[tuple[int, int, int, int
         for row in np.unique(rows[equal]).tolist():
             inside = (rows == row) & (own < starts[row + 1] - SPAN)
             place, same = own[inside], equal[inside].astype(np.int64)
-            window = min(PASSAGE_WORDS, length)
-            if len(same) < window:
+            if len(same) < PASSAGE_WORDS:
                 continue
             total = np.concatenate([[0], np.cumsum(same)])
-            full = np.flatnonzero(total[window:] - total[:-window] >= SIMILARITY * window)
+            full = np.flatnonzero(total[PASSAGE_WORDS:] - total[:-PASSAGE_WORDS] >= SIMILARITY * PASSAGE_WORDS)
             if len(full):
-                begin, end = int(full[0]), int(full[-1]) + window
+                begin, end = int(full[0]), int(full[-1]) + PASSAGE_WORDS
                 yield row, item, int(place[begin] - starts[row]), end - begin, int(total[end] - total[begin])
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
     """The benchmark's distinct texts in blocks of bounded size, for all documents to be searched for in turn.
 
-    Texts of fewer words than a mask spans are left out: single phrases are no leak.
+    Only texts without a word are left out. An item of one word is found wherever that word stands.
     """
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     count = int(-(-chars // BLOCK_CHARS))
     for i in range(count):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(count)) == i).groupBy("text").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
-        if kept := [(text, items) for text, items in own.collect() if len(folded_words(text)) >= SPAN]:
+        if kept := [(text, items) for text, items in own.collect() if folded_words(text)]:
             yield Seeds.of(sorted(kept))
 
 
