@@ -53,12 +53,19 @@ class SecretRule:
         return F.when(text.rlike(self.pattern), bound(parts, each))
 
 
+# A private key up to its END line, whatever it holds, such as headers or line breaks written as \n.
+# Without an END line before the next BEGIN line, it is the headers and all that may be key text.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----(?:BEGIN [A-Z ]*-----|END [A-Z ]*PRIVATE KEY-----)))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nr])*+[A-Z][A-Za-z]*-[A-Za-z-]+:[^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]*+)"
+)
 # Assigned passwords and tokens, access keys, long hexadecimal strings; then keys and tokens with a form of their own.
 RULES = (
     SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    SecretRule("private_key", PRIVATE_KEY, version=2),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("service_token", r"(?:gh[pousr]_|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{16,}"),
 )

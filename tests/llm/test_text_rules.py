@@ -98,6 +98,26 @@ def test_only_unseen_texts_and_rule_versions_are_scanned(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [(1, "hex:2:34"), (2, "word:5:11"), (3, "word:5:11"), (4, "")]
 
 
+def test_private_keys_are_masked_to_their_end(spark):
+    # Invented keys, made up for this test.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(["MIIabc+/09" * 6] * 2000)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n"
+    inline = lambda text: text.replace("\n", "\\n")
+    texts = {
+        f"a {begin}\n{body}\n{end} z": f"a {MASK} z",
+        f'{{"key": "{inline(f"{begin}\n{body}\n{end}\n")}", "id": 1}}': f'{{"key": "{MASK}\\n", "id": 1}}',
+        f"a {begin}\n{headers}{body}\n{end}\nz": f"a {MASK}\nz",
+        f"{begin}\n{body}\n{end} - and - {begin}\n{headers}{body}\n{end}": f"{MASK} - and - {MASK}",
+        # Cut off before the END line.
+        f"a {begin}\n{headers}{body}": f"a {MASK}",
+        f"a {inline(f'{begin}\n{headers}{body}')}": f"a {MASK}",
+        f"{begin}\n{body}\n- kept - {begin}\n{body}\n{end} z": f"{MASK}- kept - {MASK} z",
+        f"{begin}\n{body}\n. " + "kept - " * 50_000: f"{MASK}. " + "kept - " * 50_000,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in sorted(without_secrets(rows).collect())] == list(texts.values())
+
+
 def test_secrets_are_masked_and_nothing_else(docs):
     clean = without_secrets(docs)
     assert clean.columns == docs.columns
