@@ -1,8 +1,8 @@
 """Filtering URLs by rules, and by what character patterns say where no rule decides.
 
 Two smoothed Markov models of variable order, one of accepted and one of rejected
-URLs, are compared character by character. Both live in one small table of
-character runs, so scoring is a chain of broadcast joins.
+URLs, are compared character by character. Both live in one table of all
+character runs. Each distinct run in the URLs is scored once.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ringside.llm.storage import saved
 
 ORDER = 5
-# A run is kept if it makes up at least this share of all places, so each length has at most 20,000.
-LEAST_SHARE = 1 / 20_000
+# Runs with at least this share of all places, 20,000 at most, are sent to every task when
+# scores go back to their places; rarer ones are joined by shuffle, where none weighs much.
+COMMON_SHARE = 1 / 20_000
 # Weight of the next shorter context, in occurrences, and how many characters there may be.
 SHORTER = 2.0
 ALPHABET = 128
@@ -49,7 +50,7 @@ def run_at(at: Column, length: int, text: str = "text") -> Column:
 
 
 def run_model(urls: DataFrame) -> DataFrame:
-    """A bounded table ``run, ratio, shorter`` learnt from ``text, accepted``.
+    """A table ``run, ratio, shorter`` of all runs, learnt from ``text, accepted``.
 
     ``ratio`` compares how likely the run's last character follows the rest of
     it among accepted and among rejected URLs (log10). ``shorter`` is what a
@@ -65,37 +66,47 @@ def run_model(urls: DataFrame) -> DataFrame:
     size = F.length("run")
     total = counts.where(size == 1).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
     good, bad = total["good"] or 0, total["bad"] or 0
-    kept = counts.where(F.col("good") + F.col("bad") >= LEAST_SHARE * (good + bad))
     context, rest = F.expr("left(run, length(run) - 1)"), F.expr("substr(run, 2)")
-    after = kept.where(size > 1).groupBy(context.alias("context")).agg(F.sum("good").alias("good_after"), F.sum("bad").alias("bad_after"))
-    level = kept.where(size == 1).select("run", ((F.col("good") + 1) / (good + ALPHABET)).alias("p_good"), ((F.col("bad") + 1) / (bad + ALPHABET)).alias("p_bad"))
+    after = counts.where(size > 1).groupBy(context.alias("context")).agg(F.sum("good").alias("good_after"), F.sum("bad").alias("bad_after"))
+    level = counts.where(size == 1).select("run", ((F.col("good") + 1) / (good + ALPHABET)).alias("p_good"), ((F.col("bad") + 1) / (bad + ALPHABET)).alias("p_bad"))
     levels = [level]
     for n in range(2, ORDER + 1):
-        own = kept.where(size == n).withColumns({"context": context, "rest": rest}).join(F.broadcast(after), "context")
-        own = own.join(F.broadcast(level.withColumnRenamed("run", "rest")), "rest")
+        own = counts.where(size == n).withColumns({"context": context, "rest": rest}).join(after, "context")
+        own = own.join(level.withColumnRenamed("run", "rest"), "rest")
         chance = lambda kind: ((F.col(kind) + SHORTER * F.col(f"p_{kind}")) / (F.col(f"{kind}_after") + SHORTER)).alias(f"p_{kind}")
-        level = own.select("run", chance("good"), chance("bad"))
+        level = saved(own.select("run", chance("good"), chance("bad")), "url-level")
         levels.append(level)
     missed = F.log10((F.col("bad_after") + SHORTER) / (F.col("good_after") + SHORTER))
-    table = reduce(DataFrame.union, levels).join(F.broadcast(after), F.col("run") == F.col("context"), "left")
+    table = reduce(DataFrame.union, levels).join(after, F.col("run") == F.col("context"), "left")
     return saved(table.select("run", F.log10(F.col("p_good") / F.col("p_bad")).alias("ratio"), missed.alias("shorter")), "url-model")
 
 
+def run_ratios(ends: DataFrame, model: DataFrame) -> DataFrame:
+    """``ends`` with ``ratio``: the models' log10 ratio for the last character of the run ``end``, after the rest of it."""
+    at, size, ratio = F.length("end"), F.length("run"), F.lit(0.0)
+    for n in range(1, ORDER + 1):
+        here = model.where(size == n).select(F.col("run").alias(f"run{n}"), F.col("ratio").alias(f"ratio{n}"))
+        ends = ends.join(F.broadcast(here) if n == 1 else here, run_at(at, n, "end") == F.col(f"run{n}"), "left")
+        if n > 1:
+            before = model.where((size == n - 1) & F.col("shorter").isNotNull()).select(F.col("run").alias(f"before{n}"), F.col("shorter").alias(f"shorter{n}"))
+            ends = ends.join(F.broadcast(before) if n == 2 else before, run_at(at - 1, n - 1, "end") == F.col(f"before{n}"), "left")
+            ratio = ratio + F.coalesce(f"shorter{n}", F.lit(0.0))
+        ratio = F.coalesce(f"ratio{n}", ratio)
+    return ends.withColumn("ratio", ratio)
+
+
 def likelihood_ratios(urls: DataFrame, model: DataFrame) -> DataFrame:
     """``urls`` with ``score``: the mean over the characters of ``text`` of the models' log10 ratio; 0 for an empty one."""
-    keyed = urls.withColumn("row", F.monotonically_increasing_id())
-    places = keyed.select("*", F.explode_outer(F.when(F.length("text") > 0, F.sequence(F.lit(1), F.length("text")))).alias("at"))
-    ratio = None
-    for n in range(1, ORDER + 1):
-        here = F.broadcast(model.select(F.col("run").alias(f"run{n}"), F.col("ratio").alias(f"ratio{n}")))
-        places = places.join(here, run_at(F.col("at"), n) == F.col(f"run{n}"), "left")
-        if n == 1:
-            ratio = F.coalesce("ratio1", F.lit(0.0))
-            continue
-        before = F.broadcast(model.where("shorter is not null").select(F.col("run").alias(f"before{n}"), F.col("shorter").alias(f"shorter{n}")))
-        places = places.join(before, run_at(F.col("at") - 1, n - 1) == F.col(f"before{n}"), "left")
-        ratio = F.coalesce(f"ratio{n}", ratio + F.coalesce(f"shorter{n}", F.lit(0.0)))
-    return places.groupBy("row", *urls.columns).agg(F.coalesce(F.avg(F.when(F.col("at").isNotNull(), ratio)), F.lit(0.0)).alias("score")).drop("row")
+    keyed = saved(urls.withColumn("row", F.monotonically_increasing_id()), "url-rows")
+    at = F.col("at")
+    places = keyed.where(F.length("text") > 0).select("row", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("at"))
+    places = places.select("row", F.substring("text", F.greatest(at - (ORDER - 1), F.lit(1)), F.least(at, F.lit(ORDER))).alias("end"))
+    ends = saved(run_ratios(places.groupBy("end").agg(F.count("*").alias("n")), model).select("end", "n", "ratio"), "url-ends")
+    often = F.col("n") >= COMMON_SHARE * (ends.agg(F.sum("n")).first()[0] or 0)
+    common, rare = F.broadcast(ends.where(often).select("end", "ratio")), ends.where(~often).select("end", "ratio")
+    found = places.join(common, "end").union(places.join(common, "end", "left_anti").join(rare, "end"))
+    means = found.groupBy("row").agg(F.avg("ratio").alias("score"))
+    return keyed.join(means, "row", "left").select(*urls.columns, F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def best_cutoff(scored: DataFrame) -> float:
