@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.llm.tokens import encoder, text_blocks
+from ringside.llm.tokens import BLOCK_CHARS, encoder, text_blocks
 from ringside.llm.words import whole_text
 
 SEQUENCE_TOKENS = 4096
@@ -93,8 +93,8 @@ def packed_documents(docs: DataFrame, spec: str) -> DataFrame:
 
         for batch in batches:
             sizes = pc.utf8_length(batch["text"]).to_pylist()
-            for first, last in text_blocks(sizes):
-                encoded = coder.encode(batch["text"].slice(first, last - first).to_pylist())
+            for first, last in text_blocks(sizes, BLOCK_CHARS):
+                encoded = coder.encode(batch["text"].slice(first, last - first))
                 ids += batch["doc_id"].slice(first, last - first).to_pylist()
                 texts += encoded
                 total += sum(map(len, encoded))

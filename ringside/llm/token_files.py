@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ringside.llm.storage import committed_file, open_store, saved
 from ringside.llm.token_index import KeyIndex
-from ringside.llm.tokens import encoder, text_blocks
+from ringside.llm.tokens import BLOCK_CHARS, encoder, text_blocks
 from ringside.llm.words import whole_text
 from ringside.sources.tables import fresh_folder
 
@@ -68,8 +68,8 @@ def write_token_files(docs: DataFrame, spec: str, folder: str) -> DataFrame:
         name, keys, lengths, unnamed = f"shard-{task:06d}", [], [], 0
         with committed_file(store, f"{path}/{name}.ids") as out:
             for batch in batches:
-                for first, last in text_blocks(pc.utf8_length(batch["text"]).to_pylist()):
-                    encoded = coder.encode(batch["text"].slice(first, last - first).to_pylist())
+                for first, last in text_blocks(pc.utf8_length(batch["text"]).to_pylist(), BLOCK_CHARS):
+                    encoded = coder.encode(batch["text"].slice(first, last - first))
                     out.write(np.concatenate(encoded).astype(f"<u{id_bytes}").tobytes())
                     lengths.append(np.fromiter(map(len, encoded), np.int64))
                 own = batch["doc_id"].drop_null()
