@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.llm.alignment import aligned_documents, with_link_counts
 from ringside.llm.decontamination import benchmark_leaks
 from ringside.llm.hidden_markov import scores
 from ringside.llm.packing import packed_documents
 from ringside.llm.quality_cascade import judged_documents
 from ringside.llm.quality_learning import quality_scores
 from ringside.llm.secret_ledger import BASE_KINDS, scanned_documents, spelled
+from ringside.llm.sentence_pieces import encoded_documents
 from ringside.llm.simhash import near_duplicate_groups
+from ringside.llm.storage import saved
 from ringside.llm.token_files import token_file_round_trip
 from ringside.llm.tokens import tokenizer_spec
 from ringside.llm.url_model import UrlRule, judged_urls
@@ -38,6 +41,15 @@ def tokenizer_file(name: str) -> str:
     return tokenizer_spec(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def piece_model() -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def sha256(column: str) -> Column:
+    return F.sha2(F.col(column).cast("binary"), 256).alias(f"{column}_sha256")
+
+
 def with_digests(rows: DataFrame) -> DataFrame:
     """``rows`` with the crc32 of ``ids`` (32-bit little-endian numbers) and their number, in place of ``ids``."""
     return rows.withColumns({"ids_crc32": F.crc32("ids"), "n_tokens": (F.octet_length("ids") / 4).cast("long")}).drop("ids")
@@ -101,3 +113,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     of = lambda *kinds: F.filter("found", lambda x: x["kind"].isin(*kinds))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(spelled(of(*BASE_KINDS)).cast("binary"), 256).alias("base_sha256"), spelled(F.col("found")).alias("spans"))
+
+
+def sentence_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    found = encoded_documents(read_table(spark, root, "documents"), piece_model())
+    return found.select("doc_id", "n_tokens", sha256("ids"), sha256("decoded"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common their links are in the corpus."""
+    spec, model = tokenizer_file("byte_bpe_50k.json"), piece_model()
+    found = aligned_documents(read_table(spark, root, "documents"), spec, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(sha256("groups")).alias("groups_sha256")
+    aligned = saved(found.select("doc_id", "n_a", "n_b", "n_overlaps", "n_groups", digest, "links"), "aligned-documents")
+    return with_link_counts(aligned, spec, model)
