@@ -2,7 +2,8 @@
 
 The model's vocabulary is of the merge type: a text starts as single characters,
 and of all neighbours whose union is in the vocabulary the pair with the best
-score is merged first. An agenda holds these pairs in the order of their scores.
+score is merged first. An agenda holds these pairs in the order of their scores;
+short words are merged together, each step taking the first pair of every agenda.
 No piece runs from a word on into the space after it, so words are encoded once
 each and remembered. The sentencepiece library encodes each new word too; if it
 finds other ids, the job fails.
@@ -11,7 +12,9 @@ finds other ids, the job fails.
 from __future__ import annotations
 
 import re
+import sys
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -21,10 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.llm.tokens import REMEMBERED_PIECES, PieceCodes, joined, spread, text_blocks
+from ringside.llm.tokens import BLOCK_CHARS, REMEMBERED_PIECES, PieceCodes, joined, spread, text_blocks
 from ringside.llm.words import whole_text
 
 SPACE = "▁"
+# Longer words are merged one by one.
+BATCHED_CHARS = 40
+NEVER = (1 << 31) - 1
 ENCODED = "doc_id long, n_tokens long, ids string, decoded string"
 _MODELS: dict[int, "SentencePieces"] = {}
 _RUNS = re.compile(r"\w+|\W+")
@@ -47,6 +53,20 @@ class SentencePieces:
         # Characters that stand side by side in some piece; elsewhere a word can be cut.
         self.neighbours = {piece[i : i + 2] for piece in self.costs for i in range(len(piece) - 1)}
         self.words = PieceCodes(self._checked)
+        # Pairs of symbols as numbers: pieces by their ids, then characters that only occur within pieces.
+        characters = {char for piece in self.costs for char in piece}.difference(self.ids)
+        numbers = self.ids | dict(zip(sorted(characters), range(len(every), len(every) + len(characters)), strict=True))
+        self.count = len(every) + len(characters) + 1
+        self.number_of = np.full(sys.maxunicode + 1, self.count - 1, np.int32)
+        for char in filter(lambda symbol: len(symbol) == 1, numbers):
+            self.number_of[ord(char)] = numbers[char]
+        pairs = [(numbers[piece[:i]] * self.count + numbers[piece[i:]], cost, self.ids[piece]) for piece, cost in self.costs.items() for i in range(1, len(piece)) if piece[:i] in numbers and piece[i:] in numbers]
+        keys, costs, unions = map(np.array, zip(*sorted(pairs), strict=True))
+        self.pair_keys, self.pair_unions = keys, np.append(unions, 0).astype(np.int32)
+        self.pair_ranks = np.append(np.unique(costs, return_inverse=True)[1], NEVER).astype(np.int32)
+        plain = [i for i in self.ids.values() if i not in self.byte_ids]
+        if self.library.decode(plain) != self.decode(np.array(plain), np.array([len(plain)]))[0].as_py():
+            raise ValueError("the sentencepiece library spells the model's pieces otherwise")
         self.parts: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[int]:
@@ -77,32 +97,82 @@ class SentencePieces:
             result += [self.byte_ids[byte] for byte in symbol.encode()] if found is None else [found]
         return result
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word after a space, put together from parts that no piece connects."""
-        runs, ids = _RUNS.findall(word.replace(" ", SPACE)), b""
-        part = SPACE
-        for run in runs:
-            if part[-1] + run[0] not in self.neighbours and part != SPACE:
-                ids += self._part(part)
-                part = ""
-            part += run
-        return ids + self._part(part)
-
-    def _part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
-            ids = self.parts[part] = array("I", self.merged(part)).tobytes()
-        return ids
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where each pair of symbols stands among those that can merge; the last place is for all others."""
+        keys = left.astype(np.int64) * self.count + right
+        places = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[np.minimum(places, len(self.pair_keys) - 1)] == keys, places, len(self.pair_keys))
+
+    def merged_words(self, words: list[str]) -> list[bytes]:
+        """What ``merged`` gives for many words of one length, all at once.
+
+        A row per word holds the ranks of its pairs, and each step merges the
+        best pair of every row, the first of equals.
+        """
+        symbols = self.number_of[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")].reshape(len(words), -1)
+        size = symbols.shape[1]
+        # A last column that merges with nothing stands behind each word.
+        symbols = np.concatenate([symbols, np.full((len(words), 1), self.count - 1, np.int32)], axis=1)
+        following, previous = np.tile(np.arange(1, size + 2), (len(words), 1)), np.tile(np.arange(-1, size), (len(words), 1))
+        places = self._pairs(symbols[:, :-1], symbols[:, 1:])
+        ranks, alive, rows = self.pair_ranks[places], np.ones(symbols.shape, bool), np.arange(len(words))
+        alive[:, -1] = False
+        while len(rows):
+            left = ranks[rows].argmin(axis=1)
+            going = ranks[rows, left] != NEVER
+            rows, left = rows[going], left[going]
+            right = following[rows, left]
+            after, before = following[rows, right], previous[rows, left]
+            symbols[rows, left] = self.pair_unions[places[rows, left]]
+            following[rows, left], previous[rows, after] = after, left
+            alive[rows, right] = False
+            ranks[rows, right] = NEVER
+            places[rows, left] = self._pairs(symbols[rows, left], symbols[rows, after])
+            ranks[rows, left] = self.pair_ranks[places[rows, left]]
+            row, at = rows[before >= 0], before[before >= 0]
+            places[row, at] = self._pairs(symbols[row, at], symbols[row, left[before >= 0]])
+            ranks[row, at] = self.pair_ranks[places[row, at]]
+        ids, ends = symbols[alive].astype("<u4").tobytes(), np.cumsum(alive.sum(axis=1) * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def _split(self, word: str) -> list[str]:
+        """Parts of a word after a space that no piece connects."""
+        parts = [SPACE]
+        for run in _RUNS.findall(word.replace(" ", SPACE)):
+            if parts == [SPACE] or parts[-1][-1] + run[0] in self.neighbours:
+                parts[-1] += run
+            else:
+                parts.append(run)
+        return parts
+
+    def _merge(self, parts: set[str]) -> None:
+        """Remember the ids of new parts: short ones in batches, those with characters of no piece or of great length one by one."""
+        by_length = defaultdict(list)
+        for part in parts:
+            by_length[len(part)].append(part)
+        for length, own in by_length.items():
+            if length <= BATCHED_CHARS:
+                known = (self.number_of[np.frombuffer("".join(own).encode("utf-32-le"), "<u4")] < len(self.spelled)).reshape(-1, length).all(axis=1).tolist()
+                batch = [part for part, good in zip(own, known, strict=True) if good]
+                own = [part for part, good in zip(own, known, strict=True) if not good]
+                if batch:
+                    self.parts.update(zip(batch, self.merged_words(batch), strict=True))
+            self.parts.update((part, array("I", self.merged(part)).tobytes()) for part in own)
 
     def _checked(self, words: list[str]) -> list[bytes]:
         """Ids of words, compared with those that the library gives to the same words in a row."""
         if len(self.parts) > REMEMBERED_PIECES:
             self.parts = {}
-        found = dict(zip(words, map(self._word, words), strict=True))
+        found = {}
+        for start in range(0, len(words), 50_000):
+            split = [self._split(word) for word in words[start : start + 50_000]]
+            self._merge({part for own in split for part in own}.difference(self.parts))
+            found.update(zip(words[start:], (b"".join(map(self.parts.__getitem__, own)) for own in split), strict=False))
         # Spaces at the end of a text would join those of a next word.
         ended = [word for word in words if word.strip(" ")]
         for own in [*(ended[i : i + 1000] for i in range(0, len(ended), 1000)), *([word] for word in words if word and not word.strip(" "))]:
             text, ids = " ".join(own), np.frombuffer(b"".join(map(found.__getitem__, own)), "<u4").tolist()
-            if self.library.encode(text) != ids or self.library.decode(ids) != self.decode(np.array(ids), np.array([len(ids)]))[0].as_py():
+            if self.library.encode(text) != ids:
                 raise ValueError(f"the sentencepiece library reads one of these words otherwise: {text[:1000]!r}")
         return list(found.values())
 
@@ -150,7 +220,7 @@ def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = sentence_pieces(shared.value)
         for batch in batches:
-            for first, last in text_blocks(pc.utf8_length(batch["text"]).to_pylist(), 4 << 20):
+            for first, last in text_blocks(pc.utf8_length(batch["text"]).to_pylist(), BLOCK_CHARS):
                 ids, ends = coder.encode(batch["text"].slice(first, last - first))
                 spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids).cast(pa.string())), ",")
                 columns = [batch["doc_id"].slice(first, last - first), pa.array(np.diff(ends, prepend=0)), spelled, coder.decode(ids, ends)]
