@@ -178,12 +178,11 @@ def card_columns() -> dict:
     """Columns ``card`` (array of ``fight, weight``) and ``card_error`` of a parsed event page.
 
     A card without rows is 'empty card'; a row without a fight link or without
-    its weight cell is 'bad card row', and the card is then empty.
+    its weight cell is 'bad card row', and the card is then empty. A weight
+    cell without text gives ''.
     """
     rows = F.col("rows")
-    bad_row = F.exists(
-        rows, lambda r: id_from_url(r["attr_data_link"]).isNull() | nonempty_text(r["weight"]).isNull()
-    )
+    bad_row = F.exists(rows, lambda r: id_from_url(r["attr_data_link"]).isNull() | r["weight"].isNull())
     error = _first_error((F.size(rows) == 0, "empty card"), (bad_row, "bad card row"))
     card = F.transform(
         rows,

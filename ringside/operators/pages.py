@@ -10,9 +10,11 @@ A stage asks two things of its pages, per page kind:
 ``CapturedPages`` answers from the raw page table and parses on demand. How
 depends on the kind of page. Listing pages are polled all along, so their
 captures are reduced to the latest of each URL before one is parsed; that
-combines on the map side. All other pages are captured once or a few times:
-they are parsed where they are scanned, and only the small parsed records are
-reduced and joined, so no page body is sorted or shuffled. ``ParsedCaptures``
+combines on the map side. Of all other pages, the captures to parse are chosen
+first, by small columns alone: the latest good one of each URL that was asked
+for. Only their bodies are then parsed, fetched by page id. That id is unique, so
+the bodies spread evenly over the tasks, however the page table's files are cut
+and however often one URL was captured. ``ParsedCaptures``
 answers from a state of one status row and one parsed record per URL, kept by
 the streaming job as captures arrive, so no page body is read again.
 """
@@ -66,8 +68,16 @@ class CapturedPages:
             best = capture_summary(captures).filter(F.col("best").isNotNull())
             bodies = best.select("url", *[F.col(f"best.{c}").alias(c) for c in keep], F.col("best.html").alias("html"))
             return parse_pages(_only(bodies, urls), picks, keep=("url", *keep))
-        records = latest_records(parse_pages(captures.filter(is_good()), picks, keep=("url", "page_id", "fetched_at")))
-        return _only(records, urls).drop(*{"page_id", "fetched_at"}.difference(keep))
+        return parse_pages(self.bodies(captures, urls), picks, keep=("url", *keep))
+
+    @staticmethod
+    def bodies(captures: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+        """``url, page_id, fetched_at, html`` of the latest good capture of each URL, of ``urls`` if given."""
+        good = captures.filter(is_good())
+        latest = good.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+        chosen = _only(latest, urls).select("url", "latest.page_id", "latest.fetched_at")
+        # A shuffle by page id also where one side is small: it is what spreads the bodies.
+        return good.select("page_id", "html").join(chosen.hint("shuffle_hash"), "page_id")
 
     def parsed_captures(self, kind: str, picks: tuple) -> DataFrame:
         """The latest good capture per URL among these pages, parsed, with ``page_id, fetched_at``."""

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.functions.text import (
-    clean_text, decimal_number, height_inches, label_to_key, leading_number, month_day_year, recode_method,
-    whole_number,
+    clean_text, decimal_number, height_inches, label_to_key, leading_number, merge_attributes, month_day_year, recode_method, whole_number,
 )
 from ringside.operators import captures as C
 from ringside.operators import entities as E
@@ -480,21 +479,13 @@ def patch_pivot(spark, root) -> DataFrame:
 
 
 def merged_profiles(spark, root) -> DataFrame:
-    """Stored fighter fields merged with each fighter's last patch; the patch wins but not on id."""
+    """Stored fighter fields, ``line_no`` included, merged with each fighter's last patch; the patch wins but not on id."""
     stored = T.first_per_key(read_table(spark, root, "fighter_store"), "id", "line_no")
-    columns = [c for c in stored.columns if c != "line_no"]
-    left = stored.select(
-        "id",
-        F.map_filter(
-            F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c) for c in columns])),
-            lambda k, v: v.isNotNull(),
-        ).alias("left"),
-    )
+    fields = F.create_map(*[x for c in stored.columns for x in (F.lit(c), F.col(c).cast("string"))])
+    left = stored.select("id", F.map_filter(fields, lambda k, v: v.isNotNull()).alias("left"))
     patches = read_table(spark, root, "profile_patches")
     last = patches.groupBy("fighter_id").agg(F.max_by("changes", F.struct("seq", "patch_id")).alias("right"))
     joined = left.join(last, left["id"] == last["fighter_id"], "left")
-    from ringside.functions.text import merge_attributes
-
     return joined.select("id", merge_attributes("left", "right").alias("merged"))
 
 

@@ -133,3 +133,9 @@ def test_record_agrees_with_history(spark):
     assert got["a1"]["agrees"] and got["a4"]["agrees"]
     assert not got["a2"]["agrees"] and not got["a3"]["agrees"]
     assert tuple(got["a2"])[5:9] == (1, 1, 0, 1)
+
+
+def test_a_weight_cell_without_text_is_no_missing_one(spark):
+    body = P.event_page("Night", "May 02, 2026", "Here", [("f1", "Lightweight"), ("f2", "")])
+    rows = E.event_card(P.pages_frame(spark, [(P.event_url("e1"), "event", 200, body)])).orderBy("pos").collect()
+    assert [(r["fight"], r["weight"], r["error"]) for r in rows] == [("f1", "Lightweight", None), ("f2", "", None)]

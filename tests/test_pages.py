@@ -61,3 +61,23 @@ def test_state_counts_every_capture_once_per_url(spark):
     state = _state(spark, pages)
     got = {r["url"]: (r["n_captures"], r["good"]) for r in state.statuses(E.FIGHT).collect()}
     assert got == {P.fight_url("f1"): (4, True), P.fight_url("f2"): (2, False), P.fight_url("f3"): (1, True)}
+
+
+def _metric(plan, node: str, name: str) -> int:
+    """The sum of a metric over all nodes of that name in the plan that ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _metric(plan.executedPlan(), node, name)
+    if plan.nodeName().endswith("QueryStage"):
+        return _metric(plan.plan(), node, name)
+    own = plan.metrics().apply(name).value() if plan.nodeName() == node else 0
+    children = plan.children()
+    return own + sum(_metric(children.apply(i), node, name) for i in range(children.size()))
+
+
+def test_only_the_chosen_capture_of_each_requested_url_is_parsed(spark):
+    captures = [(P.fight_url(f"f{i % 40}"), "fight", 200, _fight(f"title {i}"), i) for i in range(200)]
+    pages = P.pages_frame(spark, captures)
+    urls = spark.createDataFrame([(P.fight_url(f"f{i}"),) for i in range(7)], "url string")
+    found = CapturedPages(pages).latest(E.FIGHT, E.PICKS_OF[E.FIGHT], urls)
+    assert sorted(r["title"]["text"].strip() for r in found.collect()) == sorted(f"title {160 + i}" for i in range(7))
+    assert _metric(found._jdf.queryExecution().executedPlan(), "MapInArrow", "pythonNumRowsReceived") == 7

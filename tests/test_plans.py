@@ -66,17 +66,10 @@ def test_each_page_kind_is_parsed_once(spark, root):
     assert plan_of(I.stance_summary(I.all_fighter_records(pages))).count("MapInArrow") == 1
 
 
-def test_no_page_body_is_shuffled_to_look_pages_up(spark, root):
+def test_page_bodies_move_by_page_id_only(spark, root):
     pages, kinds = read_pages(spark, root), read_table(spark, root, "page_kinds")
     stores = {name: read_table(spark, root, name) for name in ("card_store", "fight_store", "fighter_store")}
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        results = stage_results(pages, stores, kinds)
-        for result in results.values():
-            found = result.checked._jdf.queryExecution().executedPlan()
-            exchanges = [node for node in nodes(found) if node.nodeName() == "Exchange"]
-            assert exchanges
-            assert not any('"html"' in node.schema().json() for node in exchanges)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for result in stage_results(pages, stores, kinds).values():
+        found = result.checked._jdf.queryExecution().executedPlan()
+        moved = [node for node in nodes(found) if node.nodeName() == "Exchange" and '"html"' in node.schema().json()]
+        assert moved and all("hashpartitioning(page_id" in node.simpleString(200) for node in moved)
