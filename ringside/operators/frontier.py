@@ -9,7 +9,7 @@ empty page" are per-list minimums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.operators.captures import is_good
@@ -27,24 +27,46 @@ def listing_prefixes(page_kinds: DataFrame) -> DataFrame:
     return listing.select("kind", F.concat("base_url", before_page).alias("prefix"))
 
 
+# Page numbers are listed and ranked within blocks of this many consecutive numbers.
+PAGE_BLOCK = 4096
+
+
+def _numbered(captures: DataFrame) -> DataFrame:
+    """Captures of listing pages (``prefix, url, good``) with ``n``, the number after the prefix; others are left out."""
+    rest = F.substring(F.col("url"), F.length("prefix") + 1, F.length("url"))
+    own = captures.filter(F.col("url").startswith(F.col("prefix")) & rest.rlike("^[0-9]+$"))
+    return own.withColumn("n", rest.try_cast("bigint"))
+
+
+def _pages_up_to(listings: DataFrame, numbered: DataFrame) -> DataFrame:
+    """``page, url, captured`` for the pages 1 to ``m`` of each row of ``listings`` (``prefix, m``).
+
+    Blocks of page numbers come first and are spread over the tasks; each task
+    then lists the numbers of its blocks. So a listing of any length, or a
+    single URL with a huge page number, never forms one long array.
+    """
+    last = lambda n: F.floor((n - 1) / F.lit(PAGE_BLOCK)).cast("bigint")
+    blocks = listings.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last(F.col("m")))).alias("_block"))
+    parts = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Another spelling of a page's number, such as 007, is another URL.
+    canonical = numbered.filter(F.col("good") & (F.col("url") == F.concat("prefix", F.col("n").cast("string"))))
+    stored = canonical.groupBy("prefix", last(F.col("n")).alias("_block")).agg(F.collect_set("n").alias("_stored"))
+    spread = blocks.repartition(parts, "prefix", "_block").join(stored, ["prefix", "_block"], "left")
+    first = F.col("_block") * PAGE_BLOCK + 1
+    every = F.sequence(first, F.least(first + PAGE_BLOCK - 1, F.col("m")))
+    own = F.coalesce("_stored", F.array().cast("array<bigint>"))
+    marked = lambda numbers, captured: F.transform(numbers, lambda n: F.struct(n.alias("page"), F.lit(captured).alias("captured")))
+    listed = spread.withColumn("_p", F.explode(F.concat(marked(F.array_intersect(every, own), True), marked(F.array_except(every, own), False))))
+    scope = [c for c in listings.columns if c not in ("m", "prefix")]
+    return listed.select(*scope, "_p.page", F.concat("prefix", F.col("_p.page").cast("string")).alias("url"), "_p.captured")
+
+
 def event_page_frontier(pages: DataFrame, page_kinds: DataFrame) -> DataFrame:
     """``page, url, captured`` for pages 1 up to the highest captured event-listing page."""
     prefix = listing_prefixes(page_kinds).filter(F.col("kind") == "event_listing")
-    candidates = pages.filter(F.col("kind") == "event_listing").join(F.broadcast(prefix), "kind")
-    numbered = candidates.filter(F.col("url").startswith(F.col("prefix"))).select(
-        "url",
-        "prefix",
-        F.expr("try_cast(substring(url, length(prefix) + 1) as bigint)").alias("n"),
-        F.expr("substring(url, length(prefix) + 1) rlike '^[0-9]+$'").alias("digits"),
-        is_good().alias("good"),
-    ).filter("digits")
-    top = numbered.groupBy("prefix").agg(F.max("n").alias("m"))
-    frontier = top.select("prefix", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m"))).alias("page"))
-    frontier = frontier.select("page", F.concat("prefix", F.col("page").cast("string")).alias("url"))
-    good = numbered.groupBy("url").agg(F.max(F.col("good").cast("int")).alias("g"))
-    return frontier.join(good, "url", "left").select(
-        "page", "url", F.coalesce(F.col("g") == 1, F.lit(False)).alias("captured")
-    )
+    captures = pages.filter(F.col("kind") == "event_listing").select("kind", "url", is_good().alias("good"))
+    numbered = _numbered(captures.join(F.broadcast(prefix), "kind"))
+    return _pages_up_to(numbered.groupBy("prefix").agg(F.max("n").alias("m")).filter("m > 0"), numbered)
 
 
 def fighter_page_frontier(pages: DataFrame, page_kinds: DataFrame) -> DataFrame:
@@ -55,26 +77,13 @@ def fighter_page_frontier(pages: DataFrame, page_kinds: DataFrame) -> DataFrame:
         "letter",
         F.concat("base_url", F.replace(F.substring_index("path", "{page}", 1), F.lit("{letter}"), "letter")).alias("prefix"),
     )
-    candidates = pages.filter(F.col("kind") == "fighter_listing").select(
+    captures = pages.filter(F.col("kind") == "fighter_listing").select(
         "url", is_good().alias("good"), F.regexp_extract("url", r"[?&]char=([^&#]*)", 1).alias("letter")
     )
-    matched = candidates.join(F.broadcast(templates), "letter").filter(F.col("url").startswith(F.col("prefix")))
-    matched = matched.select(
-        "letter",
-        "prefix",
-        "url",
-        "good",
-        F.expr("try_cast(substring(url, length(prefix) + 1) as bigint)").alias("n"),
-        F.expr("substring(url, length(prefix) + 1) rlike '^[0-9]+$'").alias("digits"),
-    ).filter("digits")
-    top = matched.groupBy("letter").agg(F.max("n").alias("m"))
-    sized = templates.join(top, "letter", "left").withColumn("m", F.coalesce("m", F.lit(1).cast("bigint")))
-    frontier = sized.select("letter", "prefix", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m"))).alias("page"))
-    frontier = frontier.select("letter", "page", F.concat("prefix", F.col("page").cast("string")).alias("url"))
-    good = matched.groupBy("url").agg(F.max(F.col("good").cast("int")).alias("g"))
-    return frontier.join(good, "url", "left").select(
-        "letter", "page", "url", F.coalesce(F.col("g") == 1, F.lit(False)).alias("captured")
-    )
+    numbered = _numbered(captures.join(F.broadcast(templates), "letter"))
+    top = numbered.groupBy("letter").agg(F.max("n").alias("m"))
+    sized = templates.join(top, "letter", "left").withColumn("m", F.greatest(F.coalesce("m", F.lit(1)), F.lit(1)).cast("bigint"))
+    return _pages_up_to(sized, numbered)
 
 
 def stored_keys(stored: DataFrame, key: str = "id") -> DataFrame:
@@ -99,19 +108,20 @@ def skip_known(candidates: DataFrame, stored: DataFrame, key: str = "id") -> Dat
     return candidates.join(keys, candidates[key] == keys["_known_id"], "left_anti")
 
 
-def take_until_known(candidates: DataFrame, stored: DataFrame, scope: list, key: str = "id") -> DataFrame:
-    """Per list (``scope``), the candidates before the first stored id in ``pos`` order.
+def take_until(candidates: DataFrame, stop: Column, scope: list) -> DataFrame:
+    """Per list (``scope``), the candidates before the first one that meets ``stop``, in ``pos`` order.
 
-    A list is one listing page, so it stays small whatever the table size.
+    ``stop`` is any condition on the candidates' columns; where it is NULL it is
+    not met. A list is one listing page, so it stays small whatever the table size.
     """
-    flagged = mark_known(candidates, stored, key=key)
-    stop = F.min(F.when(F.col("known"), F.col("pos"))).over(Window.partitionBy(*scope))
-    kept = flagged.withColumn("_stop", stop)
-    return kept.filter(F.col("_stop").isNull() | (F.col("pos") < F.col("_stop"))).drop("_stop", "known")
+    first = F.min(F.when(stop, F.col("pos"))).over(Window.partitionBy(*scope))
+    kept = candidates.withColumn("_stop", first)
+    return kept.filter(F.col("_stop").isNull() | (F.col("pos") < F.col("_stop"))).drop("_stop")
 
 
-# Page numbers are ranked within blocks of this many consecutive numbers.
-PAGE_BLOCK = 4096
+def take_until_known(candidates: DataFrame, stored: DataFrame, scope: list, key: str = "id") -> DataFrame:
+    """Per list (``scope``), the candidates before the first stored id in ``pos`` order."""
+    return take_until(mark_known(candidates, stored, key=key), F.col("known"), scope).drop("known")
 
 
 def page_rank(listing: DataFrame) -> DataFrame:

@@ -7,19 +7,23 @@ tables are published as header CSV only after all stages succeeded.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ringside.functions.text import month_day_year
 from ringside.operators import entities as E
+from ringside.operators.frontier import take_until
 from ringside.operators.ordering import number_rows
 from ringside.operators.tables import first_per_key, replace_by_key
 from ringside.plans import ingest as I
 from ringside.sources.csv import read_csv, write_csv
-from ringside.sources.tables import fresh_folder, path_exists, read_pages, read_table, scan_or_empty
+from ringside.sources.tables import finished_folders, fresh_folder, path_exists, read_pages, read_table, scan_or_empty
 
 # Column names of the published CSV tables, in order, as the crawl has always written them.
 CSV_HEADERS = {
@@ -39,6 +43,7 @@ TABLE_COLUMNS = {
 }
 STORE_OF = {"events": "card_store", "fights": "fight_store", "fighters": "fighter_store", "fighter_fights": "bout_store"}
 REPORT = "run_report"
+STAGES = ("events", "fights", "fighters")
 NEW_ROW_ORDER = {"events": ("id",), "fights": ("event", "id"), "fighters": ("id",), "fighter_fights": ("fighter", "fight", "opponent")}
 
 
@@ -135,15 +140,19 @@ def fights_per_event(spark: SparkSession, root: str) -> DataFrame:
 class Run:
     """What one run makes of the stored tables, before anything is published.
 
-    ``tables`` are the finished tables in ``line_no`` order; ``new`` holds the
-    rows each gained and ``rejected`` the number of rejected pages per stage.
+    ``table`` gives a finished table by name, in ``line_no`` order; ``new`` holds
+    the rows each gained and ``rejected`` the number of rejected pages per stage.
     """
 
     stored: dict
-    tables: dict
+    table: Callable[[str], DataFrame]
     new: dict
     rejected: dict
 
+    @property
+    def tables(self) -> dict:
+        return {name: self.table(name) for name in self.stored}
+
 
 def published_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of a published table as text, under the stored tables' column names.
@@ -192,68 +201,109 @@ def _replaced(name: str, stored: DataFrame, new: dict) -> DataFrame:
     return first_per_key(stored).join(new[name].select("id").distinct(), "id", "left_anti")
 
 
+class Progress:
+    """The finished steps of a run, each saved once under the run's folder.
+
+    A step that broke off leaves files without a commit marker; they are never
+    read, and the step is done again beside them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.start = spark, folder, 1
+
+    def finished(self, name: str) -> str | None:
+        """The folder in which a step was completed."""
+        return next(iter(finished_folders(self.spark, f"{self.folder}/{name}")), None)
+
+    def step(self, name: str, make) -> DataFrame:
+        """What ``make()`` gives, or gave when an earlier start completed this step."""
+        done = self.finished(name)
+        if done is None:
+            done = f"{self.folder}/{name}/{uuid4().hex}"
+            make().write.parquet(done)
+        return self.spark.read.parquet(done)
+
+    def begin(self, pages: DataFrame) -> DataFrame:
+        """Count a start, and return the pages that had landed when the run first started."""
+        first = self.step("pages", lambda: pages.agg(F.max("landed_at").alias("landed_at"))).first()["landed_at"]
+        self.start = 1 + len(finished_folders(self.spark, f"{self.folder}/starts"))
+        self.spark.range(1).write.parquet(f"{self.folder}/starts/{uuid4().hex}")
+        return pages.filter(F.col("landed_at") <= F.lit(first))
+
+
 def build_run(
-    spark: SparkSession, pages: DataFrame, kinds: DataFrame, stored: dict,
-    stages=("events", "fights", "fighters"), known: str = "skip", on_error: str = "reject", place: str = "append",
+    spark: SparkSession, pages: DataFrame, kinds: DataFrame, stored: dict, stages=STAGES,
+    known: str = "skip", on_error: str = "reject", place: str = "append", progress: Progress | None = None,
 ) -> Run:
-    """Run the chosen stages and build the finished tables (see ``run_ingest``)."""
+    """Run the chosen stages and build the finished tables (see ``run_ingest``).
+
+    Stages that ``progress`` holds are read from it instead. New rows carry
+    ``start``, the start of the run that loaded them.
+    """
     if place not in ("append", "prepend"):
         raise ValueError(f"unknown place {place!r}")
-    stage_dir = fresh_folder(spark, "ingest-stage")
-    new, rejected = {}, {}
-
-    def stage(name, df):
-        path = f"{stage_dir}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    def checked(name, result):
-        result = result.saved(lambda df: stage(f"{name}_checked", df))
-        rejected[name] = stage(f"{name}_rejected", result.rejects).count()
+    progress = progress or Progress(spark, fresh_folder(spark, "ingest-stage"))
+    step, new, rejected = progress.step, {}, {}
+
+    def checked(name, kind, make):
+        make = cache(make)
+        slots = step("card_places", lambda: make().slots) if kind == E.FIGHT else None
+        result = I.StageResult(step(f"{name}_checked", lambda: make().checked), kind, slots)
+        rejected[name] = step(f"{name}_rejected", lambda: result.rejects).count()
         return result
 
     def first_places(listed, *scope):
         """Where each id is listed first; the URL settles pages of one number."""
         return listed.groupBy("id").agg(F.min(F.struct(*scope, "pos", "url")).alias("taken"))
 
-    tables = dict(stored)
-
-    def finish(name, rows, places, key):
-        # Only prepending needs to know the order in which rows were taken.
-        new[name] = stage(name, rows if place == "append" else rows.join(places, key))
+    @cache
+    def table(name):
+        """The finished table; stages that did not run leave it as it is stored."""
+        if name not in new:
+            return stored[name]
         base = _replaced(name, stored[name], new) if known == "replace" else stored[name]
         if place == "prepend":
-            tables[name] = prepended(base, new[name], TABLE_COLUMNS[name])
-        else:
-            tables[name] = appended(base, new[name], TABLE_COLUMNS[name], NEW_ROW_ORDER[name])
+            return prepended(base, new[name], TABLE_COLUMNS[name])
+        return appended(base, new[name], TABLE_COLUMNS[name], NEW_ROW_ORDER[name])
+
+    def finish(name, rows, places, key):
+        """Save a stage's new rows. Only prepending needs to know the order in which they were taken."""
+        ordered = lambda: rows if place == "append" else rows.join(places(), key)
+        new[name] = step(name, lambda: ordered().withColumn("start", F.lit(progress.start)))
 
     if "events" in stages or "fights" in stages:
-        records = stage("event_records", I.event_records(pages))
+        records = step("event_records", lambda: I.event_records(pages))
     if "events" in stages:
-        listings = I.visited(I.event_listing_rows(pages))
-        result = checked("events", I.new_events(pages, stored["events"], kinds, known, event_recs=records, listings=listings))
-        finish("events", result.rows, first_places(I.listed_ids(listings, "page", "url"), "page"), "id")
+        listings = step("event_listings", lambda: I.visited(I.event_listing_rows(pages)))
+        result = checked("events", E.EVENT, lambda: I.new_events(pages, stored["events"], kinds, known, event_recs=records, listings=listings))
+        finish("events", result.rows, lambda: first_places(I.listed_ids(listings, "page", "url"), "page"), "id")
     if "fights" in stages:
-        result = checked("fights", I.new_fights(pages, stored["fights"], kinds, records, known))
-        order = tables["events"].groupBy(F.col("id").alias("event")).agg(F.min("line_no").alias("at"))
-        cards = I.card_table(records).groupBy("event", F.col("fight").alias("id")).agg(F.min("pos").alias("pos"))
-        # Cards of events that the table lacks come last, by event id.
-        taken = F.struct(F.col("at").isNull().alias("unknown"), "at", F.col("event").alias("card"), "pos")
-        places = cards.join(order, "event", "left").select("event", "id", taken.alias("taken"))
-        finish("fights", result.rows, places, ["event", "id"])
+        result = checked("fights", E.FIGHT, lambda: I.new_fights(pages, stored["fights"], kinds, records, known))
+
+        def card_order():
+            order = table("events").groupBy(F.col("id").alias("event")).agg(F.min("line_no").alias("at"))
+            cards = I.card_table(records).groupBy("event", F.col("fight").alias("id")).agg(F.min("pos").alias("pos"))
+            # Cards of events that the table lacks come last, by event id.
+            taken = F.struct(F.col("at").isNull().alias("unknown"), "at", F.col("event").alias("card"), "pos")
+            return cards.join(order, "event", "left").select("event", "id", taken.alias("taken"))
+
+        finish("fights", result.rows, card_order, ["event", "id"])
     if "fighters" in stages:
-        listed = I.listed_fighters(pages)
-        result = checked("fighters", I.new_fighters(pages, stored["fighters"], kinds, known, listed=listed))
-        finish("fighters", result.rows, first_places(listed, "letter", "page"), "id")
-        order = tables["fighters"].groupBy(F.col("id").alias("fighter")).agg(F.min("line_no").alias("at"))
+        listed = step("listed_fighters", lambda: I.listed_fighters(pages))
+        result = checked("fighters", E.FIGHTER, lambda: I.new_fighters(pages, stored["fighters"], kinds, known, listed=listed))
+        finish("fighters", result.rows, lambda: first_places(listed, "letter", "page"), "id")
         history = E.fighter_history_from(result.good)
-        places = history.join(order, "fighter").select("fighter", "pos", F.struct("at", "pos").alias("taken"))
-        finish("fighter_fights", history, places, ["fighter", "pos"])
+
+        def history_order():
+            order = table("fighters").groupBy(F.col("id").alias("fighter")).agg(F.min("line_no").alias("at"))
+            return history.join(order, "fighter").select("fighter", "pos", F.struct("at", "pos").alias("taken"))
+
+        finish("fighter_fights", history, history_order, ["fighter", "pos"])
 
     if on_error == "fail" and any(rejected.values()):
         bad = ", ".join(f"{n}: {c}" for n, c in rejected.items() if c)
-        raise RuntimeError(f"rejected pages ({bad}); nothing was published, staged rows are in {stage_dir}")
-    return Run(stored, tables, new, rejected)
+        raise RuntimeError(f"rejected pages ({bad}); nothing was published, staged rows are in {progress.folder}")
+    return Run(stored, table, new, rejected)
 
 
 def publish(spark: SparkSession, run: Run, out: str) -> DataFrame:
@@ -272,7 +322,7 @@ def run_ingest(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    stages=("events", "fights", "fighters"),
+    stages=STAGES,
     known: str = "skip",
     on_error: str = "reject",
     place: str = "append",
@@ -307,6 +357,46 @@ def ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return run_ingest(spark, root)
 
 
+def continue_run(spark: SparkSession, root: str, folder: str, until: str = STAGES[-1], landed_before: str | None = None) -> str | None:
+    """Start the run kept in ``folder``, or go on with it where an earlier start broke off.
+
+    Finished stages are not done again, and pages that landed after the first
+    start do not count. ``until`` ends this start after a stage. Once all stages
+    are done, the four tables are published in a new folder under ``folder``,
+    which is returned; a finished run just returns it again.
+    """
+    progress = Progress(spark, folder)
+    finished = lambda: next(iter(finished_folders(spark, f"{folder}/published", REPORT)), None)
+    if finished():
+        return finished()
+    pages = read_pages(spark, root)
+    if landed_before is not None:
+        pages = pages.filter(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
+    stages = STAGES[: STAGES.index(until) + 1]
+    run = build_run(spark, progress.begin(pages), _kinds(spark, root), _stores(spark, root), stages, progress=progress)
+    if stages != STAGES:
+        return None
+    publish(spark, run, f"{folder}/published/{uuid4().hex}")
+    return finished()
+
+
+def resumed_run(spark: SparkSession, root: str, breaks_after: str = "fights", landed_before: str = "2026-11-15") -> DataFrame:
+    """A run that breaks off after a stage and is started again once more pages have landed.
+
+    Per table and id in the published tables: its rows, and the start that loaded
+    those it gained, NULL if it gained none.
+    """
+    folder = fresh_folder(spark, "resumed-run")
+    continue_run(spark, root, folder, breaks_after, landed_before)
+    published, progress = continue_run(spark, root, folder), Progress(spark, folder)
+    parts = []
+    for name in STORE_OF:
+        rows = _entities(published_rows(spark, published, name), name).groupBy("_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        gained = _entities(spark.read.parquet(progress.finished(name)), name).groupBy("_id").agg(F.max("start").cast("bigint").alias("attempt"))
+        parts.append(rows.join(gained, "_id", "left").select(F.lit(name).alias("table_name"), F.col("_id").alias("id"), "n_rows", "attempt"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _entities(table: DataFrame, name: str) -> DataFrame:
     """A table's rows under the id they belong to: their own, or an edge's fighter."""
     return table.withColumn("_id", F.col("fighter" if name == "fighter_fights" else "id"))
@@ -363,6 +453,40 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def before_2025(date: Column) -> Column:
+    """Whether a date as events show it lies before 2025; an unreadable one does not."""
+    return month_day_year(date) < F.lit("2025-01-01").cast("date")
+
+
+def refresh_recent(spark: SparkSession, root: str, stop: Column | None = None) -> DataFrame:
+    """Load recent events and the fights on their cards again, and what that changed per table and id.
+
+    On each listing page, events are taken up to the first that meets ``stop``, any
+    condition on ``id`` and the columns of the event's first stored row, which are
+    NULL for an event that is not stored. By default it is a date before 2025.
+    The fresh rows replace all rows of their ids; both updated tables are written
+    to new folders, and so are the pages that failed, with the reason.
+    """
+    pages, kinds, stored = read_pages(spark, root), _kinds(spark, root), _stores(spark, root)
+    records = save(I.event_records(pages), spark, "event-records")
+    listed = I.listed_ids(I.visited(I.event_listing_rows(pages)), "url")
+    known = first_per_key(stored["events"]).drop("line_no")
+    taken = take_until(listed.join(known, "id", "left"), before_2025(F.col("date")) if stop is None else stop, ["url"])
+    events = I.new_events(pages, stored["events"], kinds, event_recs=records, wanted=taken.select("id"))
+    events = events.saved(lambda df: save(df, spark, "checked-recent-events"))
+    own_cards = records.join(events.good.select("id").distinct(), "id", "left_semi")
+    fights = I.new_fights(pages, stored["fights"], kinds, own_cards, "replace")
+    fights = fights.saved(lambda df: save(df, spark, "checked-recent-fights"))
+    changes = []
+    for name, result in (("events", events), ("fights", fights)):
+        save(result.rejects, spark, f"rejected-recent-{name}")
+        new = save(result.rows, spark, f"recent-{name}")
+        kept = _replaced(name, stored[name], {name: new})
+        table = save(appended(kept, new, TABLE_COLUMNS[name], NEW_ROW_ORDER[name]), spark, f"refreshed-{name}")
+        changes.append(table_changes(name, stored[name], table, new))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def successive_runs(spark: SparkSession, root: str, landed_before=("2026-10-15", "2026-12-01", None)) -> DataFrame:
     """Runs that each start from the tables the one before published, the first from none.
 

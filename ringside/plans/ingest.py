@@ -173,17 +173,19 @@ def event_records(pages) -> DataFrame:
     return E.event_records_from(E.parse_event_pages(pages))
 
 
-def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None, listings: DataFrame | None = None) -> StageResult:
+def new_events(pages, card_store, page_kinds, known: str = "skip", event_recs: DataFrame | None = None, listings: DataFrame | None = None, wanted: DataFrame | None = None) -> StageResult:
     """Events listed on visited pages that are not stored yet and whose page passes.
 
     A page passes when title, date and location are present and its card is
     not empty. A repeated listing entry gives one row. ``event_recs``, records
     of already parsed event pages, saves parsing the candidates again, and
-    ``listings``, the visited listing pages, parsing those.
+    ``listings``, the visited listing pages, parsing those. ``wanted``, if given,
+    holds the ids to load instead.
     """
     pages = as_source(pages)
-    listed = listed_ids(visited(event_listing_rows(pages)) if listings is None else listings, "url")
-    wanted = candidates(listed, card_store, known, ["url"])
+    if wanted is None:
+        listed = listed_ids(visited(event_listing_rows(pages)) if listings is None else listings, "url")
+        wanted = candidates(listed, card_store, known, ["url"])
     if event_recs is None:
         fetched = fetch(wanted, pages, page_kinds, E.EVENT)
         checked = _with_reason(E.event_records_from(fetched, keep=("lookup_error",)))

@@ -38,6 +38,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def finished_folders(spark: SparkSession, path: str, part: str = "") -> list[str]:
+    """Folders directly under ``path`` that were written completely, or whose ``part`` was, by name."""
+    if not path_exists(spark, path):
+        return []
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = [f"{path}/{status.getPath().getName()}" for status in jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)]
+    return [folder for folder in sorted(found) if path_exists(spark, "/".join(filter(None, (folder, part, "_SUCCESS"))))]
+
+
 def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Open a table that may not exist yet.
 

@@ -132,3 +132,10 @@ def test_frontiers(spark):
     assert len(per_letter) == 26 and per_letter["b"] == 2 and per_letter["a"] == 1
     captured = [(r["letter"], r["page"]) for r in fighters.filter("captured").collect()]
     assert captured == [("b", 2)]
+
+
+def test_a_huge_page_number_forms_no_long_array(spark):
+    pages = P.pages_frame(spark, [(P.event_listing_url(n), "event_listing", 200, "<p>x</p>") for n in (2, 3_000_000_000)])
+    kinds = spark.createDataFrame([("event_listing", "statistics/events/completed?page={page}", "http://stats.example/")], "kind string, path string, base_url string")
+    rows = FR.event_page_frontier(pages, kinds).take(3)
+    assert len(rows) == 3 and all(r["url"].endswith(f"page={r['page']}") for r in rows)

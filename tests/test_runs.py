@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from sitepages import (
     event_listing_url, event_page, event_url, fight_page, fight_url, fighter_listing_page, fighter_listing_url,
     fighter_page, fighter_url, listing_page, pages_frame,
@@ -75,6 +76,21 @@ def test_refreshing_replaces_all_rows_of_an_id(spark, site):
     }
 
 
+def test_recent_events_are_taken_until_a_condition_is_met(spark, site):
+    found = lambda stop: {(r["table_name"], r["id"]): (r["change"], r["n_rows"]) for r in CR.refresh_recent(spark, site, stop).collect()}
+    # Page 1 lists e1, e2, e1 and page 2 lists e3; only e2 is stored, with a date of 2026.
+    kept = {("events", "old"): ("kept", 1), ("fights", "f0"): ("kept", 1)}
+    assert found(F.col("title") == "Stale") == kept | {
+        ("events", "e1"): ("added", 1), ("events", "e2"): ("kept", 1), ("events", "e3"): ("added", 1),
+        **{("fights", f): ("added", 1) for f in ("f1", "f2", "f4")},
+    }
+    every = found(None)
+    assert every["events", "e2"] == ("changed", 1) and every["fights", "f3"] == ("added", 1)
+    assert {i: x for i, x in every.items() if i[0] == "events"} == {
+        (r["table_name"], r["id"]): (r["change"], r["n_rows"]) for r in CR.refresh_all(spark, site).collect() if r["table_name"] == "events"
+    }
+
+
 def test_a_run_on_published_tables_adds_nothing_and_keeps_their_order(spark, site, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     added = {r["table_name"]: r["added"] for r in CR.run_ingest(spark, site, first, stored=str(tmp_path / "none")).collect()}
@@ -114,3 +130,38 @@ def test_profile_versions_follow_changes_not_captures(spark, tmp_path):
     rows = C.fighter_versions(spark, str(tmp_path)).orderBy("version").collect()
     assert [(r["version"], r["name"], r["n_captures"]) for r in rows] == [(0, "Ann", 3), (1, "Anna", 1), (2, "Ann", 2)]
     assert [r["valid_to"] for r in rows] == [rows[1]["valid_from"], rows[2]["valid_from"], None]
+
+
+@pytest.mark.parametrize("stage", ["events", "fights"])
+def test_a_run_goes_on_after_the_stage_where_it_broke_off(spark, site, stage, tmp_path):
+    # The last page, a failed capture of a fight on the newest card, lands after the first start.
+    rows = CR.resumed_run(spark, site, stage, "2026-09-01 15:00:00").collect()
+    at = 1 if stage == "fights" else 2
+    assert {(r["table_name"], r["id"]): (r["n_rows"], r["attempt"]) for r in rows} == {
+        ("events", "old"): (1, None), ("events", "e1"): (1, 1), ("events", "e2"): (1, None), ("events", "e3"): (1, 1),
+        ("fights", "f0"): (1, None), **{("fights", f): (1, at) for f in ("f1", "f2", "f3", "f4")},
+        ("fighters", "a1"): (1, 2), ("fighters", "b1"): (1, 2),
+        ("fighter_fights", "a1"): (1, None), ("fighter_fights", "zz"): (1, None), ("fighter_fights", "b1"): (2, 2),
+    }
+
+
+def test_a_broken_step_is_done_again_and_a_finished_run_is_left_alone(spark, site, tmp_path, monkeypatch):
+    folder = str(tmp_path / "run")
+
+    def broken(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(CR.I, "new_fighters", broken)
+        with pytest.raises(OSError, match="made up"):
+            CR.continue_run(spark, site, folder)
+    assert not (tmp_path / "run" / "published").exists()
+    with monkeypatch.context() as patched:
+        patched.setattr(CR.I, "new_events", broken)
+        patched.setattr(CR.I, "new_fights", broken)
+        published = CR.continue_run(spark, site, folder)
+    assert {r["table_name"]: r["added"] for r in spark.read.parquet(f"{published}/{CR.REPORT}").collect()} == {
+        "events": 2, "fights": 4, "fighters": 2, "fighter_fights": 2,
+    }
+    monkeypatch.setattr(CR, "build_run", broken)
+    assert CR.continue_run(spark, site, folder) == published
