@@ -1,10 +1,11 @@
 """Web archives written as deterministic shards, and read back.
 
-Records are sorted by page id over the whole archive. Each task writes its range
-into files that roll over at a compressed size, every record a gzip member of its
-own, under a temporary name until the file is complete. A manifest with a row
-per file then lists what belongs to the archive; files of lost attempts are in
-no manifest.
+Records are sorted by page id over the whole archive and cut into shards where the
+pages' sizes say, so equal pages give equal files, however they were stored and on
+however many machines. A shard's files roll over at a compressed size, every
+record a gzip member of its own, under a temporary name until the file is complete.
+A manifest with a row per file then lists what belongs to the archive; files of
+lost attempts are in no manifest.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.llm.storage import committed_file, open_store, saved
@@ -25,6 +27,11 @@ from ringside.llm.words import whole_text
 from ringside.sources.tables import fresh_folder
 
 FILE_BYTES = 256 << 20
+# A shard takes one part in so many of all payloads, within these bounds in bytes.
+SHARDS = 256
+SHARD_BYTES = 4 << 20, 1 << 30
+# Page ids that always share a shard.
+BLOCK_IDS = 1024
 # Shorter payloads are always written in full.
 REVISIT_BYTES = 100
 DATE = "2000-01-01T00:00:00Z"
@@ -55,13 +62,26 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _shard_starts(sizes: DataFrame) -> np.ndarray:
+    """The first block of ids in each shard, from ``page_id, bytes`` of all pages with an id.
+
+    Blocks are counted in a row each, and the driver gets a number per shard.
+    """
+    blocks = sizes.groupBy(F.floor(F.col("page_id") / BLOCK_IDS).alias("block")).agg(F.sum("bytes").alias("bytes"))
+    total = blocks.agg(F.sum("bytes")).first()[0] or 0
+    shard_bytes = min(max(total // SHARDS, SHARD_BYTES[0]), SHARD_BYTES[1])
+    before = F.coalesce(F.sum("bytes").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shards = blocks.select("block", F.floor(before / shard_bytes).alias("shard")).groupBy("shard").agg(F.min("block").alias("block"))
+    return np.sort(shards.toArrow()["block"].to_numpy())
+
+
 def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) as WARC files in ``folder``; returns the manifest.
 
     Of pages with equal payloads of at least 100 bytes the one with the smallest
     id is kept in full, the others refer to it; if that page is repeated, so does
-    each further row of it. A missing body is an empty payload; pages without an
-    id come first and yield to any page with one.
+    each further row of it, by URL. A missing body is an empty payload; pages without
+    an id come first, by their digests, and yield to any page with one.
     """
     payload = whole_text(F.col("html").cast("string"))
     rows = pages.select(F.col("page_id").cast("long"), F.sha2(payload.cast("binary"), 256).alias("digest"), F.col("url").cast("string"), payload.cast("binary").alias("payload"))
@@ -71,11 +91,20 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
     notes = slim.join(firsts, "digest").select("page_id", "digest", "refers_to").distinct()
     records = rows.withColumn("note", F.lit(False)).unionByName(notes.withColumn("note", F.lit(True)), allowMissingColumns=True)
     names = [name for name, _ in (x.rsplit(" ", 1) for x in MANIFEST.split(", "))]
+    starts = _shard_starts(pages.where("page_id is not null").select(F.col("page_id").cast("long"), (F.octet_length(payload) + 1000).alias("bytes")))
+
+    @F.pandas_udf("long")
+    def shard_of(block: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, block.to_numpy(), side="right") + 255)
+
+    # Pages without an id have shards of their own, by the first byte of their digests.
+    by_digest = F.conv(F.substring("digest", 1, 2), 16, 10).cast("long")
+    shard = F.when(F.col("page_id").isNull(), by_digest).otherwise(shard_of(F.coalesce(F.floor(F.col("page_id") / BLOCK_IDS), F.lit(0))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
-        task, made, noted, refers_to, full, files = TaskContext.get().partitionId(), 0, None, None, False, ExitStack()
+        shard, made, noted, refers_to, full, files = None, 0, None, None, False, ExitStack()
         out, name, count, size, sha = None, "", 0, 0, hashlib.sha256()
 
         def closed() -> pa.RecordBatch:
@@ -84,6 +113,10 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
 
         with files:
             for row in (row for batch in batches for small in _slices(batch) for row in small.to_pylist()):
+                if row["shard"] != shard:
+                    if out:
+                        yield closed()
+                    out, shard, made = None, row["shard"], 0
                 key = (row["page_id"], row["digest"])
                 if row["note"]:
                     noted, refers_to, full = key, row["refers_to"], row["page_id"] == row["refers_to"]
@@ -96,7 +129,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
                     yield closed()
                     out = None
                 if not out:
-                    name, count, size, sha, made = f"pages-{task:06d}-{made:06d}.warc.gz", 0, 0, hashlib.sha256(), made + 1
+                    name, count, size, sha, made = f"pages-{shard:06d}-{made:06d}.warc.gz", 0, 0, hashlib.sha256(), made + 1
                     out = files.enter_context(committed_file(store, f"{path}/{name}"))
                 out.write(member)
                 sha.update(member)
@@ -104,7 +137,7 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, d
             if out:
                 yield closed()
 
-    ordered = records.repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest", F.desc("note"))
+    ordered = records.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.desc("note"), "url")
     return saved(ordered.mapInArrow(run, MANIFEST), "archive-manifest")
 
 

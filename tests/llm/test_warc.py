@@ -5,6 +5,7 @@ import hashlib
 
 import pytest
 
+from ringside.llm import warc
 from ringside.llm.warc import read_archive, write_archive
 
 LONG, OTHER = "<p>é" * 40, "<b>" * 60
@@ -53,3 +54,12 @@ def test_the_manifest_describes_complete_files_in_order(pages, tmp_path):
 def test_no_pages_make_no_files(spark, tmp_path):
     folder = str(tmp_path / "archive")
     assert read_archive(write_archive(spark.createDataFrame([], "page_id long, url string, html string"), folder), folder).count() == 0
+
+
+def test_equal_pages_give_equal_files(spark, pages, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", (2000, 1 << 30))
+    monkeypatch.setattr(warc, "BLOCK_IDS", 2)
+    more = pages.unionByName(spark.createDataFrame([(i % 90 + 20, f"http://a/{i}", f"{LONG}{i % 90}", "clash", "clash") for i in range(180)], pages.schema))
+    orders = [more.repartition(1), more.repartition(7, "url"), more.orderBy("html")]
+    found = [sorted(map(tuple, write_archive(own, str(tmp_path / str(i)), 1500).collect())) for i, own in enumerate(orders)]
+    assert found[0] == found[1] == found[2] and len({name[:12] for name, *_ in found[0]}) > 10
