@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringside.llm.sentence_pieces import SentencePieces, sentence_pieces
-from ringside.llm.tokens import TextEncoder, encoder, joined, spread, text_blocks
+from ringside.llm.tokens import BLOCK_CHARS, TextEncoder, encoder, joined, spread, text_blocks
 from ringside.llm.words import whole_text
 
 # Bytes of text whose matrices are multiplied at once.
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 16
+# Characters of the texts that are aligned at once, after larger blocks were encoded.
+ALIGNED_CHARS = 1 << 20
+# Words that each of the two encoders remembers, fewer than one encoder alone may.
+REMEMBERED_WORDS = 200_000
 ALIGNED = "doc_id long, n_a long, n_b long, n_overlaps long, n_groups long, groups string, links binary"
 
 
@@ -105,6 +109,7 @@ class TokenPairs:
     """
 
     def __init__(self, coder: TextEncoder, pieces: SentencePieces):
+        self.coder, self.pieces = coder, pieces
         table = {char: i for i, char in enumerate(_byte_spelling())}
         vocabulary = coder.tokenizer.get_vocab()
         spelled: list[bytes] = [b""] * (max(vocabulary.values()) + 1)
@@ -150,7 +155,7 @@ _PAIRS: dict[tuple[int, int], TokenPairs] = {}
 def _pairs(spec: str, model: bytes) -> TokenPairs:
     key = hash(spec), hash(model)
     if key not in _PAIRS:
-        _PAIRS[key] = TokenPairs(encoder(spec), sentence_pieces(model))
+        _PAIRS[key] = TokenPairs(encoder(spec, REMEMBERED_WORDS), sentence_pieces(model, REMEMBERED_WORDS))
     return _PAIRS[key]
 
 
@@ -169,6 +174,30 @@ def _spelled_groups(pairs: TokenPairs, a: np.ndarray, b: np.ndarray, links_a: np
     return pc.utf8_rtrim(joined(pairs.names, names, ends_a + ends_b), ";")
 
 
+def _own(ids: np.ndarray, ends: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts ``start`` to ``stop``, and where each text's end among them."""
+    before = ends[start - 1] if start else 0
+    return ids[before : ends[stop - 1]], ends[start:stop] - before
+
+
+def _aligned_texts(pairs: TokenPairs, texts: pa.Array, tokens_a: tuple[np.ndarray, np.ndarray], tokens_b: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
+    """The columns of ``ALIGNED`` but ``doc_id``, for texts that begin with the space before them."""
+    good = pc.greater(pc.binary_length(texts), 1)
+    for spelled, (ids, ends) in ((pairs.spelled_a, tokens_a), (pairs.spelled_b, tokens_b)):
+        good = pc.and_(good, pc.equal(joined(spelled, ids, ends), texts.cast(pa.binary())))
+    good = good.to_numpy(zero_copy_only=False)
+    counts_a, counts_b = (np.diff(ends, prepend=0) for _, ends in (tokens_a, tokens_b))
+    a, b = tokens_a[0][np.repeat(good, counts_a)], tokens_b[0][np.repeat(good, counts_b)]
+    ends_a, ends_b = np.cumsum(counts_a * good), np.cumsum(counts_b * good)
+    links_a, links_b, overlaps = aligned(pairs.lengths_a[a], pairs.lengths_b[b])
+    groups = np.searchsorted(links_a, ends_a)
+    overlaps = np.concatenate([[0], np.cumsum(overlaps)])[ends_a]
+    offsets = np.concatenate([[0], 4 * groups]).astype(np.int32)
+    links = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(pairs.numbers(a[links_a], b[links_b]).tobytes())])
+    totals = [pa.array(np.diff(x, prepend=0)) for x in (ends_a, ends_b, overlaps, groups)]
+    return [*totals, _spelled_groups(pairs, a, b, links_a, links_b, ends_a, ends_b), links]
+
+
 def aligned_documents(docs: DataFrame, spec: str, model: bytes) -> DataFrame:
     """The tokens of each document by a byte-level tokenizer (A) and a sentencepiece model (B), aligned by their bytes.
 
@@ -183,27 +212,16 @@ def aligned_documents(docs: DataFrame, spec: str, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((spec, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, coder, pieces = _pairs(*shared.value), encoder(shared.value[0]), sentence_pieces(shared.value[1])
+        pairs = _pairs(*shared.value)
         for batch in batches:
-            for first, last in text_blocks(pc.utf8_length(batch["text"]).to_pylist(), 4 << 20):
-                texts = batch["text"].slice(first, last - first)
-                spaced = pc.binary_join_element_wise(" ", texts, "")
-                (a, ends_a), (b, ends_b) = coder.ids(spaced), pieces.encode(texts)
-                good = pc.not_equal(texts, "")
-                for spelled, ids, ends in ((pairs.spelled_a, a, ends_a), (pairs.spelled_b, b, ends_b)):
-                    good = pc.and_(good, pc.equal(joined(spelled, ids, ends), spaced.cast(pa.binary())))
-                good = good.to_numpy(zero_copy_only=False)
-                counts_a, counts_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)
-                a, b = a[np.repeat(good, counts_a)], b[np.repeat(good, counts_b)]
-                ends_a, ends_b = np.cumsum(counts_a * good), np.cumsum(counts_b * good)
-                links_a, links_b, overlaps = aligned(pairs.lengths_a[a], pairs.lengths_b[b])
-                groups = np.searchsorted(links_a, ends_a)
-                numbers = pairs.numbers(a[links_a], b[links_b]).tobytes()
-                shared_bytes = np.concatenate([[0], np.cumsum(overlaps)])[ends_a]
-                links = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(np.concatenate([[0], 4 * groups]).astype(np.int32).tobytes()), pa.py_buffer(numbers)])
-                totals = [pa.array(np.diff(x, prepend=0)) for x in (ends_a, ends_b, shared_bytes, groups)]
-                columns = [batch["doc_id"].slice(first, last - first), *totals, _spelled_groups(pairs, a, b, links_a, links_b, ends_a, ends_b), links]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in ALIGNED.split(", ")])
+            sizes = pc.utf8_length(batch["text"]).to_pylist()
+            for first, last in text_blocks(sizes, BLOCK_CHARS):
+                texts = pc.binary_join_element_wise(" ", batch["text"].slice(first, last - first), "")
+                a, b = pairs.coder.ids(texts), pairs.pieces.encode(batch["text"].slice(first, last - first))
+                for start, stop in text_blocks(sizes[first:last], ALIGNED_CHARS):
+                    columns = _aligned_texts(pairs, texts.slice(start, stop - start), _own(*a, start, stop), _own(*b, start, stop))
+                    ids = batch["doc_id"].slice(first + start, stop - start)
+                    yield pa.RecordBatch.from_arrays([ids, *columns], [x.split()[0] for x in ALIGNED.split(", ")])
 
     return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text")).mapInArrow(run, ALIGNED)
 

@@ -39,7 +39,7 @@ _RUNS = re.compile(r"\w+|\W+")
 class SentencePieces:
     """Encoder for ``model``, the bytes of a merge-type sentencepiece model with byte fallback."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED_PIECES):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_proto=model)
@@ -52,7 +52,7 @@ class SentencePieces:
         self.spelled = pa.array([spelled.get(i, b"") for i in every], pa.binary())
         # Characters that stand side by side in some piece; elsewhere a word can be cut.
         self.neighbours = {piece[i : i + 2] for piece in self.costs for i in range(len(piece) - 1)}
-        self.words = PieceCodes(self._checked)
+        self.words, self.remembered = PieceCodes(self._checked, remembered), remembered
         # Pairs of symbols as numbers: pieces by their ids, then characters that only occur within pieces.
         characters = {char for piece in self.costs for char in piece}.difference(self.ids)
         numbers = self.ids | dict(zip(sorted(characters), range(len(every), len(every) + len(characters)), strict=True))
@@ -161,7 +161,7 @@ class SentencePieces:
 
     def _checked(self, words: list[str]) -> list[bytes]:
         """Ids of words, compared with those that the library gives to the same words in a row."""
-        if len(self.parts) > REMEMBERED_PIECES:
+        if len(self.parts) > self.remembered:
             self.parts = {}
         found = {}
         for start in range(0, len(words), 50_000):
@@ -201,11 +201,11 @@ class SentencePieces:
         return pc.replace_substring_regex(joined(self.spelled, ids, ends).view(pa.string()), r"\A ", "")
 
 
-def sentence_pieces(model: bytes) -> SentencePieces:
+def sentence_pieces(model: bytes, remembered: int = REMEMBERED_PIECES) -> SentencePieces:
     """The worker's encoder for ``model``, kept from task to task with the words it knows."""
-    key = hash(model)
+    key = hash((model, remembered))
     if key not in _MODELS:
-        _MODELS[key] = SentencePieces(model)
+        _MODELS[key] = SentencePieces(model, remembered)
     return _MODELS[key]
 
 

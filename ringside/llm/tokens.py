@@ -49,15 +49,15 @@ class PieceCodes:
     ``encode`` gives the codes of new pieces as bytes of 32-bit numbers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int):
+        self.encode, self.remembered = encode, remembered
         self.known: dict[str, int] = {}
         self.codes, self.starts, self.lengths = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def places(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece, by which ``starts`` and ``lengths`` tell where its codes lie."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.__init__(self.encode)
+        if len(self.known) > self.remembered:
+            self.__init__(self.encode, self.remembered)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         numbers = list(map(self.known.get, distinct))
@@ -76,7 +76,7 @@ class PieceCodes:
 class TextEncoder:
     """Encodes texts with the tokenizer that ``spec`` (the JSON of its file) describes."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, remembered: int = REMEMBERED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -92,7 +92,7 @@ class TextEncoder:
         self.space = " " if self.keeps_space else ""
         self.spelled_space = spelled(" ")[0][0] if self.keeps_space else ""
         # Pieces as they stand after a space, and at the start of a text.
-        self.later, self.first = PieceCodes(self._after_space), PieceCodes(self._ids)
+        self.later, self.first, self.remembered = PieceCodes(self._after_space, remembered), PieceCodes(self._ids, remembered), remembered
         self.parts: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -105,7 +105,7 @@ class TextEncoder:
 
     def _after_space(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that follow a space, put together from those of the words and marks in them."""
-        if len(self.parts) > REMEMBERED_PIECES:
+        if len(self.parts) > self.remembered:
             self.parts = {}
         parts, result = self.parts, [b""] * len(pieces)
         whole = [i for i, piece in enumerate(pieces) if not _PLAIN.fullmatch(piece) or "\n\n" in piece]
@@ -158,11 +158,11 @@ class TextEncoder:
         return np.split(ids.astype("<u4", copy=False), ends[:-1]) if len(texts) else []
 
 
-def encoder(spec: str) -> TextEncoder:
+def encoder(spec: str, remembered: int = REMEMBERED_PIECES) -> TextEncoder:
     """The worker's encoder for ``spec``, kept from task to task with the pieces it knows."""
-    key = hash(spec)
+    key = hash((spec, remembered))
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(spec)
+        _ENCODERS[key] = TextEncoder(spec, remembered)
     return _ENCODERS[key]
 
 
