@@ -26,6 +26,8 @@ PASSAGE_WORDS = 13
 SIMILARITY = 0.8
 # Benchmark text that is searched for at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 16 << 20
+# Pairs of a word in a text and one in an item that are compared at once.
+BLOCK_PAIRS = 2 << 20
 
 
 def short_masks(length: int) -> list[tuple[int, ...]]:
@@ -81,24 +83,49 @@ class Seeds:
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Distinct pairs (place in ``words``, item) where long items may begin to align."""
-        found = [np.empty((0, 2), np.int64)]
+        found = [np.empty(0, np.int64)]
         for mask, known, places in zip(MASKS, self.hashes, self.places, strict=True):
             hashes, at = _hashes(words, mask)
-            hit, same = _equal(hashes, known)
-            own, theirs = at[hit], places[same]
-            item = np.searchsorted(self.starts, theirs, side="right") - 1
-            # All hits on one diagonal of one item are one alignment.
-            found.append(np.stack([own - (theirs - self.starts[item]), item], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def short_passages(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+            for hit, same in _equal(hashes, known):
+                item = np.searchsorted(self.starts, places[same], side="right") - 1
+                # All hits on one diagonal of one item are one alignment. It may begin before the first word.
+                begin = at[hit] - (places[same] - self.starts[item]) + len(self.words)
+                found.append(np.unique(begin * len(self.items) + item))
+        begin, item = np.divmod(np.unique(np.concatenate(found)), len(self.items))
+        return np.stack([begin - len(self.words), item], axis=1)
+
+    def long_passages(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Passages of long items in the texts that begin at ``starts`` in ``words``, one for each alignment."""
+        at, item = self.hits(words).T
+        # An alignment may begin before its document's first word, but covers a seed inside it.
+        low, high = np.maximum(at, 0), np.minimum(at + np.diff(self.starts)[item] - SPAN, len(words))
+        row_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        for first, last in _blocks(high - low):
+            n = (high - low)[first:last]
+            hit = np.repeat(np.arange(first, last), n)
+            own = np.arange(n.sum()) + np.repeat(low[first:last] - np.cumsum(n) + n, n)
+            inside = own < starts[row_of[own] + 1] - SPAN
+            hit, own = hit[inside], own[inside]
+            row = row_of[own]
+            equal = (words[own] == self.words[own - at[hit] + self.starts[item[hit]]]) & (words[own] > 0)
+            total = np.concatenate([[0], np.cumsum(equal)])
+            if len(own) < PASSAGE_WORDS:
+                continue
+            tail = PASSAGE_WORDS - 1
+            together = (hit[tail:] == hit[:-tail]) & (row[tail:] == row[:-tail])
+            full = np.flatnonzero(together & (total[PASSAGE_WORDS:] - total[:-PASSAGE_WORDS] >= SIMILARITY * PASSAGE_WORDS))
+            edge = np.flatnonzero((np.diff(hit[full], prepend=-1) != 0) | (np.diff(row[full], prepend=-1) != 0))
+            begin, end = full[edge], full[np.append(edge[1:], len(full))[: len(edge)] - 1] + PASSAGE_WORDS
+            yield np.stack([row[begin], item[hit[begin]], own[begin] - starts[row[begin]], end - begin, total[end] - total[begin]])
+
+    def short_passages(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Passages of whole short items in the texts that begin at ``starts`` in ``words``."""
         found = [np.empty(0, np.int64)]
         for shape, (known, items, shifts) in self.short.items():
             hashes, at = _hashes(words, shape)
-            hit, same = _equal(hashes, known)
-            place = at[hit] - shifts[same]
-            found.append((place * len(self.items) + items[same])[place >= 0])
+            for hit, same in _equal(hashes, known):
+                place = at[hit] - shifts[same]
+                found.append(np.unique((place * len(self.items) + items[same])[place >= 0]))
         place, item = np.divmod(np.unique(np.concatenate(found)), len(self.items))
         row = np.searchsorted(starts, place, side="right") - 1
         length = self.starts[item + 1] - self.starts[item] - SPAN
@@ -109,15 +136,28 @@ class Seeds:
             own = np.flatnonzero(length > i)
             equal[own] += words[place[own] + i] == self.words[self.starts[item[own]] + i]
         good = equal >= SIMILARITY * length
-        yield from zip(*(x[good].tolist() for x in (row, item, place - starts[row], length, equal)), strict=True)
+        return np.stack([row, item, place - starts[row], length, equal])[:, good]
+
+
+def _blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Slices of ``sizes`` that add up to ``BLOCK_PAIRS`` each, or to one size more."""
+    total = np.cumsum(sizes)
+    first = 0
+    while first < len(sizes):
+        last = int(np.searchsorted(total, total[first] - sizes[first] + BLOCK_PAIRS, side="right"))
+        last = max(last, first + 1)
+        yield first, last
+        first = last
 
 
-def _equal(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in ``hashes`` and in the sorted ``known`` of all pairs of equal hashes."""
+def _equal(hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``hashes`` and in the sorted ``known`` of all pairs of equal hashes, block by block."""
     low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
-    hit = np.flatnonzero(high > low)
-    n = (high - low)[hit]
-    return np.repeat(hit, n), np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    hits = np.flatnonzero(high > low)
+    for first, last in _blocks((high - low)[hits]):
+        hit = hits[first:last]
+        n = (high - low)[hit]
+        yield np.repeat(hit, n), np.repeat(low[hit] - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def _hash(words: np.ndarray, at: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -140,29 +180,36 @@ def _hashes(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nd
 
 
 def passages(texts: pa.Array, seeds: Seeds) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(row, item, first word, words, equal words)`` of each benchmark passage in ``texts``."""
+    """``(row, item, first word, words, equal words)`` of each benchmark passage in ``texts``.
+
+    Finds of one item that overlap or touch are one passage; its equal words are
+    those of the find with most of them.
+    """
     split = [folded_words(text.as_py()) for text in texts]
     starts = np.cumsum([0, *(len(words) + SPAN for words in split)])
     gap = [0] * SPAN
     words = np.array([n for own in split for n in [*(seeds.numbers.get(w, 0) for w in own), *gap]], np.int64)
-    yield from seeds.short_passages(words, starts)
-    hits = seeds.hits(words)
-    # An alignment may begin before its document's first word, but covers a seed inside it.
-    for at, item in hits.tolist():
-        first, length = int(seeds.starts[item]), int(seeds.starts[item + 1] - seeds.starts[item]) - SPAN
-        own = np.arange(max(at, 0), min(at + length, len(words)))
-        equal = (words[own] == seeds.words[own - at + first]) & (words[own] > 0)
-        rows = np.searchsorted(starts, own, side="right") - 1
-        for row in np.unique(rows[equal]).tolist():
-            inside = (rows == row) & (own < starts[row + 1] - SPAN)
-            place, same = own[inside], equal[inside].astype(np.int64)
-            if len(same) < PASSAGE_WORDS:
-                continue
-            total = np.concatenate([[0], np.cumsum(same)])
-            full = np.flatnonzero(total[PASSAGE_WORDS:] - total[:-PASSAGE_WORDS] >= SIMILARITY * PASSAGE_WORDS)
-            if len(full):
-                begin, end = int(full[0]), int(full[-1]) + PASSAGE_WORDS
-                yield row, item, int(place[begin] - starts[row]), end - begin, int(total[end] - total[begin])
+    found = np.concatenate([seeds.short_passages(words, starts), *seeds.long_passages(words, starts)], axis=1)
+    row, item, first, length, equal = found[:, np.lexsort(found[2::-1])]
+    if not len(row):
+        return
+    # Texts and items lie one after the other on a common line, so that one running maximum tells where a passage ends.
+    base = (row * len(seeds.items) + item) * (len(words) + 1)
+    reach = np.maximum.accumulate(base + first + length)
+    apart = np.append(True, (base[1:] != base[:-1]) | (base[1:] + first[1:] > reach[:-1]))
+    begin = np.flatnonzero(apart)
+    end = np.append(begin[1:], len(row)) - 1
+    merged = row[begin], item[begin], first[begin], reach[end] - base[begin] - first[begin], np.maximum.reduceat(equal, begin)
+    yield from zip(*(x.tolist() for x in merged), strict=True)
+
+
+def shared_passages(found: Iterator[tuple[int, int, int, int, int]], items: list[list[int | None]]) -> Iterator[tuple]:
+    """``(row, item ids, first word, words, equal words)``: items found in the same words of a text, together."""
+    together = defaultdict(list)
+    for row, item, *stretch in found:
+        together[row, *stretch] += items[item]
+    for (row, *stretch), ids in together.items():
+        yield row, sorted(ids, key=lambda x: (x is not None, x or 0)), *stretch
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Seeds]:
@@ -187,9 +234,12 @@ def _text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark passage in ``docs``: ``doc_id, item_ids, first_word, n_words, n_equal``.
 
-    ``item_ids`` are the items with that text. Documents without a passage have
-    no row; missing and empty texts have none. Repeated documents are reported
-    each. Letter case is ignored for A-Z.
+    ``item_ids`` are all items found in just these words, such as those that share
+    an opening. Finds of one item that overlap are one passage, and ``n_equal``
+    is the most words that agree in one of them. Documents without a passage
+    have no row; missing and empty texts have none. Repeated documents are
+    reported each. Letter case is ignored for A-Z. A benchmark of over 16 M
+    characters is searched in blocks, each with rows of its own.
     """
     found = docs.sparkSession.createDataFrame([], LEAKS)
     for seeds in blocks(benchmark):
@@ -206,7 +256,8 @@ def _leaks(docs: DataFrame, seeds: Seeds) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in _text_slices(batch)):
-            rows = [(part["doc_id"][row].as_py(), shared.value.items[item], *rest) for row, item, *rest in passages(part["text"], shared.value)]
+            found = shared_passages(passages(part["text"], shared.value), shared.value.items)
+            rows = [(part["doc_id"][row].as_py(), *rest) for row, *rest in found]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "item_ids", "first_word", "n_words", "n_equal"])
 

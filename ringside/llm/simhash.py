@@ -117,7 +117,9 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     found = near_duplicate_groups(docs)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept")
     kept = found.groupBy("root").agg(first).select("kept.doc_id", "kept.text_hash")
-    keyed = docs.withColumns({"__id": F.col("doc_id").cast("long"), "__hash": F.xxhash64("text")})
-    kept = kept.select(F.col("doc_id").alias("__kept_id"), F.col("text_hash").alias("__kept_hash"))
-    same = F.col("__id").eqNullSafe(F.col("__kept_id")) & (F.col("__hash") == F.col("__kept_hash"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["__id", "__hash"]).select(*docs.columns)
+    # The join and the removal of copies use the same plain keys, so the texts are shuffled once for both.
+    keys = {"__missing": F.col("doc_id").isNull(), "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0))}
+    keyed = docs.withColumns(keys | {"__hash": F.xxhash64("text")})
+    kept = kept.select(*[column.alias(name) for name, column in keys.items()], F.col("text_hash").alias("__hash"))
+    names = ["__missing", "__id", "__hash"]
+    return keyed.join(kept, names, "left_semi").dropDuplicates(names).select(*docs.columns)
