@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cache, reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from ringside.operators.ordering import number_rows
 from ringside.operators.tables import first_per_key, replace_by_key
 from ringside.plans import ingest as I
 from ringside.sources.csv import read_csv, write_csv
-from ringside.sources.tables import finished_folders, fresh_folder, path_exists, read_pages, read_table, scan_or_empty
+from ringside.sources.tables import finished_folders, fresh_folder, path_exists, read_pages, read_table, scan_or_empty, written_files
 
 # Column names of the published CSV tables, in order, as the crawl has always written them.
 CSV_HEADERS = {
@@ -43,6 +43,7 @@ TABLE_COLUMNS = {
 }
 STORE_OF = {"events": "card_store", "fights": "fight_store", "fighters": "fighter_store", "fighter_fights": "bout_store"}
 REPORT = "run_report"
+COUNTS = "table_name string, stored bigint, added bigint, rejected bigint, total bigint"
 STAGES = ("events", "fights", "fighters")
 NEW_ROW_ORDER = {"events": ("id",), "fights": ("event", "id"), "fighters": ("id",), "fighter_fights": ("fighter", "fight", "opponent")}
 
@@ -55,12 +56,18 @@ def save(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
 
 
 def appended(stored: DataFrame, new: DataFrame, columns, order) -> DataFrame:
-    """The stored table with the new rows after it; new rows continue ``line_no``."""
+    """The stored table with the new rows after it, which continue ``line_no``; ``is_new`` marks them."""
     base = stored.agg(F.max("line_no")).first()[0]
     base = 0 if base is None else base + 1
     numbered = number_rows(new.select(*columns), [F.col(c) for c in order], "_pos")
     tail = numbered.select(*columns, (F.lit(base) + F.col("_pos")).cast("bigint").alias("line_no"))
-    return stored.select(*columns, "line_no").unionByName(tail)
+    mark = lambda rows, new: rows.withColumn("is_new", F.lit(new))
+    return mark(stored.select(*columns, "line_no"), False).unionByName(mark(tail, True))
+
+
+def save_appended(spark: SparkSession, stored: DataFrame, new: DataFrame, name: str, purpose: str) -> DataFrame:
+    """Write the stored table ``name`` with its new rows after it to a new folder."""
+    return save(appended(stored, new, TABLE_COLUMNS[name], NEW_ROW_ORDER[name]).drop("is_new"), spark, purpose)
 
 
 def _stores(spark, root):
@@ -86,7 +93,7 @@ def ingest_events(spark: SparkSession, root: str, known: str = "skip") -> DataFr
     result = result.saved(lambda df: save(df, spark, "checked-events"))
     new = save(result.rows, spark, "new-events")
     save(result.rejects, spark, "rejected-events")
-    save(appended(stored, new, E.EVENT_COLUMNS, NEW_ROW_ORDER["events"]), spark, "events")
+    save_appended(spark, stored, new, "events", "events")
     return new
 
 
@@ -104,7 +111,7 @@ def ingest_fights(spark: SparkSession, root: str, known: str = "skip") -> DataFr
     result = result.saved(lambda df: save(df, spark, "checked-fights"))
     new = save(result.rows, spark, "new-fights")
     save(result.rejects, spark, "rejected-fights")
-    save(appended(stored, new, E.FIGHT_COLUMNS, NEW_ROW_ORDER["fights"]), spark, "fights")
+    save_appended(spark, stored, new, "fights", "fights")
     return new
 
 
@@ -117,8 +124,8 @@ def ingest_fighters(spark: SparkSession, root: str, known: str = "skip") -> Data
     new = save(result.rows, spark, "new-fighters")
     new_edges = save(result.edges, spark, "new-fighter-fights")
     save(result.rejects, spark, "rejected-fighters")
-    save(appended(fighters, new, E.FIGHTER_COLUMNS, NEW_ROW_ORDER["fighters"]), spark, "fighters")
-    save(appended(edges, new_edges, E.EDGE_COLUMNS, NEW_ROW_ORDER["fighter_fights"]), spark, "fighter-fights")
+    save_appended(spark, fighters, new, "fighters", "fighters")
+    save_appended(spark, edges, new_edges, "fighter_fights", "fighter-fights")
     return new
 
 
@@ -142,12 +149,14 @@ class Run:
 
     ``table`` gives a finished table by name, in ``line_no`` order; ``new`` holds
     the rows each gained and ``rejected`` the number of rejected pages per stage.
+    ``replaces`` tells whether new rows took the place of stored ones.
     """
 
     stored: dict
     table: Callable[[str], DataFrame]
     new: dict
     rejected: dict
+    replaces: bool = False
 
     @property
     def tables(self) -> dict:
@@ -169,12 +178,14 @@ def published_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def published_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A published table with ``line_no``, its rows' places in the files.
 
-    Part files follow each other by name, and each is read by one task from
-    its start, so file name and reading order give the saved order.
+    The run's report lists the files in order, whatever their names, and each is
+    read by one task from its start. The list has one short entry per file.
     """
-    rows = published_rows(spark, folder, name)
-    placed = rows.select("*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"))
-    return number_rows(placed, ["_file", "_row"], "line_no").drop("_file", "_row")
+    file = F.element_at(F.split(F.input_file_name(), "/"), -1).alias("_file")
+    rows = published_rows(spark, folder, name).select("*", file, F.monotonically_increasing_id().alias("_row"))
+    report = scan_or_empty(spark, f"{folder}/{REPORT}", T.StructType.fromDDL(f"{COUNTS}, files array<string>"))
+    files = report.filter(F.col("table_name") == name).select(F.posexplode("files").alias("_place", "_file"))
+    return number_rows(rows.join(F.broadcast(files), "_file"), ["_place", "_row"], "line_no").drop("_file", "_place", "_row")
 
 
 def prepended(stored: DataFrame, new: DataFrame, columns) -> DataFrame:
@@ -303,19 +314,22 @@ def build_run(
     if on_error == "fail" and any(rejected.values()):
         bad = ", ".join(f"{n}: {c}" for n, c in rejected.items() if c)
         raise RuntimeError(f"rejected pages ({bad}); nothing was published, staged rows are in {progress.folder}")
-    return Run(stored, table, new, rejected)
+    return Run(stored, table, new, rejected, known == "replace")
 
 
 def publish(spark: SparkSession, run: Run, out: str) -> DataFrame:
-    """Write the finished tables as header CSV under ``out``, then the report that makes them valid."""
+    """Write the finished tables as header CSV under ``out``, then the report that makes them valid.
+
+    Rows are counted while they are written. The report also lists each table's files in order.
+    """
     rows = []
     for name, table in run.tables.items():
-        export_table(table, name, f"{out}/{name}")
-        added = run.new[name].count() if name in run.new else 0
-        rows.append((name, run.stored[name].count(), added, run.rejected.get(name, 0), table.count()))
-    report = spark.createDataFrame(rows, "table_name string, stored bigint, added bigint, rejected bigint, total bigint")
+        total, added = export_table(table, name, f"{out}/{name}")
+        stored = run.stored[name].count() if run.replaces else total - added
+        rows.append((name, stored, added, run.rejected.get(name, 0), total, written_files(spark, f"{out}/{name}")))
+    report = spark.createDataFrame(rows, f"{COUNTS}, files array<string>")
     report.coalesce(1).write.parquet(f"{out}/{REPORT}")
-    return report
+    return report.drop("files")
 
 
 def run_ingest(
@@ -482,7 +496,7 @@ def refresh_recent(spark: SparkSession, root: str, stop: Column | None = None) -
         save(result.rejects, spark, f"rejected-recent-{name}")
         new = save(result.rows, spark, f"recent-{name}")
         kept = _replaced(name, stored[name], {name: new})
-        table = save(appended(kept, new, TABLE_COLUMNS[name], NEW_ROW_ORDER[name]), spark, f"refreshed-{name}")
+        table = save_appended(spark, kept, new, name, f"refreshed-{name}")
         changes.append(table_changes(name, stored[name], table, new))
     return reduce(DataFrame.unionByName, changes)
 
@@ -515,14 +529,20 @@ FROM bout_store
 """
 
 
-def export_table(stored: DataFrame, name: str, path: str) -> None:
+def export_table(stored: DataFrame, name: str, path: str) -> tuple[int, int]:
     """Write a stored table as the crawl publishes it: header CSV in saved (``line_no``) order.
 
     The header is the crawl's own; ``line_no`` itself is not written. The
     sort is range-partitioned, so the part files follow each other in order.
+    Returns how many rows were written, and how many of them ``is_new`` marks.
     """
-    ordered = stored.orderBy("line_no").select(*TABLE_COLUMNS[name])
-    write_csv(ordered, path, CSV_HEADERS[name])
+    counts = Observation()
+    is_new = F.col("is_new") if "is_new" in stored.columns else F.lit(False)
+    total, added = F.count(F.lit(1)).alias("total"), F.count_if(is_new).alias("added")
+    # Above the sort, which reads its input twice, each row is counted once.
+    ordered = stored.orderBy("line_no").observe(counts, total, added)
+    write_csv(ordered.select(*TABLE_COLUMNS[name]), path, CSV_HEADERS[name])
+    return counts.get.get("total", 0), counts.get.get("added", 0)
 
 
 def exported_edges(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""What the stored fight results say: records before each fight, and a ranking of fighters.
+"""What the stored fight results say: records and common opponents before each fight, and a ranking of fighters.
 
-Both start from single results: an edge of the stored edge table gives its
+All start from single results: an edge of the stored edge table gives its
 fighter a result in a fight and the opponent the mirrored one. Results that are
 repeated, or seen from both sides, count once.
 """
@@ -19,7 +19,7 @@ TOLERANCE = 1e-11
 ROUNDS_PER_TABLE = 12
 
 
-def _mirrored(result: Column) -> Column:
+def mirrored(result: Column) -> Column:
     return F.when(result == "win", "loss").when(result == "loss", "win").otherwise(result)
 
 
@@ -27,7 +27,7 @@ def fight_results(edges: DataFrame) -> DataFrame:
     """Each distinct ``fight, fighter, result``, opponents included; NULL results are none."""
     sides = F.array(
         F.struct("fighter", "result"),
-        F.struct(F.col("opponent").alias("fighter"), _mirrored(F.col("result")).alias("result")),
+        F.struct(F.col("opponent").alias("fighter"), mirrored(F.col("result")).alias("result")),
     )
     rows = edges.filter(F.col("result").isNotNull()).select("fight", F.explode(sides).alias("side"))
     return rows.select("fight", "side.fighter", "side.result").filter(F.col("fighter").isNotNull()).distinct()
@@ -35,7 +35,7 @@ def fight_results(edges: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ records before fights
 
-PREFIGHT_RECORDS_SQL = """
+DATED_FIGHTS_SQL = """
 WITH fights AS (
     SELECT id, event, red_id, blue_id FROM fight_store
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1
@@ -45,7 +45,9 @@ WITH fights AS (
     FROM card_store QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no) = 1
 ), dated AS (
     SELECT f.id, c.date, f.red_id, f.blue_id FROM fights f LEFT JOIN cards c USING (event)
-), results AS (
+)"""
+
+PREFIGHT_RECORDS_SQL = DATED_FIGHTS_SQL + """, results AS (
     SELECT fight, fighter, result FROM bout_store WHERE result IS NOT NULL
     UNION
     SELECT fight, opponent, CASE result WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE result END
@@ -99,6 +101,14 @@ def records_by_day(corners: DataFrame, past: DataFrame) -> DataFrame:
     )
 
 
+def dated_fights(spark: SparkSession, root: str) -> DataFrame:
+    """``id, date, red_id, blue_id`` of every stored fight; the date is its event's, NULL if that is unknown."""
+    cards = first_per_key(read_table(spark, root, "card_store"))
+    dates = cards.select(F.col("id").alias("event"), month_day_year("date").alias("date"))
+    fights = first_per_key(read_table(spark, root, "fight_store")).join(dates, "event", "left")
+    return fights.select("id", "date", "red_id", "blue_id")
+
+
 def prefight_records(spark: SparkSession, root: str) -> DataFrame:
     """Per stored fight its date and winner, and the wins, losses and days off each corner brought into it.
 
@@ -106,10 +116,7 @@ def prefight_records(spark: SparkSession, root: str) -> DataFrame:
     have won has no winner; without a date or a corner's id, that corner's
     values are NULL.
     """
-    cards = first_per_key(read_table(spark, root, "card_store"))
-    dates = cards.select(F.col("id").alias("event"), month_day_year("date").alias("date"))
-    fights = first_per_key(read_table(spark, root, "fight_store")).join(dates, "event", "left")
-    fights = fights.select("id", "date", "red_id", "blue_id")
+    fights = dated_fights(spark, root)
     results = fight_results(read_table(spark, root, "bout_store"))
 
     dated = fights.filter(F.col("date").isNotNull())
@@ -131,6 +138,82 @@ def prefight_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------- common opponents
+
+COMMON_OPPONENTS_SQL = DATED_FIGHTS_SQL + """, sides AS (
+    SELECT fight, fighter AS own, opponent AS other, result FROM bout_store
+    UNION
+    SELECT fight, opponent, fighter, CASE result WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE result END FROM bout_store
+), met AS (
+    SELECT s.*, d.date FROM sides s JOIN dated d ON d.id = s.fight
+)
+SELECT d.id, r.other AS opponent, d.red_id, d.blue_id,
+    count(DISTINCT r.fight) FILTER (r.result = 'win') AS red_wins, count(DISTINCT r.fight) FILTER (r.result = 'loss') AS red_losses,
+    count(DISTINCT b.fight) FILTER (b.result = 'win') AS blue_wins, count(DISTINCT b.fight) FILTER (b.result = 'loss') AS blue_losses
+FROM dated d
+JOIN met r ON r.own = d.red_id AND r.date < d.date
+JOIN met b ON b.own = d.blue_id AND b.other = r.other AND b.date < d.date
+WHERE d.red_id <> d.blue_id AND r.other NOT IN (d.red_id, d.blue_id)
+GROUP BY d.id, r.other, d.red_id, d.blue_id
+"""
+
+
+def meetings(edges: DataFrame, fights: DataFrame) -> DataFrame:
+    """``own, other, first, days``: whom each fighter met, when first, and its wins and losses on each such day.
+
+    Repeated edges and the two sides of one meeting count once per fight. A pair
+    has one entry per calendar day at most, which bounds the list.
+    """
+    sides = F.array(
+        F.struct(F.col("fighter").alias("own"), F.col("opponent").alias("other"), "result"),
+        F.struct(F.col("opponent").alias("own"), F.col("fighter").alias("other"), mirrored(F.col("result")).alias("result")),
+    )
+    rows = edges.select("fight", F.explode(sides).alias("side")).select("fight", "side.*").dropna(subset=["own", "other"])
+    once = lambda result: F.max(F.when(F.col("result") == result, 1).otherwise(0))
+    per_fight = rows.groupBy("fight", "own", "other").agg(once("win").alias("wins"), once("loss").alias("losses"))
+    dated = per_fight.join(fights.select(F.col("id").alias("fight"), "date").dropna(), "fight")
+    per_day = dated.groupBy("own", "other", "date").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    return per_day.groupBy("own", "other").agg(
+        F.min("date").alias("first"), F.collect_list(F.struct("date", "wins", "losses")).alias("days")
+    )
+
+
+def common_opponents(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored fight and fighter whom both corners had met on earlier days: each corner's wins and losses against it.
+
+    Of the two corners, the one that met fewer fighters lists them, and each is
+    looked up among those of the other. So a fighter with very many fights is
+    looked up in, not listed once for each of its fights.
+    """
+    fights = dated_fights(spark, root)
+    path = fresh_folder(spark, "meetings")
+    meetings(read_table(spark, root, "bout_store"), fights).write.parquet(path)
+    met = spark.read.parquet(path)
+    known = met.groupBy("own").agg(F.count(F.lit(1)).alias("n"))
+    pairs = fights.filter((F.col("red_id") != F.col("blue_id")) & F.col("date").isNotNull())
+    for side in ("red", "blue"):
+        pairs = pairs.join(known.toDF(f"{side}_id", f"{side}_n"), f"{side}_id")
+    red_lists = F.col("red_n") <= F.col("blue_n")
+    pairs = pairs.select(
+        "id", "date", "red_id", "blue_id", red_lists.alias("red_lists"),
+        F.when(red_lists, F.col("red_id")).otherwise(F.col("blue_id")).alias("lister"),
+        F.when(red_lists, F.col("blue_id")).otherwise(F.col("red_id")).alias("owner"),
+    )
+    listed = pairs.join(met.toDF("lister", "opponent", "first", "listed"), "lister")
+    listed = listed.filter((F.col("first") < F.col("date")) & (F.col("opponent") != F.col("owner")) & (F.col("opponent") != F.col("lister"))).drop("first")
+    both = listed.join(met.toDF("owner", "opponent", "first", "found"), ["owner", "opponent"]).filter(F.col("first") < F.col("date"))
+
+    def total(days, column):
+        earlier = F.filter(days, lambda day: day["date"] < F.col("date"))
+        return F.aggregate(earlier, F.lit(0).cast("bigint"), lambda n, day: n + day[column]).alias(column)
+
+    red, blue = (F.when(F.col("red_lists") == own, F.col("listed")).otherwise(F.col("found")) for own in (True, False))
+    return both.select(
+        "id", "opponent", "red_id", "blue_id",
+        *[total(days, column).alias(f"{side}_{column}") for side, days in (("red", red), ("blue", blue)) for column in ("wins", "losses")],
+    )
+
+
 # ------------------------------------------------------------------- ranking
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -47,6 +48,18 @@ def finished_folders(spark: SparkSession, path: str, part: str = "") -> list[str
     return [folder for folder in sorted(found) if path_exists(spark, "/".join(filter(None, (folder, part, "_SUCCESS"))))]
 
 
+def written_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files that Spark wrote under ``path``, in the order of the rows in them.
+
+    A name holds the number of its task and of the file within that task; both
+    grow beyond their leading zeros, so they are compared as numbers.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [status.getPath().getName() for status in jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)]
+    numbered = [(re.match(r"part-(\d+)-.*?(?:-c(\d+))?\.", name), name) for name in names]
+    return [name for *_, name in sorted((int(found[1]), int(found[2] or 0), name) for found, name in numbered if found)]
+
+
 def scan_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Open a table that may not exist yet.
 

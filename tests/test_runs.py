@@ -12,6 +12,7 @@ from sitepages import (
 from ringside.operators import entities as E
 from ringside.plans import captures as C
 from ringside.plans import crawl as CR
+from ringside.sources.tables import written_files
 
 EVENT_DATE = "May 02, 2026"
 ROUND = [("Round:", "1"), ("Time:", "1:00")]
@@ -165,3 +166,29 @@ def test_a_broken_step_is_done_again_and_a_finished_run_is_left_alone(spark, sit
     }
     monkeypatch.setattr(CR, "build_run", broken)
     assert CR.continue_run(spark, site, folder) == published
+
+
+def test_published_rows_follow_the_order_of_files_in_the_report(spark, tmp_path):
+    # Invented events in files whose names sort the other way round.
+    names = ["part-99999-z-c000.csv", "part-100000-b-c000.csv", "part-100000-a-c001.csv"]
+    (tmp_path / "events").mkdir()
+    for i, name in enumerate(names):
+        (tmp_path / "events" / name).write_text("id,title,date,location\n" + "".join(f"e{2 * i + k},t,d,l\n" for k in range(2)))
+    assert written_files(spark, str(tmp_path / "events")) == names
+    for order in (names, names[::-1]):
+        out = tmp_path / order[0]
+        out.mkdir()
+        (out / "events").symlink_to(tmp_path / "events")
+        spark.createDataFrame([("events", 0, 6, 0, 6, order)], f"{CR.COUNTS}, files array<string>").write.parquet(str(out / CR.REPORT))
+        ids = [r["id"] for r in CR.published_table(spark, str(out), "events").orderBy("line_no").collect()]
+        assert ids == [f"e{2 * names.index(name) + k}" for name in order for k in range(2)]
+
+
+def test_publishing_counts_rows_while_it_writes_them(spark, tmp_path, monkeypatch):
+    stored = spark.createDataFrame([("e1", "t", "d", "l", 0)], "id string, title string, date string, location string, line_no long")
+    new = spark.createDataFrame([(f"n{i}", "t", "d", "l") for i in range(50)], "id string, title string, date string, location string")
+    table = CR.appended(stored, new, CR.TABLE_COLUMNS["events"], ["id"])
+    run = CR.Run({"events": stored, "fights": stored.limit(0)}, {"events": table, "fights": stored.limit(0).selectExpr("line_no", *[f"id AS {c}" for c in CR.TABLE_COLUMNS["fights"]])}.get, {"events": new}, {"events": 3})
+    monkeypatch.setattr(type(stored), "count", lambda df: pytest.fail("a table was read to count it"))
+    report = CR.publish(spark, run, str(tmp_path / "out"))
+    assert sorted(map(tuple, report.collect())) == [("events", 1, 50, 3, 51), ("fights", 0, 0, 0, 0)]

@@ -36,6 +36,7 @@ CASES = [
     (J.typed_fighters, J.TYPED_FIGHTERS_SQL),
     (CR.exported_edges, CR.EXPORTED_EDGES_SQL),
     (RS.prefight_records, RS.PREFIGHT_RECORDS_SQL),
+    (RS.common_opponents, RS.COMMON_OPPONENTS_SQL),
 ]
 
 
