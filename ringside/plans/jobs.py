@@ -22,6 +22,7 @@ from ringside.operators import frontier as FR
 from ringside.operators import reshape as R
 from ringside.operators import tables as T
 from ringside.plans import ingest as I
+from ringside.sources.keyed_tables import change_keyed_table, create_keyed_table, read_keyed_table
 from ringside.sources.tables import fresh_folder, read_pages, read_table
 
 FIGHTER_STORE_COLUMNS = E.FIGHTER_COLUMNS
@@ -565,6 +566,16 @@ FROM fighter_store f LEFT JOIN wide w ON w.fighter_id = f.id
 )
 
 
+def accepted_patches(spark, root, stored: DataFrame) -> DataFrame:
+    """The queued patches that can apply to ``stored``; the others are written to a folder of their own, with the reason."""
+    checked = T.validate_patches(read_table(spark, root, "profile_patches"), stored)
+    staged = fresh_folder(spark, "patch-check")
+    checked.write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    checked.filter(F.col("reason").isNotNull()).write.parquet(fresh_folder(spark, "refused-patches"))
+    return checked.filter(F.col("reason").isNull())
+
+
 def patched_fighters(spark, root) -> DataFrame:
     """Stored fighters after the valid queued patches; refused patches are quarantined.
 
@@ -572,17 +583,21 @@ def patched_fighters(spark, root) -> DataFrame:
     refused patches are written to new folders; the patched table is returned.
     """
     stored = read_table(spark, root, "fighter_store")
-    checked = T.validate_patches(read_table(spark, root, "profile_patches"), stored)
-    staged = fresh_folder(spark, "patch-check")
-    checked.write.parquet(staged)
-    checked = spark.read.parquet(staged)
-    checked.filter(F.col("reason").isNotNull()).write.parquet(fresh_folder(spark, "refused-patches"))
-    patched = T.apply_patches(stored, checked.filter(F.col("reason").isNull()))
+    patched = T.apply_patches(stored, accepted_patches(spark, root, stored))
     out = fresh_folder(spark, "patched-fighters")
     patched.write.parquet(out)
     return spark.read.parquet(out)
 
 
+def patched_parts(spark, root) -> DataFrame:
+    """Stored fighters after the valid patches, in a keyed table of which only parts with a patched fighter are written again."""
+    table = fresh_folder(spark, "keyed-fighters")
+    create_keyed_table(read_table(spark, root, "fighter_store"), table)
+    accepted = accepted_patches(spark, root, read_keyed_table(spark, table))
+    change_keyed_table(spark, table, accepted.select("fighter_id"), lambda rows: T.apply_patches(rows, accepted))
+    return read_keyed_table(spark, table)
+
+
 PATCH_NET_CHANGES_SQL = """
 WITH entries AS (
     SELECT fighter_id, seq, patch_id, e.key AS "column", e.value AS value

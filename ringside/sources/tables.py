@@ -39,13 +39,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all files and folders directly under ``path``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [status.getPath().getName() for status in jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)]
+
+
 def finished_folders(spark: SparkSession, path: str, part: str = "") -> list[str]:
     """Folders directly under ``path`` that were written completely, or whose ``part`` was, by name."""
     if not path_exists(spark, path):
         return []
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    found = [f"{path}/{status.getPath().getName()}" for status in jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)]
-    return [folder for folder in sorted(found) if path_exists(spark, "/".join(filter(None, (folder, part, "_SUCCESS"))))]
+    return [folder for folder in sorted(f"{path}/{name}" for name in folder_names(spark, path)) if path_exists(spark, "/".join(filter(None, (folder, part, "_SUCCESS"))))]
 
 
 def written_files(spark: SparkSession, path: str) -> list[str]:
@@ -54,9 +58,7 @@ def written_files(spark: SparkSession, path: str) -> list[str]:
     A name holds the number of its task and of the file within that task; both
     grow beyond their leading zeros, so they are compared as numbers.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    names = [status.getPath().getName() for status in jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)]
-    numbered = [(re.match(r"part-(\d+)-.*?(?:-c(\d+))?\.", name), name) for name in names]
+    numbered = [(re.match(r"part-(\d+)-.*?(?:-c(\d+))?\.", name), name) for name in folder_names(spark, path)]
     return [name for *_, name in sorted((int(found[1]), int(found[2] or 0), name) for found, name in numbered if found)]
 
 

@@ -31,6 +31,7 @@ CASES = [
     (J.fighters_without_columns, J.FIGHTERS_WITHOUT_COLUMNS_SQL),
     (J.updated_fighter, J.UPDATED_FIGHTER_SQL),
     (J.patched_fighters, J.PATCHED_FIGHTERS_SQL),
+    (J.patched_parts, J.PATCHED_FIGHTERS_SQL),
     (J.patch_net_changes, J.PATCH_NET_CHANGES_SQL),
     (J.edge_integrity, J.EDGE_INTEGRITY_SQL),
     (J.typed_fighters, J.TYPED_FIGHTERS_SQL),
