@@ -6,6 +6,7 @@ import sitepages as P
 from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
+from ringside.operators.extract import parse_pages
 
 
 def rows_of(df, order):
@@ -139,3 +140,11 @@ def test_a_weight_cell_without_text_is_no_missing_one(spark):
     body = P.event_page("Night", "May 02, 2026", "Here", [("f1", "Lightweight"), ("f2", "")])
     rows = E.event_card(P.pages_frame(spark, [(P.event_url("e1"), "event", 200, body)])).orderBy("pos").collect()
     assert [(r["fight"], r["weight"], r["error"]) for r in rows] == [("f1", "Lightweight", None), ("f2", "", None)]
+
+
+def test_shared_values_of_a_page_are_worked_out_once(spark):
+    """Each column reads the cleaned items; none cleans them again."""
+    pages = spark.createDataFrame([("u/1", "<p></p>")], "url string, html string")
+    for picks, records, items in ((E.FIGHTER_PICKS, E.fighter_records_from, "transform(items"), (E.FIGHT_PICKS, E.fight_details_from, "transform(slice(items")):
+        found = records(parse_pages(pages, picks)).filter("error IS NULL")
+        assert found._jdf.queryExecution().optimizedPlan().toString().count(items) == 1

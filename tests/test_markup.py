@@ -78,3 +78,24 @@ def test_first_pick_is_none_without_match():
 def test_unsupported_selectors_are_refused(bad):
     with pytest.raises(ValueError):
         markup.parse_selector(bad)
+
+
+PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><script>if (a < b) { x = "</p>"; }</script><style>p{}</style></head>
+<body><!-- made - up --><p class="a b" data-k='1 > 0'>x &lt; y<br>z<img src=i.png/></p><td>1<td>2</tr></b><a HREF="u?a=1&amp;b=2"/>end</body>"""
+
+
+def shape(doc):
+    return [(e.tag, e.attrs, doc.parent[i], doc.last[i], doc.text(i)) for i, e in enumerate(doc.nodes)]
+
+
+def test_plain_pages_are_read_the_fast_way_with_the_same_result():
+    plain = PAGE.replace("<img src=i.png/>", "<img src=i.png>")
+    assert shape(markup.parse_plain(plain)) == shape(markup.parse_any(plain))
+
+
+@pytest.mark.parametrize("odd", ["<", "<!-- a -- b -->", "<!--", "<a b = c>", "<SCRIPT>a<b</SCRIPT>", "<script/>", "</p x>", "<![CDATA[x]]>", "<a b'c>", "<?php ?>", "<script>"])
+def test_oddly_written_pages_give_what_the_tolerant_reader_finds(odd):
+    """Damage made up for the test, at every place between two characters of a page."""
+    for at in range(len(PAGE)):
+        html = PAGE[:at] + odd + PAGE[at:]
+        assert shape(markup.parse_html(html)) == shape(markup.parse_any(html))
