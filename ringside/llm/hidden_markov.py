@@ -31,11 +31,10 @@ COMMON_SHARE = 1 / (1 << 20)
 ENDINGS = 1 << 10
 SYMBOLS = 1 + COMMON_WORDS + ENDINGS
 END = 0
-# Full passes of Baum-Welch over the training texts, and what starts them: passes over a few documents.
-PASSES = 2
-START_DOCUMENTS = 1000
-START_PASSES = 15
-START_TOKENS = 20_000
+# Passes of Baum-Welch, each over all training texts; later ones hardly change the model.
+PASSES = 5
+# How likely a state stays at the next token when training starts: states then settle on stretches of text.
+STAY = 0.995
 # Training reads long texts in stretches; scoring never cuts one.
 STRETCH = 512
 BLOCK_TOKENS = 1 << 20
@@ -141,16 +140,11 @@ def refit(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, usual: np.n
     return Model(share(start), share(moves), emit / emit.sum(axis=0))
 
 
-def first_model(texts: list[bytes], usual: np.ndarray, once_more: np.ndarray) -> Model:
-    """The model that a few documents give, from states that begin slightly apart (always in the same way)."""
-    apart = np.random.default_rng(0).gamma(2.0, 0.5, (SYMBOLS, STATES)) * usual[:, None]
-    model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.02 / (STATES - 1)), apart / apart.sum(axis=0))
-    np.fill_diagonal(model.move, 0.98)
-    if texts:
-        cut = stretches(np.array([len(x) // 2 for x in texts]))
-        symbols = np.frombuffer(b"".join(texts), "<u2")
-        for _ in range(START_PASSES):
-            model = refit(*expected_counts(symbols, cut, model), usual, once_more)
+def first_model(usual: np.ndarray) -> Model:
+    """Where training starts: states slightly apart (always in the same way) around the whole corpus's distribution."""
+    apart = np.random.default_rng(0).gamma(1.5, 1 / 1.5, (SYMBOLS, STATES)) * usual[:, None]
+    model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - STAY) / (STATES - 1)), apart / apart.sum(axis=0))
+    np.fill_diagonal(model.move, STAY)
     return model
 
 
@@ -253,9 +247,7 @@ def scores(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     rare = np.arange(SYMBOLS) > COMMON_WORDS
     more = np.where(rare, kinds + 1, kinds)  # each ending also stands for a word not seen yet
     usual, once_more = (n + more) / (n + more).sum(), more / max(tokens, 1)
-    plain = texts.where(training & F.expr(f"octet_length(symbols) <= {2 * START_TOKENS}"))
-    some = plain.where(F.pmod(F.xxhash64("row"), F.lit(max(1, ends // START_DOCUMENTS))) == 0)  # about START_DOCUMENTS rows
-    model = first_model([bytes(x[0]) for x in some.select("symbols").collect()], usual, once_more)
+    model = first_model(usual)
     for _ in range(PASSES):
         model = refit(*counts_over(texts.where(training), model), usual, once_more)
 

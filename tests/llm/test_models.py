@@ -9,8 +9,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ringside.llm import hidden_markov
 from ringside.llm.decontamination import MASKS, PASSAGE_WORDS, Seeds, benchmark_leaks, passages, without_leaks
 from ringside.llm.hidden_markov import STATES, SYMBOLS, Model, expected_counts, log10_likelihoods, scores
 from ringside.llm.quality_learning import MEASURES, least_risk, quality_scores
@@ -73,6 +75,17 @@ def test_states_learn_what_single_words_do_not_tell(spark):
     assert len(gained) > 50 and np.mean(gained) > 0.8 * math.log10(2)
 
 
+def test_the_model_learns_only_in_passes_over_all_texts(docs, monkeypatch):
+    """Spark's tasks count over every text; nothing is learnt beside them from a few texts."""
+
+    def counts_in_a_task(*args):
+        assert TaskContext.get() is not None
+        return expected_counts(*args)
+
+    monkeypatch.setattr(hidden_markov, "expected_counts", counts_in_a_task)
+    assert scores(docs).count() == docs.count()
+
+
 def test_masks_find_any_passage_with_two_replaced_words():
     for replaced in combinations(range(PASSAGE_WORDS), 2):
         assert any(not {at + i for i in mask} & set(replaced) for mask in MASKS for at in range(PASSAGE_WORDS - mask[-1]))
