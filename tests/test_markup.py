@@ -99,3 +99,10 @@ def test_oddly_written_pages_give_what_the_tolerant_reader_finds(odd):
     for at in range(len(PAGE)):
         html = PAGE[:at] + odd + PAGE[at:]
         assert shape(markup.parse_html(html)) == shape(markup.parse_any(html))
+
+
+def test_a_pick_gives_no_more_matches_than_asked_for():
+    html = '<ul class="a"><li>1</li><li>2<i>x</i><i>y</i></li><li>3</li></ul><li>4</li>'
+    pick = Pick("items", ".a li", most=2, children=(Pick("marks", "i", most=1),))
+    (items,) = markup.extract(html, (pick.compiled(),)).values()
+    assert [(i["text"], [m["text"] for m in i["marks"]]) for i in items] == [("1", []), ("2xy", ["x"])]
