@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import entities as E
 from ringside.operators.extract import parse_pages
+from ringside.operators.reshape import round_time_pivot
 
 
 def rows_of(df, order):
@@ -148,3 +149,10 @@ def test_shared_values_of_a_page_are_worked_out_once(spark):
     for picks, records, items in ((E.FIGHTER_PICKS, E.fighter_records_from, "transform(items"), (E.FIGHT_PICKS, E.fight_details_from, "transform(slice(items")):
         found = records(parse_pages(pages, picks)).filter("error IS NULL")
         assert found._jdf.queryExecution().optimizedPlan().toString().count(items) == 1
+
+
+def test_info_items_after_the_third_are_counted_but_not_read(spark):
+    items = [("Round:", "2"), ("Time:", "1:30"), ("Referee:", "R"), ("Round:", "5")]
+    page = P.fight_page("e1", ["a", "b"], "Bout", "KO", items)
+    pages = P.pages_frame(spark, [(P.fight_url("f1"), "fight", 200, page)])
+    assert rows_of(round_time_pivot(E.parse_fight_pages(pages)), ["id"]) == [("f1", "2", "1:30", 4)]
