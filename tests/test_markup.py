@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from ringside.functions import markup
@@ -106,3 +108,35 @@ def test_a_pick_gives_no_more_matches_than_asked_for():
     pick = Pick("items", ".a li", most=2, children=(Pick("marks", "i", most=1),))
     (items,) = markup.extract(html, (pick.compiled(),)).values()
     assert [(i["text"], [m["text"] for m in i["marks"]]) for i in items] == [("1", []), ("2xy", ["x"])]
+
+
+READER_PICKS = (
+    Pick("title", "div p.t", first=True, attrs=("data-k",)),
+    Pick("rows", "table.a tr", text=False, attrs=("data-link", "id"), children=(
+        Pick("cells", "td", children=(Pick("links", "a", attrs=("href",), most=2),), most=3), Pick("third", "td.x:nth-of-type(3)", first=True),
+    )),
+    Pick("second", "tr > td:nth-child(2)"),
+)
+
+
+def test_pages_are_read_in_one_pass_without_a_document(monkeypatch):
+    cells = "<td>1 &lt; 2<a href='p'>l</a></td><td class='x y'>2<a class=\"l\" href=\"u?a=1&amp;b\">m</a><br></td><td class=\"x\">3</td>"
+    html = f'<div><p class="t" data-k>A &amp; B</p></div><table class="a"><tr data-link="r" id=5>{cells}</tr><tr>{cells}</tr></table>'
+    picks = tuple(p.compiled() for p in READER_PICKS)
+    expected = markup.extract(html, picks)
+    monkeypatch.delattr(markup, "parse_html")
+    assert markup.PageReader(picks).read(html) == expected
+    assert expected["title"] == {"text": "A & B", "attr_data_k": ""} and len(expected["rows"]) == len(expected["second"]) == 2
+
+
+def test_one_pass_gives_what_the_document_gives():
+    """Pages of tags in any order, open, stray and within each other, made up for the test."""
+    tags = ["<div>", "</div>", '<p class="t">', '<p data-k="v" class="t u">', "</p>", '<table class="a">', "</table>", '<tr data-link="r&amp;s">', "<tr>", "</tr>",
+            "<td>", '<td class="x">', "</td>", '<a href="u">', "<a href>", "<a href=v/>", "</a>", "<br>", "<!-- c -->", "text", " &amp; ", "<i id='n'>", "</i>"]
+    picks, chance = tuple(p.compiled() for p in READER_PICKS), random.Random(5)
+    reader, in_one_pass = markup.PageReader(picks), 0
+    for _ in range(5000):
+        html = "".join(chance.choices(tags, k=chance.randint(0, 30)))
+        assert reader.read(html) == markup.extract(html, picks), html
+        in_one_pass += reader._plain(html) is not None
+    assert in_one_pass > 1000
