@@ -81,3 +81,14 @@ def test_only_the_chosen_capture_of_each_requested_url_is_parsed(spark):
     found = CapturedPages(pages).latest(E.FIGHT, E.PICKS_OF[E.FIGHT], urls)
     assert sorted(r["title"]["text"].strip() for r in found.collect()) == sorted(f"title {160 + i}" for i in range(7))
     assert _metric(found._jdf.queryExecution().executedPlan(), "MapInArrow", "pythonNumRowsReceived") == 7
+
+
+def test_parsed_values_of_requested_pages_are_never_joined(spark):
+    pages = P.pages_frame(spark, _captures())
+    urls = spark.createDataFrame([("f1", P.fight_url("f1")), ("f2", P.fight_url("f2")), ("again", P.fight_url("f1"))], "id string, url string")
+    found = lookup(urls, pages, E.FIGHT, E.PICKS_OF[E.FIGHT])
+    rows = {r["id"]: (r["lookup_error"], r["persons"] and len(r["persons"])) for r in found.collect()}
+    assert rows == {"f1": (None, 2), "f2": ("unavailable", None), "again": (None, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[:plan.index("MapInArrow")]
+    assert "ShuffledHashJoin [page_id" in (physical := found._jdf.queryExecution().executedPlan().toString()) and "RightOuter, BuildRight" in physical
